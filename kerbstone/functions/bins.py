@@ -6,15 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import constant, first_match
+from kerbstone.functions.numbers import is_finite
 
 # A computed edge carries rounding error, so a value this close to it is taken to lie on it.
 EDGE_TOLERANCE = 1e-9
 
 
 def bin_number(value: Column, inner_edges: Sequence[float]) -> Column:
-    """How many of the ascending edges lie strictly below ``value``; bins are closed on the right."""
+    """How many of the ascending edges lie strictly below a finite ``value``; bins are closed on the right."""
     cases = [(value <= edge, number) for number, edge in enumerate(inner_edges)]
-    return first_match([*cases, (value.isNotNull(), len(inner_edges))])
+    return F.when(is_finite(value), first_match(cases, len(inner_edges)))
 
 
 def equal_width_band(value: Column, low: float, high: float, bands: int) -> Column:

@@ -13,6 +13,11 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A name as it must be written in Spark SQL, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_text(names: Iterable[str]) -> dict[str, Column]:
     """The named columns cast to text, by name."""
     return {name: F.col(name).cast("string") for name in names}
@@ -51,5 +56,5 @@ def fingerprint(df: DataFrame, columns: Sequence[str]) -> Column:
     """A SHA-256 digest that is the same for rows equal in ``columns``, nulls equalling nulls."""
     floats = float_columns(df)
     # Adding zero turns -0.0, which equals 0.0 but is written differently, into 0.0.
-    fields = [(F.col(name) + 0.0).alias(name) if name in floats else name for name in columns]
-    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+    texts = ", ".join(f"string({quoted(name)}{' + 0D' if name in floats else ''})" for name in columns)
+    return F.expr(f"unhex(sha2(to_json(array({texts})), 256))")

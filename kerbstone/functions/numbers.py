@@ -12,10 +12,13 @@ NUMBER_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z
 PLAIN_DECIMAL_PATTERN = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 
+def is_finite(value: Column | str) -> Column:
+    return F.abs(as_column(value).cast("double")) < math.inf
+
+
 def finite(value: Column | str) -> Column:
     """The value as a double, with null in place of NaN and the infinities."""
-    number = as_column(value).cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    return F.when(is_finite(value), as_column(value).cast("double"))
 
 
 def parse_int(text: Column) -> Column:

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from kerbstone.functions.bins import EDGE_TOLERANCE, bin_number
 from kerbstone.functions.columns import first_match
 from kerbstone.functions.numbers import total_if
-from kerbstone.operators.execution import checkpoint, local_table
+from kerbstone.operators.execution import local_table, measure
 from kerbstone.operators.quantiles import (
     QUARTILES,
     Extent,
     equal_frequency_edges,
     exact_quantiles,
     extents,
-    finite_values,
+    finite_cells,
 )
+from kerbstone.operators.reshape import name_positions
 
 WHISKER_REACH = 1.5
 MAX_HISTOGRAM_BINS = 50
@@ -33,16 +34,15 @@ def box_plots(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``outside_values`` lists the distinct values beyond the whiskers, which suits columns of counts.
     """
-    values = finite_values(df, columns)
-    quartiles = exact_quantiles(values, extents(values), QUARTILES)
+    quartiles = exact_quantiles(df, extents(df, columns), QUARTILES)
     rows = [(name, *three) for name, three in quartiles.items()]
     boxes = local_table(df.sparkSession, rows, "column_name string, q1 double, median_value double, q3 double")
-    counts = values.groupBy("column_name", "value").agg(F.count("*").alias("rows"))
+    counts = _count_values(df, columns).join(F.broadcast(boxes), "column_name")
 
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     below, above = value < q1 - WHISKER_REACH * (q3 - q1), value > q3 + WHISKER_REACH * (q3 - q1)
     outside = F.sort_array(F.collect_list(F.when(below | above, value)))
-    plots = counts.join(F.broadcast(boxes), "column_name").groupBy("column_name").agg(
+    return counts.groupBy("column_name").agg(
         F.sum("rows").alias("n"),
         *[F.first(name).alias(name) for name in ("q1", "median_value", "q3")],
         F.min(F.least(q1, F.when(~below, value))).alias("lower_whisker"),
@@ -51,7 +51,12 @@ def box_plots(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         total_if(above, "rows").alias("rows_above"),
         F.array_join(F.transform(outside, _shortest_text), ",").alias("outside_values"),
     )
-    return plots
+
+
+def _count_values(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    cells = finite_cells(df, columns, [weight] if weight else [])
+    rows = F.sum(weight) if weight else F.count("*")
+    return name_positions(cells.groupBy("position", "value").agg(rows.alias("rows")), columns)
 
 
 def _shortest_text(number: Column) -> Column:
@@ -61,10 +66,9 @@ def _shortest_text(number: Column) -> Column:
 
 def histograms(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Equal-width bins, closed on the left, with their ``rows`` and ``density``; empty bins included."""
-    values = finite_values(df, columns)
-    spans = extents(values)
+    spans = extents(df, columns)
     edges, numbers = {}, {}
-    for name, (q1, _, q3) in exact_quantiles(values, spans, QUARTILES).items():
+    for name, (q1, _, q3) in exact_quantiles(df, spans, QUARTILES).items():
         span = spans[name]
         bins = _freedman_diaconis_bins(span, q3 - q1)
         padding = 0.5 if span.low == span.high else 0.0
@@ -74,7 +78,7 @@ def histograms(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         numbers[name] = F.least(F.floor((F.col("value") - low + EDGE_TOLERANCE) / width), F.lit(bins - 1))
     sizes = first_match((F.col("column_name") == name, span.n) for name, span in spans.items())
     area = sizes * (F.col("upper_edge") - F.col("lower_edge"))
-    return _count_bins(values, edges, numbers).withColumn("density", F.try_divide("rows", area))
+    return _count_bins(df, edges, numbers).withColumn("density", F.try_divide("rows", area))
 
 
 def _freedman_diaconis_bins(span: Extent, iqr: float) -> int:
@@ -88,15 +92,16 @@ def equal_frequency_bins(df: DataFrame, columns: Sequence[str], bins: int) -> Da
     """Bins between exact quantiles, closed on the right, with their ``rows``; equal edges leave 0."""
     edges = equal_frequency_edges(df, columns, bins)
     numbers = {name: bin_number(F.col("value"), own[1:-1]) for name, own in edges.items()}
-    return _count_bins(finite_values(df, columns), edges, numbers)
+    return _count_bins(df, edges, numbers)
 
 
-def _count_bins(values: DataFrame, edges: Mapping[str, list[float]], numbers: Mapping[str, Column]) -> DataFrame:
+def _count_bins(df: DataFrame, edges: Mapping[str, list[float]], numbers: Mapping[str, Column]) -> DataFrame:
     rows = [(name, number, *pair) for name, own in edges.items() for number, pair in enumerate(pairwise(own))]
     schema = "column_name string, bin_no int, lower_edge double, upper_edge double"
-    bin_no = first_match((F.col("column_name") == name, number) for name, number in numbers.items())
-    counts = values.groupBy("column_name", bin_no.cast("int").alias("bin_no")).agg(F.count("*").alias("rows"))
-    bins = local_table(values.sparkSession, rows, schema)
+    bin_no = first_match((F.col("position") == at, number) for at, number in enumerate(numbers.values()))
+    binned = finite_cells(df, list(numbers)).groupBy("position", bin_no.cast("int").alias("bin_no"))
+    counts = name_positions(binned.agg(F.count("*").alias("rows")), numbers)
+    bins = local_table(df.sparkSession, rows, schema)
     return bins.join(counts, ["column_name", "bin_no"], "left").fillna(0, ["rows"])
 
 
@@ -106,15 +111,18 @@ def kernel_densities(df: DataFrame, columns: Sequence[str], weight: str | None =
     ``weight`` names a column that says how many observations a row stands for. The kernel is evaluated
     once per distinct value and grid point. A column with fewer than two distinct values has no curve.
     """
-    values = finite_values(df, columns, [weight] if weight else [])
-    observations = F.sum(weight) if weight else F.count("*")
-    counts = checkpoint(values.groupBy("column_name", "value").agg(observations.alias("rows")))
-
+    counts = measure(_count_values(df, columns, weight))
+    # Each row is about to become 200, so even a small table is worth sharing out.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    values = counts.frame.repartition(cores, "value") if counts.is_small else counts.frame
     # One row per column is broadcast, here and in _density_grids.
-    points = counts.join(F.broadcast(_density_grids(counts)), "column_name")
-    points = points.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))))
-    points = points.withColumn("grid_value", F.expr("start + point_no * step"))
-    kernel = F.expr("rows * exp(-0.5D * pow((grid_value - value) / bandwidth, 2)) / (n * bandwidth)")
+    points = (
+        values.join(F.broadcast(_density_grids(counts.frame)), "column_name")
+        .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))))
+        .withColumn("grid_value", F.expr("start + point_no * step"))
+        .withColumn("z", F.expr("(grid_value - value) / bandwidth"))
+    )
+    kernel = F.expr("rows * exp(-0.5D * z * z) / (n * bandwidth)")
     density = F.sum(kernel) / math.sqrt(2 * math.pi)
     return points.groupBy("column_name", "point_no").agg(
         F.first("grid_value").alias("grid_value"),

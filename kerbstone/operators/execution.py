@@ -1,6 +1,7 @@
 """Computing a table once, knowing its size, and moving only small results into Python."""
 
 import sys
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from kerbstone.workspace import shared_folder
+from kerbstone.workspace import new_folder, shared_folder
 
 SMALL_TABLE_SETTING = "spark.kerbstone.smallTableBytes"
 SMALL_TABLE_BYTES = 32 << 20
@@ -26,6 +27,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stash(df: DataFrame) -> DataFrame:
+    """As ``checkpoint``, but in Parquet, for a wide table of which later scans need only some columns."""
+    folder = new_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed table with upper bounds on its rows and its size in bytes."""
@@ -43,9 +51,6 @@ class Measured:
         """Bound a selection from this table. If this table is large, the selection is measured anew."""
         return Measured(frame, self.rows, self.size) if self.is_small else measure(frame)
 
-    def union(self, other: "Measured") -> "Measured":
-        return Measured(self.frame.unionByName(other.frame), self.rows + other.rows, self.size + other.size)
-
 
 def measure(df: DataFrame) -> Measured:
     """Checkpoint ``df``, counting its rows and bytes in the same pass."""
@@ -71,6 +76,26 @@ def _row_bytes(df: DataFrame) -> Column:
     return size
 
 
+def spread(df: DataFrame, keys: Sequence[str], scan: DataFrame | None = None) -> DataFrame:
+    """Share out the rows by their unique ``keys`` if reading them would leave most cores idle.
+
+    This pays before costly work per row, such as writing CSV, and does nothing to a large table.
+    ``scan`` is the file scan that ``df`` derives from, if it is not one itself.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = (df if scan is None else scan).rdd.getNumPartitions()
+    return df.repartition(cores, *keys) if 2 * tasks < cores else df
+
+
+def compile_separately(df: DataFrame) -> DataFrame:
+    """The same rows, with the steps that follow generated as a method of their own; nothing is shuffled.
+
+    Spark fuses wide projections and joins into one method, and the JVM only interprets a method of over
+    8,000 bytes, several times more slowly. Spark fuses nothing across an observation.
+    """
+    return df.observe(f"rows_{uuid.uuid4().hex}", F.count("*"))
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that must be small; fails, rather than truncates, if it is not."""
     rows = df.limit(limit + 1).collect()

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from kerbstone.functions.columns import as_text
 from kerbstone.functions.numbers import percent
 from kerbstone.operators.execution import collect_at_most, measure
-from kerbstone.operators.joins import look_up
 from kerbstone.operators.ordering import first_rows, number_groups
-from kerbstone.operators.reshape import to_long
+from kerbstone.operators.reshape import name_positions, to_cells
 
 MAX_CROSSTAB_LEVELS = 10_000
 
@@ -26,8 +25,8 @@ def count_rows(df: DataFrame, *keys: Column | str) -> DataFrame:
 
 def value_counts(df: DataFrame, columns: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """``rows`` per ``column_name``, ``category`` (null included) and values of ``by``, in one scan."""
-    long = to_long(df, columns, by, ("column_name", "category"))
-    return count_rows(long, "column_name", "category", *by)
+    counts = count_rows(to_cells(df, columns.values(), by), "position", F.col("value").alias("category"), *by)
+    return name_positions(counts, columns)
 
 
 def value_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -37,9 +36,9 @@ def value_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     counts = measure(value_counts(df, as_text(columns)))
     known = F.isnotnull("category")
-    filled = measure(counts.frame.where(known).groupBy("column_name").agg(F.sum("rows").alias("filled")))
+    one_row_per_column = counts.frame.where(known).groupBy("column_name").agg(F.sum("rows").alias("filled"))
     placed = number_groups(counts, "place", [~known, F.desc("rows"), "category"], ["column_name"])
-    return look_up(placed, "filled", F.col("column_name"), filled).select(
+    return placed.join(F.broadcast(one_row_per_column), "column_name", "left").select(
         "column_name",
         "category",
         "rows",
@@ -80,8 +79,8 @@ def crosstab(df: DataFrame, across: str, down: str) -> DataFrame:
 
 def count_changes(df: DataFrame, changes: Mapping[str, tuple[Column, Column]]) -> DataFrame:
     """``rows_before`` and ``rows_after`` per ``category`` of columns given as (before, after), in one scan."""
-    moves = value_counts(df, {name: F.struct(old.alias("old"), new.alias("new")) for name, (old, new) in changes.items()})
-    sides = moves.selectExpr(
+    moves = {name: F.struct(old.alias("old"), new.alias("new")) for name, (old, new) in changes.items()}
+    sides = value_counts(df, moves).selectExpr(
         "column_name", "stack(2, category.old, rows, 0L, category.new, 0L, rows) as (category, old, new)"
     )
     return sides.groupBy("column_name", "category").agg(

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import as_text, constant
 from kerbstone.operators.execution import Measured, local_table, measure
-from kerbstone.operators.joins import look_up
+from kerbstone.operators.lookups import Lookup, named_lookups
 from kerbstone.operators.ordering import number_groups
-from kerbstone.operators.reshape import to_long
+from kerbstone.operators.reshape import name_positions, to_cells
 
 LABEL = ["column_name", "raw_value"]
 
 
 def distinct_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct non-null values of the columns as ``column_name`` and text ``raw_value``, in one scan."""
-    return to_long(df, as_text(columns), names=("column_name", "raw_value")).dropna().distinct()
+    labels = to_cells(df, as_text(columns).values()).dropna().distinct()
+    return name_positions(labels, columns).toDF(*LABEL)
 
 
 def fixed_lookup(spark: SparkSession, codes: Mapping[str, Mapping[str, int]]) -> DataFrame:
@@ -47,7 +48,7 @@ def extend_lookup(lookup: DataFrame, labels: DataFrame, numeric: Sequence[str] =
     saved = measure(lookup.select(*LABEL, "code").distinct()).frame
     unseen = number_labels(measure(labels.join(saved, LABEL, "left_anti")), numeric)
     first_free = measure(saved.groupBy("column_name").agg((F.max("code") + 1).alias("first_free")))
-    added = look_up(unseen, "first_free", F.col("column_name"), first_free).selectExpr(
+    added = Lookup(first_free).add(unseen, "first_free", F.col("column_name")).selectExpr(
         *LABEL, "code + coalesce(first_free, 0) as code", "true as is_new"
     )
     return saved.withColumn("is_new", F.lit(False)).unionByName(added)
@@ -60,22 +61,19 @@ def lookup_slice(lookup: DataFrame, column: str) -> DataFrame:
 
 def encode_labels(df: DataFrame, lookup: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace labels by their codes. An unknown label gives null; of several codes, the smallest wins."""
-    wanted = lookup.where(F.col("column_name").isin(*columns))
-    codes = measure(wanted.groupBy(*LABEL).agg(F.min("code").alias("code")))
-    for column, label in as_text(columns).items():
-        df = look_up(df, column, label, codes.part(lookup_slice(codes.frame, column)))
+    for column, codes in _one_way(lookup, columns, "raw_value", "code").items():
+        df = codes.add(df, column, F.col(column).cast("string"))
     return df
 
 
-def labels_by_code(lookup: DataFrame, columns: Sequence[str]) -> Measured:
-    """The lookup rows of the columns with one label per code, ready for ``decode_labels``."""
-    wanted = lookup.where(F.col("column_name").isin(*columns))
-    return measure(wanted.groupBy("column_name", "code").agg(F.min("raw_value").alias("raw_value")))
+def decode_labels(df: DataFrame, lookup: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace codes by their labels. An unknown code passes through as text."""
+    for column, labels in _one_way(lookup, columns, "code", "raw_value").items():
+        df = labels.add(df, f"_label_{column}", F.col(column))
+    decoded = {column: F.coalesce(f"_label_{column}", code) for column, code in as_text(columns).items()}
+    return df.withColumns(decoded).drop(*[f"_label_{column}" for column in columns])
 
 
-def decode_labels(df: DataFrame, labels: Measured, columns: Sequence[str]) -> DataFrame:
-    """Replace codes by their labels. An unknown code passes through as text."""
-    for column, code_text in as_text(columns).items():
-        pairs = labels.part(lookup_slice(labels.frame, column).select("code", "raw_value"))
-        df = look_up(df, "_label", F.col(column), pairs).withColumn(column, F.coalesce("_label", code_text))
-    return df.drop("_label")
+def _one_way(lookup: DataFrame, columns: Sequence[str], key: str, value: str) -> dict[str, Lookup]:
+    wanted = lookup.where(F.col("column_name").isin(*columns))
+    return named_lookups(measure(wanted.groupBy("column_name", key).agg(F.min(value).alias(value))), columns)

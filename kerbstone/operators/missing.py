@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.columns import any_of, as_text, float_columns
 from kerbstone.functions.numbers import chi_square_tail, percent, total_if
 from kerbstone.operators.execution import local_table, measure
-from kerbstone.operators.reshape import aggregate_columns, to_long
+from kerbstone.operators.reshape import aggregate_columns, name_positions, to_cells
 
 Placeholders = Mapping[str, str]
 Pairs = Sequence[tuple[str, str]]
@@ -75,16 +75,14 @@ def rates_in_subsets(df: DataFrame, subsets: Mapping[str, Column], placeholders:
     flags = missing_flags(df, df.columns, placeholders)
     pattern = [F.array(*subsets.values()).alias("member"), F.array(*flags.values()).alias("gaps")]
     patterns = df.groupBy(*pattern).agg(F.count("*").alias("rows"))
-    members = to_long(patterns, _elements("member", subsets), ["gaps", "rows"], ("subset_name", "is_member"))
-    cells = to_long(members.where("is_member"), _elements("gaps", flags), ["subset_name", "rows"])
-    counted = cells.groupBy("subset_name", "column_name").agg(
-        F.sum("rows").alias("subset_rows"), total_if(F.col("value"), "rows").alias("missing_rows")
+    members = patterns.select("gaps", "rows", F.posexplode("member").alias("position", "is_member"))
+    cells = name_positions(members.where("is_member"), subsets, "subset_name").select(
+        "subset_name", "rows", F.posexplode("gaps").alias("position", "is_gap")
     )
-    return counted.withColumn("missing_percent", percent("missing_rows", "subset_rows"))
-
-
-def _elements(array: str, names: Iterable[str]) -> dict[str, Column]:
-    return {name: F.expr(f"{array}[{position}]") for position, name in enumerate(names)}
+    counted = cells.groupBy("subset_name", "position").agg(
+        F.sum("rows").alias("subset_rows"), total_if(F.col("is_gap"), "rows").alias("missing_rows")
+    )
+    return name_positions(counted, flags).withColumn("missing_percent", percent("missing_rows", "subset_rows"))
 
 
 def counts_by_category(df: DataFrame, pairs: Pairs, placeholders: Placeholders) -> DataFrame:
@@ -96,12 +94,12 @@ def counts_by_category(df: DataFrame, pairs: Pairs, placeholders: Placeholders)
     slots = {name: f"_missing_{position}" for position, name in enumerate(flags)}
     flagged = df.withColumns({slots[name]: flag for name, flag in flags.items()})
     others = as_text(dict.fromkeys(other for _, other in pairs))
-    categories = to_long(flagged, others, list(slots.values()), ("other_column", "category"))
-    counted = categories.dropna(subset=["category"]).groupBy("other_column", "category").agg(
+    categories = to_cells(flagged, others.values(), list(slots.values())).dropna(subset=["value"])
+    counted = categories.groupBy("position", F.col("value").alias("category")).agg(
         F.count("*").alias("rows"), F.array(*map(F.count_if, slots.values())).alias("gaps")
     )
-    keep = ["other_column", "category", "rows"]
-    cells = to_long(counted, _elements("gaps", flags), keep, ("missing_column", "missing_rows"))
+    gaps = F.posexplode("gaps").alias("position", "missing_rows")
+    cells = name_positions(name_positions(counted, others, "other_column").select("*", gaps), flags, "missing_column")
     wanted = any_of(
         (F.col("missing_column") == name) & F.col("other_column").isin([b for a, b in pairs if a == name])
         for name in flags

@@ -6,15 +6,15 @@ to another table or to a stream.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import total_if
 from kerbstone.operators.execution import Measured, measure
-from kerbstone.operators.joins import look_up
+from kerbstone.operators.lookups import Lookup, named_lookups
 from kerbstone.operators.missing import known_value
+from kerbstone.operators.reshape import name_positions
 
 
 @dataclass(frozen=True)
@@ -38,18 +38,46 @@ class ModeRule:
         return known_value(self.target, self.placeholder)
 
 
-def fit_modes(df: DataFrame, rules: Sequence[ModeRule]) -> Measured:
-    """Per ``target_column`` and non-null ``group_value``, the ``mode_value`` and the evidence for it.
+@dataclass(frozen=True)
+class GroupModes:
+    """Fitted rules. ``table`` has each group's ``mode_value`` and the evidence for it, and can be saved."""
+
+    table: DataFrame
+    lookups: dict[ModeRule, Lookup]
+
+    @classmethod
+    def from_table(cls, table: Measured, rules: Sequence[ModeRule]) -> "GroupModes":
+        by_target = named_lookups(table, [rule.target for rule in rules])
+        return cls(table.frame, {rule: by_target[rule.target] for rule in rules})
+
+    def then(self, later: "GroupModes") -> "GroupModes":
+        return GroupModes(self.table.unionByName(later.table), {**self.lookups, **later.lookups})
+
+    def fill(self, df: DataFrame, count_as: str | None = None) -> DataFrame:
+        """Apply the rules in order. A gap whose group is null, unseen or without a mode becomes null.
+
+        ``count_as`` names a column to add, which says how many of the row's gaps got a value.
+        """
+        df = df.withColumn(count_as, F.lit(0)) if count_as else df
+        counted = {count_as: F.col(count_as) + F.isnotnull("_mode").cast("int")} if count_as else {}
+        for rule, modes in self.lookups.items():
+            known = rule.known
+            with_mode = modes.add(df, "_mode", F.when(known.isNull(), rule.group))
+            df = with_mode.withColumns({rule.target: F.coalesce(known, "_mode"), **counted})
+        return df.drop("_mode")
+
 
-    The smallest value wins a tie. Rules share a scan unless one needs the fills of another.
+def fit_modes(df: DataFrame, rules: Sequence[ModeRule]) -> GroupModes:
+    """The mode per ``target_column`` and non-null ``group_value``; the smallest value wins a tie.
+
+    Rules share a scan unless one needs the fills of another.
     """
-    fitted: list[Measured] = []
-    done: list[ModeRule] = []
+    fitted = None
     for batch in _independent_batches(rules):
-        voters = fill_with_modes(df, done, reduce(Measured.union, fitted)) if done else df
-        fitted.append(measure(_count_votes(voters, batch)))
-        done += batch
-    return reduce(Measured.union, fitted)
+        voters = fitted.fill(df) if fitted else df
+        modes = GroupModes.from_table(measure(_count_votes(voters, batch)), batch)
+        fitted = fitted.then(modes) if fitted else modes
+    return fitted
 
 
 def _independent_batches(rules: Sequence[ModeRule]) -> list[list[ModeRule]]:
@@ -62,38 +90,18 @@ def _independent_batches(rules: Sequence[ModeRule]) -> list[list[ModeRule]]:
 
 
 def _count_votes(df: DataFrame, rules: Sequence[ModeRule]) -> DataFrame:
-    cells = [cell for rule in rules for cell in (F.lit(rule.target), rule.group, rule.known)]
-    votes = df.select(F.stack(F.lit(len(rules)), *cells).alias("target_column", "group_value", "value"))
+    cells = [cell for at, rule in enumerate(rules) for cell in (F.lit(at), rule.group, rule.known)]
+    votes = df.select(F.stack(F.lit(len(rules)), *cells).alias("position", "group_value", "value"))
     tally = votes.dropna(subset=["group_value"]).groupBy(*votes.columns).agg(F.count("*").alias("rows"))
 
     known, rows = F.isnotnull("value"), F.col("rows")
     smallest_winner = F.min_by("value", F.when(known, F.struct(-rows, "value")))
     largest_winner = F.max_by("value", F.when(known, F.struct(rows, "value")))
-    return tally.groupBy("target_column", "group_value").agg(
+    modes = tally.groupBy("position", "group_value").agg(
         smallest_winner.alias("mode_value"),
         F.max(F.when(known, rows).otherwise(0)).alias("mode_rows"),
         total_if(known, rows).alias("known_rows"),
         total_if(~known, rows).alias("missing_rows"),
         (~smallest_winner.eqNullSafe(largest_winner)).alias("is_tie"),
     )
-
-
-def fill_with_modes(
-    df: DataFrame, rules: Sequence[ModeRule], modes: Measured, count_as: str | None = None
-) -> DataFrame:
-    """Apply fitted modes. A gap whose group is null, unseen or without a mode becomes null.
-
-    ``count_as`` names a column to add, which says how many of the row's gaps got a value.
-    """
-    filled = df.withColumn("_filled", F.lit(0))
-    for rule in rules:
-        own = F.col("target_column") == rule.target
-        pairs = modes.part(modes.frame.where(own).select("group_value", "mode_value"))
-        known = rule.known
-        changes = {
-            rule.target: F.coalesce(known, "_mode"),
-            "_filled": F.expr("_filled + int(_mode is not null)"),
-        }
-        filled = look_up(filled, "_mode", F.when(known.isNull(), rule.group), pairs).withColumns(changes)
-    filled = filled.drop("_mode")
-    return filled.withColumnRenamed("_filled", count_as) if count_as else filled.drop("_filled")
+    return name_positions(modes, [rule.target for rule in rules], "target_column")

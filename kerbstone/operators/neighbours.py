@@ -2,161 +2,148 @@
 
 1. Two range shuffles cut the plane into tiles of about equally many points.
 2. Each tile finds its points' neighbours among its own, which bounds how far the true ones can be.
-3. A point whose bound reaches another tile's bounding box is sent there too, and keeps the k nearest
+3. A point whose bound reaches another tile's bounding box visits that tile too, and keeps the nearest
    of all that it found. Only points near a tile's border travel.
+
+A point's list starts with the point itself, and equal distances go to the smaller x, then y.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from kerbstone.operators.execution import Measured, checkpoint, ship_with_tasks
+from kerbstone.operators.nearest import box_squares, compact_blocks, nearest
 
 MIN_TILE_POINTS = 10_000
 MAX_TILE_POINTS = 200_000
 # The tiles' bounding boxes are broadcast; this keeps them to about 50 MB.
 MAX_STRIPS = 1024
-BLOCK_POINTS = 64
+
+LISTS_SCHEMA = "neighbours array<long>, squares array<double>"
 
 ship_with_tasks(__name__)
 
 
-def tile_points(points: Measured) -> DataFrame:
-    """Give distinct points ``x``, ``y`` a ``tile`` and an ``id`` that ascends with x, then y."""
-    cores = points.frame.sparkSession.sparkContext.defaultParallelism
-    tiles = max(1, points.rows / MAX_TILE_POINTS, min(2 * cores, points.rows / MIN_TILE_POINTS))
-    side = min(math.ceil(math.sqrt(tiles)), MAX_STRIPS)
-    strips = points.frame.repartitionByRange(side, "x", "y").sortWithinPartitions("x", "y")
-    strips = strips.withColumns({"id": F.monotonically_increasing_id(), "strip": F.spark_partition_id()})
-    # Strip and partition both ascend along this order, so their sum tells their combinations apart.
-    ranges = strips.repartitionByRange(side * side, "strip", "y", "x")
-    return checkpoint(ranges.withColumn("tile", F.col("strip") + F.spark_partition_id()).drop("strip"))
+class HomeSearch(NamedTuple):
+    """What one tile knows of its points' neighbours: their positions in ``points``, nearest first.
+
+    A point's list is final if it has no other tiles to visit.
+    """
+
+    points: pa.Table
+    found: np.ndarray
+    squares: np.ndarray
+    visits: pa.ListArray
+
+    @property
+    def is_final(self) -> np.ndarray:
+        return self.visits.value_lengths().to_numpy() == 0
 
+    def lists(self, wanted: np.ndarray) -> dict[str, pa.Array]:
+        """The columns that ``Tiles.edges`` needs, with empty lists for the points that are not ``wanted``."""
+        return {**_lists(self.points, self.found, self.squares, wanted), "visits": self.visits}
 
-def nearest_neighbours(tiled: DataFrame, k: int) -> DataFrame:
-    """For each ``id`` of ``tile_points``, its ``k`` nearest others as ``neighbour`` and ``distance``.
 
-    Equal distances go to the smaller id. With ``k`` points or fewer, all others are returned.
+@dataclass(frozen=True)
+class Tiles:
+    """Distinct points ``x``, ``y``, each with its ``tile`` and an ``id`` that ascends with x, then y.
+
+    ``boxes`` has a column per tile: its number, its size, and its lower and upper corner.
     """
-    limits = [F.count("*"), F.min("x"), F.min("y"), F.max("x"), F.max("y")]
-    boxes = np.array(tiled.groupBy("tile").agg(*limits).collect(), dtype=float).reshape(-1, 6)
-    shared_boxes = tiled.sparkSession.sparkContext.broadcast(boxes)
-
-    def search_home(tile: pa.Table) -> pa.Table:
-        found, squares = _search(tile, tile, k + 1)
-        # The nearest point is the point itself.
-        found, squares = found[:, 1:], squares[:, 1:]
-        reach = squares[:, -1] if squares.shape[1] == k else np.full(len(tile), np.inf)
-        visits = _tiles_in_reach(tile, reach, shared_boxes.value, k)
-        return _as_table(tile, found, squares, x=tile["x"], y=tile["y"], visits=visits)
-
-    def search_abroad(visitors: pa.Table, tile: pa.Table) -> pa.Table:
-        return _as_table(visitors, *_search(visitors, tile, k))
-
-    def by_tile(points: DataFrame):
-        return points.repartitionById(max(1, len(boxes)), "tile").groupBy("tile")
-
-    lists = "id long, neighbour array<long>, square array<double>"
-    residents = tiled.select("tile", "id", "x", "y")
-    home = by_tile(residents).applyInArrow(search_home, f"{lists}, x double, y double, visits array<int>")
-    home = checkpoint(home)
-    edges = _edges(home.where("size(visits) = 0"))
-    if len(boxes) > 1:
-        border = home.where("size(visits) > 0")
-        visitors = border.select(F.explode("visits").alias("tile"), "id", "x", "y")
-        abroad = by_tile(visitors).cogroup(by_tile(residents)).applyInArrow(search_abroad, lists)
+
+    points: DataFrame
+    boxes: np.ndarray
+
+    @classmethod
+    def cut(cls, points: Measured, max_points: int = MAX_TILE_POINTS) -> "Tiles":
+        cores = points.frame.sparkSession.sparkContext.defaultParallelism
+        wanted = max(1, points.rows / max_points, min(cores, points.rows // MIN_TILE_POINTS))
+        strips = min(math.isqrt(math.ceil(wanted)), MAX_STRIPS)
+        per_strip = min(math.ceil(wanted / strips), MAX_STRIPS)
+        by_x = points.frame.repartitionByRange(strips, "x", "y").sortWithinPartitions("x", "y")
+        numbered = by_x.withColumns({"id": F.monotonically_increasing_id(), "strip": F.spark_partition_id()})
+        # Strip and partition both ascend along this order, so their sum tells their combinations apart.
+        by_y = numbered.repartitionByRange(strips * per_strip, "strip", "y", "x")
+        tiled = checkpoint(by_y.withColumn("tile", F.col("strip") + F.spark_partition_id()).drop("strip"))
+        boxes = tiled.groupBy("tile").agg(F.count("*"), F.min("x"), F.min("y"), F.max("x"), F.max("y"))
+        return cls(tiled, np.array(boxes.collect(), dtype=float).reshape(-1, 6).T)
+
+    @property
+    def count(self) -> int:
+        return self.boxes.shape[1]
+
+    def search_at_home(self, k: int, use: Callable[[HomeSearch], pa.Table], schema: str) -> DataFrame:
+        """Search each tile by itself, and ``use`` the result in the same task."""
+        boxes = self.points.sparkSession.sparkContext.broadcast(self.boxes)
+
+        def search(tile: pa.Table) -> pa.Table:
+            return use(_search_at_home(tile.sort_by("id"), boxes.value, k))
+
+        return self._by_tile(self.points).applyInArrow(search, schema)
+
+    def edges(self, listed: DataFrame, k: int) -> DataFrame:
+        """Finish the search of points that have their ``HomeSearch.lists``: ``id``, ``neighbour``, ``distance``."""
+
+        def search(visitors: pa.Table, tile: pa.Table) -> pa.Table:
+            return _search_abroad(visitors, tile.sort_by("id"), k)
+
+        visitors = listed.select(F.explode("visits").alias("tile"), "id", "x", "y")
+        residents = self.points.select(*visitors.columns)
+        abroad = self._by_tile(visitors).cogroup(self._by_tile(residents))
+        lists = abroad.applyInArrow(search, f"id long, {LISTS_SCHEMA}")
+        candidates = lists.union(listed.select(*lists.columns)).select(
+            "id", F.inline(F.arrays_zip("neighbours", "squares")).alias("neighbour", "square")
+        )
         place = F.row_number().over(Window.partitionBy("id").orderBy("square", "neighbour"))
-        candidates = _edges(border).union(_edges(abroad)).withColumn("place", place)
-        edges = edges.union(checkpoint(candidates.where(F.col("place") <= k).drop("place")))
-    return edges.select("id", "neighbour", F.sqrt("square").alias("distance"))
+        kept = candidates.withColumn("place", place).where(F.col("place") <= k + 1)
+        return kept.select("id", "place", "neighbour", F.sqrt("square").alias("distance"))
 
+    def _by_tile(self, points: DataFrame) -> GroupedData:
+        return points.repartitionById(max(1, self.count), "tile").groupBy("tile")
 
-def _edges(lists: DataFrame) -> DataFrame:
-    pairs = lists.select("id", "square", F.posexplode("neighbour").alias("place", "neighbour"))
-    return pairs.select("id", "neighbour", F.get("square", "place").alias("square"))
 
+def _coordinates(points: pa.Table) -> np.ndarray:
+    return np.array([points["x"].to_numpy(), points["y"].to_numpy()])
 
-def _as_table(points: pa.Table, found: np.ndarray, squares: np.ndarray, **more: pa.Array) -> pa.Table:
-    offsets = np.arange(len(points) + 1, dtype=np.int32) * found.shape[1]
-    neighbour, square = (pa.ListArray.from_arrays(offsets, matrix.ravel()) for matrix in (found, squares))
-    return pa.table({"id": points["id"], "neighbour": neighbour, "square": square, **more})
 
+def _lists(points: pa.Table, found: np.ndarray, squares: np.ndarray, wanted: np.ndarray) -> dict[str, pa.Array]:
+    offsets = np.append(0, wanted.cumsum() * found.shape[1]).astype(np.int32)
+    matrices = {"neighbours": points["id"].to_numpy()[found[wanted]], "squares": squares[wanted]}
+    return {name: pa.ListArray.from_arrays(offsets, matrix.ravel()) for name, matrix in matrices.items()}
 
-def _coordinates(points: pa.Table) -> np.ndarray:
-    return np.column_stack([points["x"].to_numpy(), points["y"].to_numpy()])
-
-
-def _squares(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Squared distances from each of the first points to each of the second."""
-    return (first[:, :1] - second[:, 0]) ** 2 + (first[:, 1:] - second[:, 1]) ** 2
-
-
-def _box_squares(low: np.ndarray, high: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-    """Squared gaps between boxes given by their corners; a point is a box with equal corners."""
-    return (np.maximum(0, np.maximum(lows - high, low - highs)) ** 2).sum(axis=-1)
-
-
-def _blocks(points: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
-    """Positions of compact blocks of points, made by halving along the wider side."""
-    if len(members) > BLOCK_POINTS:
-        own = points[members]
-        for half in np.array_split(members[own[:, np.ptp(own, axis=0).argmax()].argsort()], 2):
-            yield from _blocks(points, half)
-    elif len(members):
-        yield members
-
-
-def _search(queries: pa.Table, tile: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and squared distances of each query's ``k`` nearest points of the tile, nearest first."""
-    targets, points, ids = _coordinates(queries), _coordinates(tile), tile["id"].to_numpy()
-    k = min(k, len(points))
-    blocks = list(_blocks(points, np.arange(len(points))))
-    lows = np.array([points[block].min(axis=0) for block in blocks])
-    highs = np.array([points[block].max(axis=0) for block in blocks])
-    enough_blocks = 2 + 2 * k // BLOCK_POINTS
-
-    found, squares = np.empty((len(targets), k), np.int64), np.empty((len(targets), k))
-    for group in _blocks(targets, np.arange(len(targets))):
-        here = targets[group]
-        gaps = _box_squares(here.min(axis=0), here.max(axis=0), lows, highs)
-        # A few close blocks bound each query's k-th distance; only blocks within that bound matter.
-        close = np.concatenate([blocks[block] for block in gaps.argsort()[:enough_blocks]])
-        bound = np.partition(_squares(here, points[close]), k - 1)[:, [k - 1]]
-        near = np.flatnonzero(gaps <= bound.max())
-        near = near[(_box_squares(here[:, None], here[:, None], lows[near], highs[near]) <= bound).any(axis=0)]
-        candidates = np.concatenate([blocks[block] for block in near])
-        found[group], squares[group] = _smallest(_squares(here, points[candidates]), ids[candidates], k)
-    return found, squares
-
-
-def _smallest(squares: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row of the matrix, the ids and values of the ``k`` smallest entries by value, then id."""
-    rows, columns = np.nonzero(squares <= np.partition(squares, k - 1)[:, [k - 1]])
-    values, names = squares[rows, columns], ids[columns]
-    starts = np.searchsorted(rows, np.arange(len(squares)))
-    chosen = np.lexsort((names, values, rows))[starts[:, None] + np.arange(k)]
-    return names[chosen], values[chosen]
-
-
-def _tiles_in_reach(tile: pa.Table, reach: np.ndarray, boxes: np.ndarray, k: int) -> pa.Array:
-    """For each point of a tile, the other tiles that may hold one of its ``k`` nearest."""
+
+def _search_at_home(tile: pa.Table, boxes: np.ndarray, k: int) -> HomeSearch:
     points = _coordinates(tile)
-    boxes = boxes[boxes[:, 0] != tile["tile"][0].as_py()]
-    tile_gaps = _box_squares(points.min(axis=0), points.max(axis=0), boxes[:, 2:4], boxes[:, 4:])
-    nearest_first = tile_gaps.argsort()
-    boxes, tile_gaps = boxes[nearest_first], tile_gaps[nearest_first]
-
-    visits: list[list[int]] = [[] for _ in points]
-    for group in _blocks(points, np.arange(len(points))):
-        near = boxes[: np.searchsorted(tile_gaps, reach[group].max(), side="right")]
-        here, lows, highs = points[group, None], near[:, 2:4], near[:, 4:]
+    found, squares = nearest(points, points, k + 1)
+    reach = squares[:, -1] if len(tile) > k else np.full(len(tile), np.inf)
+    others = boxes[:, boxes[0] != tile["tile"][0].as_py()]
+    return HomeSearch(tile, found, squares, _tiles_in_reach(points, reach, others, k))
+
+
+def _search_abroad(visitors: pa.Table, tile: pa.Table, k: int) -> pa.Table:
+    found, squares = nearest(_coordinates(visitors), _coordinates(tile), k)
+    return pa.table({"id": visitors["id"], **_lists(tile, found, squares, np.full(len(visitors), True))})
+
+
+def _tiles_in_reach(points: np.ndarray, reach: np.ndarray, boxes: np.ndarray, k: int) -> pa.ListArray:
+    """For each point, the tiles among ``boxes`` that may hold one of its ``k`` nearest."""
+    gaps = box_squares(points.min(axis=1, keepdims=True), points.max(axis=1, keepdims=True), boxes[2:4], boxes[4:])
+    boxes, gaps = boxes[:, gaps.argsort()], np.sort(gaps)
+
+    visits: list[list[int]] = [[] for _ in reach]
+    for group in compact_blocks(points):
+        near = boxes[:, : np.searchsorted(gaps, reach[group].max(), side="right")]
+        here, lows, highs = points[:, group, None], near[2:4, None], near[4:, None]
         # A tile with k points holds that many within the distance of its farthest corner.
-        corners = (np.maximum(here - lows, highs - here) ** 2).sum(axis=-1)
-        bound = np.minimum(reach[group], corners[:, near[:, 1] >= k].min(axis=1, initial=np.inf))
-        for point, box in zip(*np.nonzero(_box_squares(here, here, lows, highs) <= bound[:, None])):
-            visits[group[point]].append(int(near[box, 0]))
+        corners = (np.maximum(here - lows, highs - here) ** 2).sum(axis=0)
+        bound = np.minimum(reach[group], corners[:, near[1] >= k].min(axis=1, initial=np.inf))
+        for point, box in zip(*np.nonzero(box_squares(here, here, lows, highs) <= bound[:, None])):
+            visits[group[point]].append(int(near[0, box]))
     return pa.array(visits, pa.list_(pa.int32()))

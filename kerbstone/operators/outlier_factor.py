@@ -1,35 +1,56 @@
 """The local outlier factor (Breunig, Kriegel, Ng and Sander, SIGMOD 2000) on two numeric columns.
 
 A factor near 1 means that a point lies as densely as its neighbours; a larger one, that it is isolated.
+
+A factor depends on points up to three neighbours away. Most points have all of those in their own tile
+and are scored there, so their lists of neighbours are never shuffled. The rest are scored by joins.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import finite
-from kerbstone.operators.execution import checkpoint, measure
-from kerbstone.operators.joins import look_up
-from kerbstone.operators.neighbours import nearest_neighbours, tile_points
+from kerbstone.operators.execution import checkpoint, measure, ship_with_tasks
+from kerbstone.operators.frequencies import count_rows
+from kerbstone.operators.neighbours import LISTS_SCHEMA, MAX_TILE_POINTS, HomeSearch, Tiles
 
 NEIGHBOURS = 20
 OUTLIER_FACTOR = 1.5
 # Keeps the density finite where a point's neighbours all coincide with it.
 SMALLEST_REACH = 1e-10
 
+_SCORED_AT_HOME = (
+    "id long, x double, y double, rows long, mass long, k_distance double, density double, outlier_factor double, "
+    f"{LISTS_SCHEMA}, visits array<int>"
+)
+
+ship_with_tasks(__name__)
 
-def outlier_factors(df: DataFrame, x: str, y: str, count_repeats: bool, k: int = NEIGHBOURS) -> DataFrame:
+
+def outlier_factors(
+    df: DataFrame, x: str, y: str, count_repeats: bool, k: int = NEIGHBOURS, tile_points: int = MAX_TILE_POINTS
+) -> DataFrame:
     """Per distinct pair of finite ``x`` and ``y``: its ``rows``, ``outlier_factor`` and ``is_outlier``.
 
     With ``count_repeats`` every row is a point and rows at one place are each other's neighbours;
     without it every place is one point. Either way the search runs on distinct places only, so a place
     that holds a third of the rows costs nothing extra. A lone point has no factor and is left out.
+    ``tile_points`` is how many places a task takes, and does not affect the result.
     """
-    places = df.select(finite(x).alias("x"), finite(y).alias("y")).dropna()
-    points = tile_points(measure(places.groupBy("x", "y").agg(F.count("*").alias("rows"))))
-    edges = nearest_neighbours(points, k)
-    edges = _weigh_by_rows(edges, points, k) if count_repeats else edges.withColumn("weight", F.lit(1))
+    places = count_rows(df.select(finite(x).alias("x"), finite(y).alias("y")).dropna(), "x", "y")
+    mass = F.col("rows") if count_repeats else F.lit(1).cast("long")
+    tiles = Tiles.cut(measure(places.withColumn("mass", mass)), tile_points)
+    home = tiles.search_at_home(k, partial(_score_at_home, k=k), _SCORED_AT_HOME)
+    if tiles.count > 1:
+        home = checkpoint(home)
+        along_borders = _score_by_joins(tiles.edges(home.where("outlier_factor is null"), k), home, k)
+        home = home.select(*along_borders.columns).union(along_borders)
     types = dict(df.dtypes)
-    return points.join(_factors(edges), "id").select(
+    return home.dropna(subset=["outlier_factor"]).select(
         F.col("x").cast(types[x]).alias(x),
         F.col("y").cast(types[y]).alias(y),
         "rows",
@@ -38,23 +59,52 @@ def outlier_factors(df: DataFrame, x: str, y: str, count_repeats: bool, k: int =
     )
 
 
-def _weigh_by_rows(edges: DataFrame, points: DataFrame, k: int) -> DataFrame:
-    """How many of a row's ``k`` nearest rows each place supplies, its own place first."""
-    others = edges.join(points.selectExpr("id as neighbour", "rows"), "neighbour")
-    own = points.selectExpr("id", "id as neighbour", "0D as distance", "rows - 1 as rows")
-    nearer = F.sum("rows").over(Window.partitionBy("id").orderBy("distance", "neighbour")) - F.col("rows")
-    weighted = own.unionByName(others).withColumn("weight", F.least("rows", k - nearer))
-    return checkpoint(weighted.where("weight > 0").drop("rows"))
+def _score_at_home(search: HomeSearch, k: int) -> pa.Table:
+    """A tile's figures, null where they depend on another tile. That state spreads from point to point as NaN."""
+    found, distance = search.found, np.sqrt(search.squares)
+    # How many of a point's k nearest each place supplies; a point is not its own neighbour.
+    supply = search.points["mass"].to_numpy()[found] - (found == np.arange(len(found))[:, None])
+    weight = np.clip(k - (supply.cumsum(axis=1) - supply), 0, supply)
+
+    def mean(values: np.ndarray) -> np.ndarray:
+        return (values * weight).sum(axis=1) / weight.sum(axis=1)
 
+    with np.errstate(invalid="ignore", divide="ignore"):
+        k_distance = np.where(search.is_final, distance.max(axis=1, where=weight > 0, initial=0), np.nan)
+        density = 1 / (SMALLEST_REACH + mean(np.maximum(distance, k_distance[found])))
+        factor = mean(density[found]) / density
+    figures = {"k_distance": k_distance, "density": density, "outlier_factor": factor}
+    return pa.table(
+        {
+            **{name: search.points[name] for name in ("id", "x", "y", "rows", "mass")},
+            **{name: pa.array(values, mask=np.isnan(values)) for name, values in figures.items()},
+            **search.lists(np.isnan(factor)),
+        }
+    )
+
+
+def _score_by_joins(edges: DataFrame, home: DataFrame, k: int) -> DataFrame:
+    """The factors of the points in ``edges``. A neighbour's figures come from ``home`` if it is not one of them.
+
+    In a plane, a point is among the k nearest of at most about 6k others, so no join key is hot.
+    """
+    neighbours = home.select(F.col("id").alias("neighbour"), "x", "y", "rows", "mass", "k_distance", "density")
+    is_self = F.col("id") == F.col("neighbour")
+    supply = F.col("mass") - is_self.cast("int")
+    nearer = F.sum(supply).over(Window.partitionBy("id").orderBy("place")) - supply
+    weight = F.greatest(F.lit(0), F.least(supply, k - nearer))
+    edges = checkpoint(edges.join(neighbours, "neighbour").withColumn("weight", weight))
 
-def _factors(edges: DataFrame) -> DataFrame:
     def mean(value: Column) -> Column:
-        return F.sum(value * F.col("weight")) / F.sum("weight")
+        return F.try_divide(F.sum(value * F.col("weight")), F.sum("weight"))
+
+    def with_neighbours_own(figure: str, voters: DataFrame, aggregate: Column) -> DataFrame:
+        computed = voters.groupBy(F.col("id").alias("neighbour")).agg(aggregate.alias("computed"))
+        return edges.join(computed, "neighbour", "left").withColumn(figure, F.coalesce("computed", figure))
 
-    neighbour = F.col("neighbour")
-    k_distances = measure(edges.groupBy("id").agg(F.max("distance").alias("k_distance")))
+    reaches = with_neighbours_own("k_distance", edges, F.max(F.when(F.col("weight") > 0, F.col("distance"))))
     density = 1 / (SMALLEST_REACH + mean(F.greatest("distance", "k_distance")))
-    reaches = look_up(edges, "k_distance", neighbour, k_distances)
-    densities = measure(reaches.groupBy("id").agg(density.alias("density")))
-    around = look_up(edges, "theirs", neighbour, densities).groupBy("id").agg(mean(F.col("theirs")).alias("around"))
-    return around.join(densities.frame, "id").select("id", F.try_divide("around", "density").alias("outlier_factor"))
+    own = {name: F.max(F.when(is_self, F.col(name))) for name in ("x", "y", "rows", "density")}
+    factor = F.try_divide(mean(F.col("density")), own.pop("density")).alias("outlier_factor")
+    points = with_neighbours_own("density", reaches, density).groupBy("id")
+    return points.agg(*[value.alias(name) for name, value in own.items()], factor).drop("id")

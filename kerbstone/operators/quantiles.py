@@ -1,4 +1,4 @@
-"""Moments and exact quantiles of numeric columns, without sorting them.
+"""Exact quantiles of numeric columns, without sorting them.
 
 Spark's ``percentile`` gathers all distinct values of a column in one task. Here each scan instead
 counts the values of an interval in equal slots, and the slot that holds a wanted rank becomes the
@@ -14,64 +14,61 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import constant, first_match
-from kerbstone.operators.reshape import to_long
+from kerbstone.functions.columns import constant
+from kerbstone.functions.numbers import is_finite
+from kerbstone.operators.reshape import to_cells
 
 SLOTS = 8192
 QUARTILES = tuple(Fraction(step, 4) for step in (1, 2, 3))
 
 
-def finite_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The finite values of ``columns`` as ``column_name`` and ``value``, the form this module takes."""
-    long = to_long(df, {name: F.col(name).cast("double") for name in columns}, keep)
-    return long.where(F.abs("value") < math.inf)
+def finite_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The finite values of ``columns`` as ``position`` and ``value``."""
+    return to_cells(df, [F.col(name).cast("double") for name in columns], keep).where(is_finite("value"))
 
 
 @dataclass(frozen=True)
 class Extent:
-    """How many values a column has, and the smallest and largest of them."""
+    """How many finite values a column has, and the smallest and largest of them."""
 
     n: int
     low: float
     high: float
 
 
-def extents(values: DataFrame) -> dict[str, Extent]:
-    """The extent of each column that has any value."""
-    found = values.groupBy("column_name").agg(F.count("*"), F.min("value"), F.max("value"))
-    return {name: Extent(*figures) for name, *figures in found.collect()}
+def extents(df: DataFrame, columns: Sequence[str]) -> dict[str, Extent]:
+    """The extent of each column that has a finite value."""
+    found = finite_cells(df, columns).groupBy("position").agg(F.count("*"), F.min("value"), F.max("value"))
+    return {columns[position]: Extent(*figures) for position, *figures in sorted(found.collect())}
 
 
 def exact_quantiles(
-    values: DataFrame, spans: Mapping[str, Extent], fractions: Sequence[Fraction]
+    df: DataFrame, spans: Mapping[str, Extent], fractions: Sequence[Fraction]
 ) -> dict[str, list[float]]:
-    """Per column, the value at position p(n-1) of the sorted values for each p, interpolated linearly.
+    """Per column of ``spans``, the value at place p(n-1) of the sorted values for each p, interpolated linearly.
 
-    Positions are exact fractions, so a quantile that falls on a value is that very value.
+    Places are exact fractions, so a quantile that falls on a value is that very value.
     """
-    positions = {name: [fraction * (span.n - 1) for fraction in fractions] for name, span in spans.items()}
-    intervals = [
-        _Interval(name, span.low, span.high, 0, _ranks_around(positions[name])) for name, span in spans.items()
-    ]
+    places = {name: [fraction * (span.n - 1) for fraction in fractions] for name, span in spans.items()}
+    intervals = [_Interval(name, span.low, span.high, 0, _ranks_around(places[name])) for name, span in spans.items()]
     found = {}
     while intervals:
         settled = [interval for interval in intervals if interval.low == interval.high]
         found.update({(one.column, rank): one.low for one in settled for rank in one.ranks})
         unsettled = [interval for interval in intervals if interval.low < interval.high]
-        intervals = _narrow(values, unsettled) if unsettled else []
+        intervals = _narrow(df, unsettled) if unsettled else []
 
-    def interpolate(name: str, position: Fraction) -> float:
-        below, above = Fraction(found[name, math.floor(position)]), Fraction(found[name, math.ceil(position)])
-        return float(below + (above - below) * (position % 1))
+    def interpolate(name: str, place: Fraction) -> float:
+        below, above = Fraction(found[name, math.floor(place)]), Fraction(found[name, math.ceil(place)])
+        return float(below + (above - below) * (place % 1))
 
-    return {name: [interpolate(name, position) for position in wanted] for name, wanted in positions.items()}
+    return {name: [interpolate(name, place) for place in wanted] for name, wanted in places.items()}
 
 
 def equal_frequency_edges(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
     """The ``bins + 1`` edges, minimum and maximum included, of each column that has a finite value."""
-    values = finite_values(df, columns)
-    spans = extents(values)
-    inner = exact_quantiles(values, spans, [Fraction(step, bins) for step in range(1, bins)])
+    spans = extents(df, columns)
+    inner = exact_quantiles(df, spans, [Fraction(step, bins) for step in range(1, bins)])
     return {name: [span.low, *inner[name], span.high] for name, span in spans.items()}
 
 
@@ -86,21 +83,23 @@ class _Interval:
     ranks: list[int]
 
 
-def _ranks_around(positions: Sequence[Fraction]) -> list[int]:
-    return sorted({nearest(position) for position in positions for nearest in (math.floor, math.ceil)})
+def _ranks_around(places: Sequence[Fraction]) -> list[int]:
+    return sorted({nearest(place) for place in places for nearest in (math.floor, math.ceil)})
 
 
-def _narrow(values: DataFrame, intervals: Sequence[_Interval]) -> list[_Interval]:
+def _narrow(df: DataFrame, intervals: Sequence[_Interval]) -> list[_Interval]:
     """Replace each interval by those of its slots that hold its ranks."""
-    slotted = values.select(_slot(intervals).alias("slot"), "value")
-    slots = slotted.groupBy("slot").agg(
-        F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
+    columns = list(dict.fromkeys(interval.column for interval in intervals))
+    slots = (
+        finite_cells(df, columns)
+        .groupBy(_slot(intervals, columns).alias("slot"))
+        .agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumn("number", F.expr(f"int(slot div {SLOTS + 1})"))
     )
     # A window partition has at most SLOTS + 1 rows, and at most one row per rank is collected.
-    slots = slots.withColumn("number", F.expr(f"int(slot div {SLOTS + 1})"))
-    slots = slots.withColumn("through", F.sum("rows").over(Window.partitionBy("number").orderBy("slot")))
+    through = F.sum("rows").over(Window.partitionBy("number").orderBy("slot"))
     offsets = constant([[rank - one.below for rank in one.ranks] for one in intervals], "array<array<long>>")
-    slots = slots.withColumn("offsets", F.get(offsets, "number"))
+    slots = slots.withColumns({"through": through, "offsets": F.get(offsets, "number")})
     narrowed = []
     for slot in slots.where("exists(offsets, x -> x >= through - rows and x < through)").collect():
         outer = intervals[slot.number]
@@ -110,16 +109,16 @@ def _narrow(values: DataFrame, intervals: Sequence[_Interval]) -> list[_Interval
     return narrowed
 
 
-def _slot(intervals: Sequence[_Interval]) -> Column:
+def _slot(intervals: Sequence[_Interval], columns: Sequence[str]) -> Column:
     """Each interval's own ascending run of SLOTS + 1 slot numbers; null outside all intervals."""
-    branches: dict[str, list[str]] = {}
+    branches: dict[str, list[str]] = {name: [] for name in columns}
     for number, interval in enumerate(intervals):
         low, high = interval.low, interval.high
+        # Halving keeps the width finite even if the interval spans all doubles.
         scale = 1.0 if math.isfinite(high - low) else 0.5
         share = f"(value * {scale}D - {low * scale!r}D) / {high * scale - low * scale!r}D"
-        branches.setdefault(interval.column, []).append(
-            f"when value >= {low!r}D and value <= {high!r}D "
-            f"then {number * (SLOTS + 1)} + floor({share} * {SLOTS})"
+        branches[interval.column].append(
+            f"when value >= {low!r}D and value <= {high!r}D then {number * (SLOTS + 1)} + floor({share} * {SLOTS})"
         )
-    name = F.col("column_name")
-    return first_match((name == column, F.expr(f"case {' '.join(own)} end")) for column, own in branches.items())
+    cases = [f"when position = {at} then case {' '.join(own)} end" for at, own in enumerate(branches.values())]
+    return F.expr(f"case {' '.join(cases)} end")

@@ -1,19 +1,25 @@
 """Handling many columns in one scan."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.functions.columns import constant
 
-def to_long(
-    df: DataFrame,
-    values: Mapping[str, Column],
-    keep: Sequence[str] = (),
-    names: tuple[str, str] = ("column_name", "value"),
-) -> DataFrame:
-    """One row per input row and entry of ``values``: the ``keep`` columns, the entry's name, its value."""
-    return df.unpivot(list(keep), [value.alias(name) for name, value in values.items()], *names)
+
+def to_cells(df: DataFrame, values: Iterable[Column | str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and entry of ``values``: the ``keep`` columns, the entry's ``position``, its ``value``.
+
+    Grouping by position and naming the groups afterwards is about twice as fast as grouping by name.
+    """
+    return df.select(*keep, F.posexplode(F.array(*values)).alias("position", "value"))
+
+
+def name_positions(df: DataFrame, names: Iterable[str], column: str = "column_name") -> DataFrame:
+    """Replace ``position`` by a ``column`` that holds the name at that position."""
+    name = F.get(constant(list(names), "array<string>"), "position")
+    return df.select(*[name.alias(column) if other == "position" else other for other in df.columns])
 
 
 def aggregate_columns(df: DataFrame, aggregates: Mapping[str, Sequence[Column]], *names: str) -> DataFrame:

@@ -8,15 +8,14 @@ from kerbstone.functions.columns import numeric_columns
 from kerbstone.operators.bootstrap import mean_intervals
 from kerbstone.operators.correlation import correlation_matrix
 from kerbstone.operators.distributions import kernel_densities
-from kerbstone.operators.execution import measure
+from kerbstone.operators.execution import concurrently, measure
 from kerbstone.operators.frequencies import count_rows, percent_within
-from kerbstone.operators.label_codes import decode_labels, labels_by_code
-from kerbstone.plans import enrichment
-from kerbstone.plans.enrichment import LEVEL, MOOD_BAND, RANK
+from kerbstone.operators.label_codes import decode_labels
+from kerbstone.operators.profile import summarise
+from kerbstone.plans import enrichment, stages
+from kerbstone.plans.enrichment import LEVEL, MOOD, MOOD_BAND, RANK
 from kerbstone.sources.areas import education_ranks_in
-from kerbstone.sources.files import parquet_writer, read_parquet
-from kerbstone.sources.tables import read_table
-from kerbstone.sources.versions import publish
+from kerbstone.sources.tables import read_table, table_path
 from kerbstone.vocabulary import AREA, CASUALTIES, EDUCATION_LEVELS, SEED, SEVERITY
 from kerbstone.workspace import new_folder
 
@@ -25,7 +24,10 @@ __all__ = [
     "education_rank_density",
     "education_severity_study",
     "feature_correlations",
+    "mood_casualty_intervals",
     "mood_enrichment_study",
+    "mood_feature_correlations",
+    "paired_measure_summary",
 ]
 
 
@@ -33,6 +35,14 @@ def _features_and_lookup(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_table(spark, data_dir, "encoded_accidents"), read_table(spark, data_dir, "code_lookup")
 
 
+def _education_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.pair_with_education(*_features_and_lookup(spark, data_dir), education_ranks_in(spark, data_dir))
+
+
+def _mood_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.pair_with_mood(*_features_and_lookup(spark, data_dir), read_table(spark, data_dir, "area_mood"))
+
+
 def _education_counts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Paired ``rows`` by rank and ``columns``. Accidents are counted per area first, so only counts are joined."""
     features, lookup = _features_and_lookup(spark, data_dir)
@@ -42,7 +52,7 @@ def _education_counts(spark: SparkSession, data_dir: str, *columns: str) -> Data
 
 def _severity_by_band(counts: DataFrame, lookup: DataFrame, band: str, mean_name: str) -> DataFrame:
     """Accidents and their percentage per band and severity, beside the band's mean casualties."""
-    decoded = decode_labels(counts, labels_by_code(lookup, [SEVERITY]), [SEVERITY])
+    decoded = decode_labels(counts, lookup, [SEVERITY])
     cells = decoded.groupBy(band, SEVERITY).agg(
         F.sum("rows").alias("rows"),
         F.expr(f"sum(rows * double({CASUALTIES})) as casualties"),
@@ -51,9 +61,14 @@ def _severity_by_band(counts: DataFrame, lookup: DataFrame, band: str, mean_name
     whole_band = Window.partitionBy(band)
     mean = F.try_divide(F.sum("casualties").over(whole_band), F.sum("counted").over(whole_band))
     # Accidents without a severity count towards the mean, but not towards the percentages.
-    return cells.withColumn(mean_name, mean).dropna(subset=[band, SEVERITY]).select(
-        band, SEVERITY, F.col("rows").alias("accidents"), percent_within(band).alias("severity_percent"), mean_name
-    )
+    known = cells.withColumn(mean_name, mean).dropna(subset=[band, SEVERITY])
+    share = percent_within(band).alias("severity_percent")
+    return known.select(band, SEVERITY, F.col("rows").alias("accidents"), share, mean_name)
+
+
+def _casualty_intervals(counts: DataFrame, band: str, seed: int) -> DataFrame:
+    intervals = mean_intervals(counts, band, CASUALTIES, seed)
+    return intervals.withColumnsRenamed({"rows": "accidents", "mean": "mean_casualties"})
 
 
 def education_severity_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +81,7 @@ def education_severity_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def casualty_mean_intervals(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Mean casualties per education level with a 95% bootstrap interval, to tell differences from noise."""
     counts = enrichment.with_education_levels(_education_counts(spark, data_dir, CASUALTIES))
-    intervals = mean_intervals(counts, LEVEL, CASUALTIES, seed)
-    return intervals.withColumnsRenamed({"rows": "accidents", "mean": "mean_casualties"})
+    return _casualty_intervals(counts, LEVEL, seed)
 
 
 def education_rank_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +91,7 @@ def education_rank_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of all features and the education rank."""
-    pairs = enrichment.pair_with_education(*_features_and_lookup(spark, data_dir), education_ranks_in(spark, data_dir))
+    pairs = _education_pairs(spark, data_dir)
     return correlation_matrix(pairs, numeric_columns(pairs))
 
 
@@ -86,10 +100,34 @@ def mood_enrichment_study(spark: SparkSession, data_dir: str, output_dir: str |
 
     The paired accidents are saved, with their indicator and band, as ``mood_features``.
     """
+    inputs = [table_path(data_dir, name) for name in ("area_mood", "encoded_accidents", "code_lookup")]
+    banded = stages.enrich_with_mood(spark, *inputs, f"{output_dir or new_folder(spark, 'mood')}/mood_features")
+    counts = count_rows(banded, MOOD_BAND, SEVERITY, CASUALTIES)
+    return _severity_by_band(counts, read_table(spark, data_dir, "code_lookup"), MOOD_BAND, "band_mean_casualties")
+
+
+def mood_casualty_intervals(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Mean casualties per mood band with a 95% bootstrap interval."""
     features, lookup = _features_and_lookup(spark, data_dir)
-    pairs = enrichment.pair_with_mood(features, lookup, read_table(spark, data_dir, "area_mood"))
-    banded = enrichment.with_mood_bands(pairs)
-    path = f"{output_dir or new_folder(spark, 'mood')}/mood_features"
-    publish(spark, {path: parquet_writer(banded)})
-    counts = count_rows(read_parquet(spark, path, banded.schema), MOOD_BAND, SEVERITY, CASUALTIES)
-    return _severity_by_band(counts, lookup, MOOD_BAND, "band_mean_casualties")
+    moods = read_table(spark, data_dir, "area_mood")
+    counts = measure(enrichment.pair_with_mood(count_rows(features, AREA, CASUALTIES), lookup, moods)).frame
+    return _casualty_intervals(enrichment.with_mood_bands(counts), MOOD_BAND, seed)
+
+
+def mood_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation matrix of all features and the mood indicator, over the areas that have one."""
+    pairs = _mood_pairs(spark, data_dir)
+    return correlation_matrix(pairs, numeric_columns(pairs))
+
+
+def paired_measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range, quartiles and skewness of the education rank and the mood indicator over accidents, not areas.
+
+    The bands are cut from these ranges, and the skewness shows whether plain rescaling will do.
+    """
+    ranks, moods = concurrently(
+        spark,
+        lambda: summarise(_education_pairs(spark, data_dir), [RANK]),
+        lambda: summarise(_mood_pairs(spark, data_dir), [MOOD]),
+    )
+    return ranks.union(moods)

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from kerbstone.plans.common_sql import decoded, density_curves, finite_values
+from kerbstone.plans.common_sql import decoded, density_curves, finite_values, union_all
 from kerbstone.plans.enrichment_sql import EDUCATION_PAIRS, MOOD_PAIRS
+from kerbstone.plans.profiling_sql import column_summary
 from kerbstone.vocabulary import EDUCATION_LEVELS, MOOD_BANDS
 
 
@@ -26,3 +27,8 @@ SEVERITY_BY_MOOD = _severity_by_band(MOOD_PAIRS, "mood_category", MOOD_BANDS, "b
 EDUCATION_RANK_DENSITY = f"""
 select * exclude (column_name) from ({density_curves(finite_values(EDUCATION_PAIRS, ["measure"]))})
 """
+
+PAIRED_MEASURE_SUMMARIES = union_all(
+    column_summary(f"(select measure as {name} from {pairs})", name)
+    for name, pairs in [("education_rank", EDUCATION_PAIRS), ("mood_indicator", MOOD_PAIRS)]
+)

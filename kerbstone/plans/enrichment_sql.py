@@ -20,24 +20,19 @@ def _pairs(areas: str) -> str:
           from encoded_accidents join {_AREA_CODES} using ({AREA}) join {areas} using (area_code)))"""
 
 
-def _coverage(areas: str) -> str:
-    return f"""
-    with matched as (
-        select area_code, (select count(*) from {areas} as areas where areas.area_code = codes.area_code) as pairs
-        from encoded_accidents left join {_AREA_CODES} as codes using ({AREA}))
-    select count(*) as rows_before, count(*) filter (area_code is null) as without_area,
-           count(area_code) filter (pairs = 0) as unmatched,
-           coalesce(sum(greatest(pairs - 1, 0)), 0)::bigint as extra_rows,
-           coalesce(sum(pairs), 0)::bigint as rows_after,
-           100 * (without_area + unmatched) / nullif(rows_before, 0) as loss_percent
-    from matched
-    """
-
-
 EDUCATION_PAIRS = _pairs(_RANKS)
 MOOD_PAIRS = _pairs(_MOODS)
 
-EDUCATION_COVERAGE = _coverage(_RANKS)
+EDUCATION_COVERAGE = f"""
+with matched as (
+    select area_code, (select count(*) from {_RANKS} as areas where areas.area_code = codes.area_code) as pairs
+    from encoded_accidents left join {_AREA_CODES} as codes using ({AREA}))
+select count(*) as rows_before, count(*) filter (area_code is null) as without_area,
+       count(area_code) filter (pairs = 0) as unmatched, coalesce(sum(greatest(pairs - 1, 0)), 0)::bigint as extra_rows,
+       coalesce(sum(pairs), 0)::bigint as rows_after,
+       100 * (without_area + unmatched) / nullif(rows_before, 0) as loss_percent
+from matched
+"""
 
 UNMATCHED_AREAS = f"""
 select area_code, count(accident_index) as accidents

@@ -13,6 +13,12 @@ select *, (row_number() over (
 from counts
 """
 
+WEEKLY_ACCIDENTS = f"""
+select year(day)::int as year, strftime(day, '%U')::int as week_number, min(day) as first_day, max(day) as last_day,
+       count(distinct day) as days, count(*) as accidents
+from (select {day()} as day from accidents) where day is not null group by all
+"""
+
 ACCIDENTS_BY_HOUR_AND_SEVERITY = f"""
 with counted as (
     select {clock_part(0)} as hour_of_day, accident_severity, count(*) as accidents from accidents

@@ -7,12 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.bins import bin_number
-from kerbstone.functions.numbers import finite
-from kerbstone.operators.execution import Measured
 from kerbstone.operators.frequencies import count_changes
 from kerbstone.operators.hot_deck import HotDeck, fit_hot_deck
 from kerbstone.operators.missing import known_value
-from kerbstone.operators.modes import ModeRule, fill_with_modes, fit_modes
+from kerbstone.operators.modes import GroupModes, ModeRule, fit_modes
 from kerbstone.operators.quantiles import equal_frequency_edges
 from kerbstone.sources.files import parquet_writer, read_parquet
 from kerbstone.sources.tables import read_table
@@ -21,12 +19,14 @@ from kerbstone.vocabulary import AREA, KEY, PLACEHOLDERS, SEED
 from kerbstone.workspace import new_folder
 
 __all__ = [
+    "borrowed_area_codes",
     "fit_group_modes",
     "imputation_before_after",
     "impute_area_by_grid",
     "impute_area_by_highway",
     "impute_group_modes",
     "impute_lighting_hot_deck",
+    "lighting_before_after",
 ]
 
 LIGHTING = "light_conditions"
@@ -56,7 +56,7 @@ class AreaGrid:
     """A grid of latitude and longitude deciles, with the most frequent area code of each cell."""
 
     edges: dict[str, list[float]]
-    modes: Measured
+    modes: GroupModes
 
     @classmethod
     def fit(cls, accidents: DataFrame) -> "AreaGrid":
@@ -65,11 +65,11 @@ class AreaGrid:
 
     def fill(self, accidents: DataFrame, count_as: str | None = None) -> DataFrame:
         """Fill area codes. A district that reports none gets a neighbour's from the same cell."""
-        return fill_with_modes(_with_cell(accidents, self.edges), _BY_CELL, self.modes, count_as).drop("_cell")
+        return self.modes.fill(_with_cell(accidents, self.edges), count_as).drop("_cell")
 
 
 def _grid_bin(axis: str, edges: dict[str, list[float]]) -> Column:
-    return bin_number(finite(axis), edges.get(axis, [])[1:-1])
+    return bin_number(F.col(axis), edges.get(axis, [])[1:-1])
 
 
 def _with_cell(accidents: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
@@ -86,21 +86,21 @@ def fit_lighting_deck(accidents: DataFrame) -> HotDeck:
     return fit_hot_deck(accidents.where(known_lighting() != "Daylight").dropna(subset=required), LIGHTING)
 
 
-def filled_lighting(deck: HotDeck, seed: int) -> Column:
-    return F.coalesce(known_lighting(), deck.draw(KEY, seed))
+def fill_lighting(accidents: DataFrame, deck: HotDeck, seed: int) -> DataFrame:
+    return deck.fill(accidents, LIGHTING, known_lighting(), KEY, seed)
 
 
 def impute_group_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road type, weather, surface and highway, filled with the most frequent value among similar accidents."""
     accidents = read_table(spark, data_dir, "accidents")
-    filled = fill_with_modes(accidents, MODE_RULES, fit_modes(accidents, MODE_RULES), "values_filled")
+    filled = fit_modes(accidents, MODE_RULES).fill(accidents, "values_filled")
     return filled.select(KEY, *MODE_TARGETS, "values_filled")
 
 
 def fit_group_modes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each group's fill value and the evidence for it, saved as ``modes`` to be checked and used again."""
     path = f"{output_dir or new_folder(spark, 'modes')}/modes"
-    modes = fit_modes(read_table(spark, data_dir, "accidents"), MODE_RULES).frame
+    modes = fit_modes(read_table(spark, data_dir, "accidents"), MODE_RULES).table
     publish(spark, {path: parquet_writer(modes)})
     return read_parquet(spark, path, modes.schema)
 
@@ -109,7 +109,7 @@ def imputation_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """How filling by group mode shifts each column's distribution; the null category is the gaps."""
     accidents = read_table(spark, data_dir, "accidents")
     delivered = accidents.withColumns({f"_old_{rule.target}": rule.known for rule in MODE_RULES})
-    filled = fill_with_modes(delivered, MODE_RULES, fit_modes(accidents, MODE_RULES))
+    filled = fit_modes(accidents, MODE_RULES).fill(delivered)
     return count_changes(filled, {name: (F.col(f"_old_{name}"), F.col(name)) for name in MODE_TARGETS})
 
 
@@ -121,11 +121,24 @@ def impute_area_by_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return _area_fills(grid.fill(accidents, "fills"), bins)
 
 
+def borrowed_area_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which area codes the grid hands to each district's gaps, and whether the district ever reports them.
+
+    A code that ``is_borrowed`` probably lies in another district, and so do the statistics paired with it.
+    """
+    accidents = read_table(spark, data_dir, "accidents")
+    filled = AreaGrid.fit(accidents).fill(accidents, "fills")
+    codes = filled.groupBy("local_authority_district", AREA).agg(
+        F.expr("count_if(fills > 0) as filled_rows"), F.expr("count_if(fills = 0) as reported_rows")
+    )
+    return codes.dropna().where("filled_rows > 0").withColumn("is_borrowed", F.col("reported_rows") == 0)
+
+
 def impute_area_by_highway(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area codes, filled with the most frequent one of the highway authority; needs no coordinates."""
     accidents = read_table(spark, data_dir, "accidents")
-    rules = [_rule(AREA, "local_authority_highway")]
-    return _area_fills(fill_with_modes(accidents, rules, fit_modes(accidents, rules), "fills"))
+    modes = fit_modes(accidents, [_rule(AREA, "local_authority_highway")])
+    return _area_fills(modes.fill(accidents, "fills"))
 
 
 def _area_fills(filled: DataFrame, details: Sequence[Column] = ()) -> DataFrame:
@@ -134,7 +147,15 @@ def _area_fills(filled: DataFrame, details: Sequence[Column] = ()) -> DataFrame:
 
 def impute_lighting_hot_deck(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Lighting, filled by drawing from complete night-time accidents, which keeps the mix of conditions."""
-    accidents = read_table(spark, data_dir, "accidents")
-    lighting = filled_lighting(fit_lighting_deck(accidents), seed)
-    was_imputed = known_lighting().isNull() & lighting.isNotNull()
-    return accidents.select(KEY, lighting.alias(LIGHTING), was_imputed.alias("was_imputed"))
+    filled = _lighting_as_given_and_filled(read_table(spark, data_dir, "accidents"), seed)
+    return filled.selectExpr(KEY, LIGHTING, f"given is null and {LIGHTING} is not null as was_imputed")
+
+
+def lighting_before_after(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Accidents per lighting before and after the draws, to confirm that they kept the night-time mix."""
+    filled = _lighting_as_given_and_filled(read_table(spark, data_dir, "accidents"), seed)
+    return count_changes(filled, {LIGHTING: (F.col("given"), F.col(LIGHTING))}).drop("column_name")
+
+
+def _lighting_as_given_and_filled(accidents: DataFrame, seed: int) -> DataFrame:
+    return fill_lighting(accidents.withColumn("given", known_lighting()), fit_lighting_deck(accidents), seed)

@@ -77,6 +77,13 @@ select accident_index, latitude_bin, longitude_bin, coalesce(given, fill) as {AR
 from (select *, {known(AREA)} as given, {_mode(AREA, "cell", "binned", "accident")} as fill from binned as accident)
 """
 
+AREA_FILLS_BY_DISTRICT = f"""
+select local_authority_district, filled.{AREA}, count(*) filter (was_imputed) as filled_rows,
+       count(*) - filled_rows as reported_rows, reported_rows = 0 as is_borrowed
+from ({AREAS_FILLED_BY_GRID}) as filled join accidents using (accident_index)
+where local_authority_district is not null group by 1, 2 having filled_rows > 0
+"""
+
 AREAS_FILLED_BY_HIGHWAY = f"""
 select accident_index, coalesce(given, fill) as {AREA}, given is null and fill is not null as was_imputed
 from (select *, {known(AREA)} as given, {_mode(AREA, "local_authority_highway", "accidents", "accident")} as fill

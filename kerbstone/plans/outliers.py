@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbstone.operators.distributions import box_plots, kernel_densities
 from kerbstone.operators.execution import local_table
 from kerbstone.operators.outlier_factor import outlier_factors
 from kerbstone.operators.zscores import fit_outlier_passes, fit_z_scales, outliers_with_reason, without_outliers
@@ -12,7 +13,9 @@ from kerbstone.vocabulary import CASUALTIES, COUNTS, KEY, VEHICLES
 from kerbstone.workspace import new_folder
 
 __all__ = [
+    "boxplots_without_outliers",
     "count_zscores",
+    "densities_without_outliers",
     "local_outlier_factor",
     "location_outlier_factor",
     "outlier_cutoff_search",
@@ -52,6 +55,21 @@ def outlier_quarantine(spark: SparkSession, data_dir: str, output_dir: str | Non
     return read_parquet(spark, quarantine, removed.schema).select(KEY, "column_name", "observed", "z_score", "cutoff")
 
 
+def boxplots_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box plots of casualties and vehicles after both outlier passes, to see how much of each tail is left."""
+    return box_plots(_kept_accidents(spark, data_dir), COUNTS)
+
+
+def densities_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density curves of casualties and vehicles after both outlier passes."""
+    return kernel_densities(_kept_accidents(spark, data_dir), COUNTS)
+
+
+def _kept_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    accidents = read_table(spark, data_dir, "accidents")
+    return without_outliers(accidents, fit_outlier_passes(accidents, COUNTS))
+
+
 def local_outlier_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of casualties and vehicles that are isolated compared with the 20 nearest accidents."""
     factors = outlier_factors(read_table(spark, data_dir, "accidents"), CASUALTIES, VEHICLES, count_repeats=True)

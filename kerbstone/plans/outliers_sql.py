@@ -1,5 +1,9 @@
 """The z-score results of ``outliers`` in DuckDB SQL."""
 
+from kerbstone.plans.common_sql import density_curves, finite_values
+from kerbstone.plans.profiling_sql import box_plots
+from kerbstone.vocabulary import COUNTS
+
 
 def _z_score(column: str) -> str:
     varies = f"min({column}) over () < max({column}) over ()"
@@ -24,7 +28,7 @@ def _outlier_pass(name: str, column: str, entering: str) -> str:
     {name}_kept as (from {entering} anti join {name}_removed using (accident_index))"""
 
 
-BOTH_PASSES = f"""
+_BOTH_PASSES = f"""
 with {_outlier_pass("first", "number_of_casualties", "accidents")},
      {_outlier_pass("second", "number_of_vehicles", "first_kept")}
 """
@@ -35,6 +39,10 @@ select accident_index, {_z_score("number_of_casualties")} as casualties_z,
 from accidents
 """
 
-CUTOFF_CANDIDATES = f"{BOTH_PASSES} from first_search union all from second_search"
+CUTOFF_CANDIDATES = f"{_BOTH_PASSES} from first_search union all from second_search"
+
+REMOVED_OUTLIERS = f"{_BOTH_PASSES} from first_removed union all from second_removed"
+
+BOX_PLOTS_OF_KEPT = f"{_BOTH_PASSES} from ({box_plots(finite_values('second_kept', COUNTS))})"
 
-REMOVED_OUTLIERS = f"{BOTH_PASSES} from first_removed union all from second_removed"
+DENSITIES_OF_KEPT = f"{_BOTH_PASSES} from ({density_curves(finite_values('second_kept', COUNTS))})"

@@ -1,27 +1,33 @@
 """Loading tables into a SQL database over JDBC, all or nothing."""
 
 import hashlib
+import logging
+import re
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import float_columns
+from kerbstone.functions.columns import float_columns, quoted
 from kerbstone.functions.numbers import finite
 from kerbstone.workspace import new_folder, runs_in_one_process
 
+DATABASE_SETTINGS = "spark.kerbstone.database."
 JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+LOAD_ATTEMPTS = 3
+
+log = logging.getLogger(__name__)
 
 
 class Database:
     """One schema of a database. It is reached as a Spark catalog, so Spark speaks its SQL dialect.
 
     ``properties`` are JDBC options such as ``user`` and ``password``. At most ``connections`` tasks
-    talk to the database at a time.
+    work on a table at a time. Table names are plain SQL names, whose case does not matter.
     """
 
     def __init__(
@@ -32,69 +38,100 @@ class Database:
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
     ):
-        self._spark, self._connections = spark, connections
         options = {"url": url, "batchsize": "10000", "fetchsize": "10000", **(properties or {})}
         # A session keeps a catalog once it is loaded, so each set of options gets a name of its own.
         catalog = "database_" + hashlib.sha256(repr(sorted(options.items())).encode()).hexdigest()[:12]
         spark.conf.set(f"spark.sql.catalog.{catalog}", JDBC_CATALOG)
         for option, value in options.items():
             spark.conf.set(f"spark.sql.catalog.{catalog}.{option}", value)
-        self._catalog, self._schema = catalog, _quoted(schema)
+        self._spark, self._connections = spark, connections
+        self._catalog, self._schema = catalog, quoted(schema)
 
-    def table_names(self) -> set[str]:
-        return {row.tableName for row in self._spark.sql(f"SHOW TABLES IN {self._catalog}.{self._schema}").collect()}
+    def tables(self) -> dict[str, str]:
+        """The name under which each table is stored, by that name in lower case."""
+        listing = self._spark.sql(f"SHOW TABLES IN {self._catalog}.{self._schema}")
+        return {row.tableName.lower(): row.tableName for row in listing.collect()}
 
     def load_if_absent(self, df: DataFrame, table: str) -> bool:
         """Create and fill ``table``, or leave it untouched if it exists. Returns whether it was created.
 
         Rows go to a staging table, which takes the real name only once the database holds exactly as many
-        as were sent. A stop midway, or a task that committed twice, thus never leaves a table that a retry
-        would skip. NaN and the infinities, which not every database accepts, are stored as null.
+        as were sent, so a stop midway never leaves a table that a retry would skip. A task whose executor
+        is lost just after it commits runs twice; the count shows that, and the load starts afresh.
+        NaN and the infinities, which not every database accepts, are stored as null.
         """
-        if table in self.table_names():
+        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", table):
+            raise ValueError(f"{table!r} is not a plain SQL name")
+        if table.lower() in self.tables():
             return False
-        staging = self._name(f"loading_{uuid.uuid4().hex}")
-        storable = df.withColumns({name: finite(name) for name in float_columns(df)})
-        sent = Observation()
-        try:
-            storable.coalesce(self._connections).observe(sent, F.count("*").alias("rows")).writeTo(staging).create()
-            stored = self._spark.table(staging).count()
-            if stored != sent.get["rows"]:
-                raise RuntimeError(f"Sent {sent.get['rows']} rows for {table}, but {stored} arrived; load it again")
-            self._spark.sql(f"ALTER TABLE {staging} RENAME TO {self._schema}.{_quoted(table)}")
-        except Exception:
-            self._spark.sql(f"DROP TABLE IF EXISTS {staging}")
-            raise
-        return True
+        storable = df.withColumns({name: finite(name) for name in float_columns(df)}).coalesce(self._connections)
+        for _ in range(LOAD_ATTEMPTS):
+            if self._load_through_staging(storable, table):
+                return True
+            log.warning("%s did not receive as many rows as were sent", table)
+        raise RuntimeError(f"{table} received the wrong number of rows in each of {LOAD_ATTEMPTS} attempts")
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """The table's rows, fetched in parallel ranges of the integer column ``split_by`` if one is given."""
+        name = self._qualified(self.tables().get(table.lower(), table))
         # Sums are left to Spark, since a database may add integers in 32 bits.
-        reader = self._spark.read.option("pushDownAggregate", False)
+        options = {"pushDownAggregate": False}
         if split_by:
-            low, high = self._spark.table(self._name(table)).agg(F.min(split_by), F.max(split_by)).first()
+            low, high = self._spark.table(name).agg(F.min(split_by), F.max(split_by)).first()
             if low is not None:
                 ranges = min(self._connections, high - low + 1)
-                reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high + 1, numPartitions=ranges)
-        return reader.table(self._name(table))
+                options.update(partitionColumn=split_by, lowerBound=low, upperBound=high + 1, numPartitions=ranges)
+        return self._spark.read.options(**options).table(name)
+
+    def _load_through_staging(self, df: DataFrame, table: str) -> bool:
+        staging = self._qualified(f"loading_{uuid.uuid4().hex}")
+        sent, renamed = Observation(), False
+        try:
+            df.observe(sent, F.count("*").alias("rows")).writeTo(staging).create()
+            if self._spark.table(staging).count() == sent.get["rows"]:
+                self._spark.sql(f"ALTER TABLE {staging} RENAME TO {self._schema}.{table}")
+                renamed = True
+        finally:
+            if not renamed:
+                self._spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        return renamed
+
+    def _qualified(self, stored_name: str) -> str:
+        return f"{self._catalog}.{self._schema}.{quoted(stored_name)}"
+
 
-    def _name(self, table: str) -> str:
-        return f"{self._catalog}.{self._schema}.{_quoted(table)}"
+def configured_database(spark: SparkSession) -> Database | None:
+    """The database that the ``spark.kerbstone.database.*`` settings name, if they do.
+
+    ``url`` is required, ``schema`` and ``connections`` are optional, and the rest are JDBC options.
+    """
+    settings = {
+        name.removeprefix(DATABASE_SETTINGS): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(DATABASE_SETTINGS)
+    }
+    if "url" not in settings:
+        return None
+    url, schema, connections = settings.pop("url"), settings.pop("schema", "public"), settings.pop("connections", 8)
+    return Database(spark, url, schema, settings, int(connections))
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def open_database(spark: SparkSession, given: Database | None = None) -> AbstractContextManager[Database]:
+    """The ``given`` database, else the configured one, else an embedded one."""
+    database = given or configured_database(spark)
+    return nullcontext(database) if database else embedded_database(spark)
 
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A new, empty Derby database inside the Spark process, for trials and tests; no server is started.
 
-    Only its own process can see it, so a cluster needs a ``Database`` with a real URL instead.
+    Only its own process can see it, so it is of no use on a cluster.
     """
     folder = urlparse(new_folder(spark, "database"))
     if not runs_in_one_process(spark) or folder.scheme not in ("", "file"):
-        raise RuntimeError("An embedded database needs a local session and a local folder; pass a Database")
+        raise RuntimeError(f"Set {DATABASE_SETTINGS}url to a database that every executor can reach")
+    log.info("No %surl is set; using an embedded database in %s", DATABASE_SETTINGS, folder.path)
     java = spark._jvm.java
     if java.lang.System.getProperty("derby.stream.error.file") is None:
         java.lang.System.setProperty("derby.stream.error.file", f"{folder.path}.log")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from kerbstone.operators.validation import require_columns
+from kerbstone.sources.paths import first_file_name
 from kerbstone.sources.versions import Writer, resolve
 
 # RFC 4180 quoting and no trimming. Spark's defaults escape with a backslash and, on writing, drop the
@@ -30,6 +31,11 @@ def parquet_writer(df: DataFrame, compression: str | None = None) -> Writer:
     return partial(df.write.options(**_MARK_SUCCESS).parquet, compression=compression)
 
 
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a path, or the files in it, are named ``*.parquet``. Anything else is taken for CSV."""
+    return path.rstrip("/").endswith(".parquet") or first_file_name(spark, resolve(spark, path)).endswith(".parquet")
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(resolve(spark, path))

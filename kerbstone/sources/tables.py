@@ -1,11 +1,12 @@
 """The accident tables, from a data folder or from paths in either Parquet or CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbstone import schemas
+from kerbstone.functions.dates import DAY_FIRST
 from kerbstone.operators.validation import conform
-from kerbstone.sources.files import csv_header, read_csv_columns, read_parquet, read_saved_csv
-from kerbstone.sources.versions import matching_paths, resolve
+from kerbstone.sources.files import csv_header, is_parquet, read_csv_columns, read_parquet, read_saved_csv
 
 # The feature table is absent here because its columns depend on the data it was made from.
 DECLARED_SCHEMAS = {
@@ -29,16 +30,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), DECLARED_SCHEMAS.get(name))
 
 
-def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether a path, or the files in it, are named ``*.parquet``. Anything else is taken for CSV."""
-    return path.rstrip("/").endswith(".parquet") or bool(matching_paths(spark, f"{resolve(spark, path)}/*.parquet"))
+def read_accidents(spark: SparkSession, path: str, date_layout: str = DAY_FIRST) -> DataFrame:
+    """Raw accidents with exactly the declared columns; fails if one is absent or has another type.
 
-
-def read_accidents(spark: SparkSession, path: str) -> DataFrame:
-    """Raw accidents with exactly the declared columns; fails if one is absent or has another type."""
-    if is_parquet(spark, path):
-        return conform(read_parquet(spark, path), schemas.ACCIDENTS, path)
-    return read_csv_columns(spark, path, schemas.ACCIDENTS, ACCIDENT_ALIASES)
+    A table that intake wrote will do as well: its dates become text in ``date_layout`` again.
+    """
+    if not is_parquet(spark, path):
+        return read_csv_columns(spark, path, schemas.ACCIDENTS, ACCIDENT_ALIASES)
+    accidents = read_parquet(spark, path)
+    if ("accident_date", "date") in accidents.dtypes:
+        accidents = accidents.withColumn("accident_date", F.date_format("accident_date", date_layout))
+    return conform(accidents, schemas.ACCIDENTS, path)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:

@@ -14,19 +14,13 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from kerbstone.operators.execution import concurrently
+from kerbstone.sources.paths import matching_paths
 
 Writer = Callable[[str], None]
 
 _VERSION_GLOB = "v" + "[0-9]" * 8 + "-*"
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in matches or [])
-
-
 def complete_versions(spark: SparkSession, table: str) -> dict[int, str]:
     """The folder of each complete version by its number, ascending. A repeated number counts once."""
     names = [marker.split("/")[-2] for marker in matching_paths(spark, f"{table}/{_VERSION_GLOB}/_SUCCESS")]

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.operators.execution import Measured, measure
-from kerbstone.operators.joins import look_up
+from kerbstone.operators.execution import measure
 from kerbstone.operators.label_codes import encode_labels
-from kerbstone.operators.modes import fill_with_modes, fit_modes
+from kerbstone.operators.lookups import Lookup
+from kerbstone.operators.modes import GroupModes, fit_modes
 from kerbstone.plans.imputation import MODE_RULES, MODE_TARGETS
 from kerbstone.sources.areas import education_ranks_in
 from kerbstone.sources.files import parquet_writer, read_parquet
@@ -27,11 +27,11 @@ def _new_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return first_sightings(feed.select("report_id", KEY, *dict.fromkeys(columns)), ["report_id"])
 
 
-def _modes_learned_once(spark: SparkSession, data_dir: str, path: str) -> Measured:
+def _modes_learned_once(spark: SparkSession, data_dir: str, path: str) -> GroupModes:
     if current_version(spark, path):
-        return measure(read_parquet(spark, path))
+        return GroupModes.from_table(measure(read_parquet(spark, path)), MODE_RULES)
     modes = fit_modes(read_table(spark, data_dir, "accidents"), MODE_RULES)
-    publish(spark, {path: parquet_writer(modes.frame)})
+    publish(spark, {path: parquet_writer(modes.table)})
     return modes
 
 
@@ -43,7 +43,7 @@ def stream_impute_reports(spark: SparkSession, data_dir: str, output_dir: str |
     output_dir = output_dir or new_folder(spark, "filled-reports")
     modes = _modes_learned_once(spark, data_dir, f"{output_dir}/modes")
     reports = _new_reports(spark, data_dir, *MODE_TARGETS, *[rule.by for rule in MODE_RULES])
-    filled = fill_with_modes(reports, MODE_RULES, modes, "values_filled")
+    filled = modes.fill(reports, "values_filled")
     return append_rows(filled.select("report_id", KEY, *MODE_TARGETS, "values_filled"), output_dir)
 
 
@@ -53,6 +53,6 @@ def stream_encode_and_enrich(spark: SparkSession, data_dir: str, output_dir: str
     No report is dropped or repeated: unknown labels give null, and an area listed twice gives its lower rank.
     """
     ranks = measure(education_ranks_in(spark, data_dir).groupBy("lsoacode").agg(F.min("edust_rank").alias("rank")))
-    ranked = look_up(_new_reports(spark, data_dir, *ENCODED_COLUMNS), "education_rank", F.col(AREA), ranks)
+    ranked = Lookup(ranks).add(_new_reports(spark, data_dir, *ENCODED_COLUMNS), "education_rank", F.col(AREA))
     encoded = encode_labels(ranked, read_table(spark, data_dir, "code_lookup"), ENCODED_COLUMNS)
     return append_rows(encoded, output_dir or new_folder(spark, "encoded-reports"))

@@ -25,7 +25,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample(tmp_path_factory) -> str:
+def sample() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

@@ -18,6 +18,11 @@ def rows_of(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
 
+def files_under(folder: Path) -> set[tuple[Path, int]]:
+    """Every file with the time of its last change."""
+    return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}
+
+
 def sql_result(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
