@@ -14,6 +14,7 @@ from kerbstone.session import build_session
 from kerbstone.sources.csv_lines import read_lines
 from kerbstone.sources.database import open_database
 from kerbstone.sources.files import parquet_writer
+from kerbstone.sources.tables import ACCIDENT_ALIASES
 from kerbstone.sources.versions import publish
 from kerbstone.vocabulary import SEED
 
@@ -95,7 +96,8 @@ def _query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None
 
 def _ingest(spark: SparkSession, files_path: str, **options: str) -> None:
     """Read delivered CSV files into a typed table, and quarantine the lines that cannot be read."""
-    intake.ingest_lines(read_lines(spark, files_path), **options).groupBy("reject_reason").count().show()
+    lines = intake.ingest_lines(read_lines(spark, files_path), aliases=ACCIDENT_ALIASES, **options)
+    lines.groupBy("reject_reason").count().show()
 
 
 def _load(spark: SparkSession, **options: str) -> None:

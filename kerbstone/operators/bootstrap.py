@@ -8,14 +8,14 @@ spreads its own block's picks over its values. The result is the exact bootstrap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import finite
 from kerbstone.operators.execution import measure, ship_with_tasks
-from kerbstone.operators.joins import attach
 
-BLOCKS = 256
+VALUES_PER_BLOCK = 5000
+MAX_BLOCKS = 4096
 MAX_DRAW_CELLS = 4_000_000
 
 ship_with_tasks(__name__)
@@ -30,12 +30,13 @@ def mean_intervals(
     the same interval however the rows are ordered or split.
     """
     observed = counts.select(group, finite(value).alias("value"), "rows").dropna()
-    blocks = {"stream": F.xxhash64(F.lit(seed), group), "block": F.pmod(F.hash("value"), F.lit(BLOCKS))}
-    tally = measure(observed.groupBy(group, "value").agg(F.sum("rows").alias("rows")).withColumns(blocks)).frame
+    tally = measure(observed.groupBy(group, "value").agg(F.sum("rows").alias("rows"))).frame
+    blocks = min(1 + tally.count() // VALUES_PER_BLOCK, MAX_BLOCKS)
+    # Each group draws from a random stream of its own.
+    tally = tally.withColumns({"stream": F.xxhash64(F.lit(seed), group), "block": F.pmod(F.hash("value"), blocks)})
 
-    block_rows = tally.groupBy("stream", "block").agg(F.sum("rows").alias("rows"))
-    layouts = block_rows.groupBy("stream").agg(F.expr("sort_array(collect_list(struct(block, rows))) as layout"))
-    plans = attach(block_rows.drop("rows"), measure(layouts), ["stream"], "inner")
+    layout = F.sort_array(F.collect_list(F.struct("block", "rows")).over(Window.partitionBy("stream")))
+    plans = tally.groupBy("stream", "block").agg(F.sum("rows").alias("rows")).withColumn("layout", layout)
 
     def resample(values: pa.Table, plan: pa.Table) -> pa.Table:
         return _block_totals(values, plan.to_pylist()[0], resamples)
@@ -70,7 +71,7 @@ def _block_totals(values: pa.Table, plan: dict, resamples: int) -> pa.Table:
     entropy = plan["stream"] % 2**64
     sizes = np.array([entry["rows"] for entry in plan["layout"]])
     position = [entry["block"] for entry in plan["layout"]].index(plan["block"])
-    shared = np.random.default_rng([BLOCKS, entropy])
+    shared = np.random.default_rng([MAX_BLOCKS, entropy])
     picks = shared.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)[:, position]
 
     values = values.sort_by("value")
@@ -78,4 +79,4 @@ def _block_totals(values: pa.Table, plan: dict, resamples: int) -> pa.Table:
     own = np.random.default_rng([plan["block"], entropy])
     batches = np.array_split(picks, min(resamples, 1 + resamples * len(numbers) // MAX_DRAW_CELLS))
     totals = np.concatenate([own.multinomial(batch, chances) @ numbers for batch in batches])
-    return pa.table({"stream": np.full(resamples, plan["stream"]), "resample": np.arange(resamples), "total": totals})
+    return pa.table({"stream": [plan["stream"]] * resamples, "resample": np.arange(resamples), "total": totals})

@@ -15,6 +15,9 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Fitting takes many short jobs; these two let them reuse compiled code instead of generating it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site per expression dominates the time to build wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

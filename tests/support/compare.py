@@ -1,7 +1,9 @@
 """Reading tables without Spark, and comparing results regardless of row order."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -18,6 +20,16 @@ def rows_of(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
 
+def column_of(df: DataFrame, name: str) -> list:
+    return [row[name] for row in df.collect()]
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def files_under(folder: Path) -> set[tuple[Path, int]]:
     """Every file with the time of its last change."""
     return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}
@@ -32,7 +44,10 @@ def sql_result(data_dir: str, sql: str) -> pa.Table:
 
 
 def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
-    actual, expected = df.toArrow(), sql_result(data_dir, sql)
+    assert_same_table(df.toArrow(), sql_result(data_dir, sql))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
