@@ -47,6 +47,11 @@ class Measured:
         """Whether the table may be broadcast, or handled by a single task."""
         return self.size <= _small_table_bytes(self.frame.sparkSession)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The table as the side of a join, marked for broadcast if it is small."""
+        return F.broadcast(self.frame) if self.is_small else self.frame
+
     def part(self, frame: DataFrame) -> "Measured":
         """Bound a selection from this table. If this table is large, the selection is measured anew."""
         return Measured(frame, self.rows, self.size) if self.is_small else measure(frame)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import any_of
@@ -22,21 +22,21 @@ def attach(facts: DataFrame, table: Measured, on: Sequence[str], how: str = "lef
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if table.is_small:
-        return facts.join(F.broadcast(table.frame), list(on), how)
+        return facts.join(table.hinted, list(on), how)
     return _salted_join(facts, table.frame, list(on), how)
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    # The salt comes from the row's content, so a recomputed task sends each row to the same place.
-    row_hash = F.xxhash64(*facts.columns)
     if facts.isStreaming:
         salts = F.lit(STREAM_SALTS)
     else:
         heavy = F.broadcast(checkpoint(_heavy_keys(facts, on)))
         facts, table = facts.join(heavy, on, "left"), table.join(heavy, on, "left")
         salts = F.coalesce("_salts", F.lit(1))
+    # Salting by partition splits even identical rows, and a recomputed task sends each row where it did before.
+    origin = F.spark_partition_id().cast("long")
     matches_nothing = any_of(F.isnull(key) for key in on)
-    facts = facts.withColumn("_salt", F.when(matches_nothing, row_hash).otherwise(F.pmod(row_hash, salts)))
+    facts = facts.withColumn("_salt", F.when(matches_nothing, origin).otherwise(origin % salts))
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     return facts.drop("_salts").join(table.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 

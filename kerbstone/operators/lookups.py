@@ -27,8 +27,10 @@ class Lookup:
     def add(self, df: DataFrame, name: str, key: Column) -> DataFrame:
         """Set column ``name`` to the value for ``key``, or to null if there is none."""
         if self.entries is not None:
-            values = constant(self.entries, f"map<string,{self.pairs.frame.dtypes[1][1]}>")
-            return df.withColumn(name, F.try_element_at(values, key.cast("string")))
+            (_, key_type), (_, value_type) = self.pairs.frame.dtypes
+            keys = constant(list(self.entries), f"array<{key_type}>")
+            values = constant(list(self.entries.values()), f"array<{value_type}>")
+            return df.withColumn(name, F.try_element_at(F.map_from_arrays(keys, values), key))
         table = Measured(self.pairs.frame.toDF("_key", "_value"), self.pairs.rows, self.pairs.size)
         joined = attach(df.withColumn("_key", key), table, ["_key"])
         return joined.withColumn(name, F.col("_value")).drop("_key", "_value")

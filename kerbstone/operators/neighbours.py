@@ -67,8 +67,9 @@ class Tiles:
         wanted = max(1, points.rows / max_points, min(cores, points.rows // MIN_TILE_POINTS))
         strips = min(math.isqrt(math.ceil(wanted)), MAX_STRIPS)
         per_strip = min(math.ceil(wanted / strips), MAX_STRIPS)
-        by_x = points.frame.repartitionByRange(strips, "x", "y").sortWithinPartitions("x", "y")
-        numbered = by_x.withColumns({"id": F.monotonically_increasing_id(), "strip": F.spark_partition_id()})
+        by_x = points.frame.repartitionByRange(strips * per_strip, "x", "y").sortWithinPartitions("x", "y")
+        strip = (F.spark_partition_id() / per_strip).cast("int")
+        numbered = by_x.withColumns({"id": F.monotonically_increasing_id(), "strip": strip})
         # Strip and partition both ascend along this order, so their sum tells their combinations apart.
         by_y = numbered.repartitionByRange(strips * per_strip, "strip", "y", "x")
         tiled = checkpoint(by_y.withColumn("tile", F.col("strip") + F.spark_partition_id()).drop("strip"))

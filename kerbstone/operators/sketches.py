@@ -22,13 +22,11 @@ TRACKED_VALUES = 10_000
 
 def estimate_distinct(df: DataFrame) -> DataFrame:
     """Per column, the exact number ``filled`` and a HyperLogLog ``distinct_estimate``. NaN counts as null."""
-    aggregates = {}
-    for name in df.columns:
-        # The sketch takes no doubles and skips empty text, so it is given hashes.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), HLL_PRECISION)
-        aggregates[name] = [F.count(name), F.hll_sketch_estimate(sketch)]
-    rows = nan_to_null(df).coalesce(MAX_SKETCH_TASKS)
-    estimates = aggregate_columns(rows, aggregates, "filled", "distinct_estimate")
+    # The sketch takes no doubles and skips empty text, so it is given hashes.
+    hashes = nan_to_null(df).select(*[F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in df.columns])
+    sketches = {name: F.hll_sketch_agg(name, HLL_PRECISION) for name in df.columns}
+    figures = {name: [F.count(name), F.hll_sketch_estimate(sketch)] for name, sketch in sketches.items()}
+    estimates = aggregate_columns(hashes.coalesce(MAX_SKETCH_TASKS), figures, "filled", "distinct_estimate")
     return estimates.withColumn("distinct_estimate", F.least("filled", "distinct_estimate"))
 
 

@@ -63,7 +63,8 @@ def box_plots(values: str) -> str:
     select whiskers.*, count(*) filter (x < lower_whisker) as rows_below,
            count(*) filter (x > upper_whisker) as rows_above,
            coalesce(array_to_string(list_sort(
-               list(distinct x::int) filter (x not between lower_whisker and upper_whisker)), ','), '') as outside_values
+               list(distinct x::int) filter (x not between lower_whisker and upper_whisker)), ','), '')
+               as outside_values
     from points join whiskers using (column_name) group by all
     """
 

@@ -106,7 +106,8 @@ def _update_counts(batch: DataFrame, number: int, output_dir: str) -> None:
     def signed(accidents: DataFrame, sign: int) -> DataFrame:
         return accidents.selectExpr("accident_month", SEVERITY, f"{sign} as accidents", f"{sign} * casualties")
 
-    entries = read_last_batch(spark, table, MONTHLY_SCHEMA, before=number).union(signed(counted, -1)).union(signed(current, 1))
+    so_far = read_last_batch(spark, table, MONTHLY_SCHEMA, before=number)
+    entries = so_far.union(signed(counted, -1)).union(signed(current, 1))
     counts = entries.groupBy("accident_month", SEVERITY).agg(
         F.sum("accidents").alias("accidents"), F.sum("casualties").alias("casualties")
     )

@@ -96,7 +96,7 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
     estimates = profiling.approx_distinct_counts(spark, data_dir).collect()
     assert sorted(row.column_name for row in estimates) == sorted(ACCIDENTS.names)
     for name, filled, estimate in estimates:
-        values = [row[name] for row in accidents if row[name] is not None and row[name] == row[name]]
+        values = [row[name] for row in accidents if not brute_force.is_null(row[name])]
         assert filled == len(values)
         assert abs(estimate - len(set(values))) <= (max(1, 0.05 * len(set(values))) if values else 0)
 

@@ -14,6 +14,10 @@ LIGHTING = "light_conditions"
 FLAG = "trunk_road_flag"
 
 
+def is_null(value: object) -> bool:
+    return value is None or (isinstance(value, float) and math.isnan(value))
+
+
 def is_finite(value: float | None) -> bool:
     return value is not None and math.isfinite(value)
 
@@ -89,7 +93,7 @@ class TrunkModel:
 
 def lighting_donors(rows: list[dict]) -> Counter:
     optional = ("second_road_number", "road_type", "weather_conditions")
-    complete = [row for row in rows if all(value is not None or name in optional for name, value in row.items())]
+    complete = [row for row in rows if not any(is_null(row[name]) for name in row if name not in optional)]
     return Counter(row[LIGHTING] for row in complete if known(row, LIGHTING) not in (None, "Daylight"))
 
 
