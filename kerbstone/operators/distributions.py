@@ -27,6 +27,7 @@ GRID_POINTS = 200
 # The density grid reaches this many bandwidths beyond the data.
 GRID_MARGIN = 3
 NEGLIGIBLE_DENSITY = 1e-12
+KERNELS_PER_TASK = 4000
 
 
 def box_plots(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -113,8 +114,8 @@ def kernel_densities(df: DataFrame, columns: Sequence[str], weight: str | None =
     """
     counts = measure(_count_values(df, columns, weight))
     # Each row is about to become 200, so even a small table is worth sharing out.
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    values = counts.frame.repartition(cores, "value") if counts.is_small else counts.frame
+    tasks = min(df.sparkSession.sparkContext.defaultParallelism, counts.rows // KERNELS_PER_TASK)
+    values = counts.frame.repartition(tasks, "value") if counts.is_small and tasks > 1 else counts.frame
     # One row per column is broadcast, here and in _density_grids.
     points = (
         values.join(F.broadcast(_density_grids(counts.frame)), "column_name")

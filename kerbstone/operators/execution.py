@@ -19,6 +19,8 @@ SMALL_TABLE_BYTES = 32 << 20
 # Below this size a shuffle costs more than the work that it spreads.
 ONE_TASK_BYTES = 4 << 20
 BYTES_PER_FIELD = 16
+# Spreading makes at most this many tasks of one, so a large cluster does not shred a small table.
+MAX_SPREAD = 8
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def spread(df: DataFrame, keys: Sequence[str], scan: DataFrame | None = None) ->
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     tasks = (df if scan is None else scan).rdd.getNumPartitions()
-    return df.repartition(cores, *keys) if 2 * tasks < cores else df
+    return df.repartition(min(cores, MAX_SPREAD * tasks), *keys) if 0 < 2 * tasks < cores else df
 
 
 def compile_separately(df: DataFrame) -> DataFrame:

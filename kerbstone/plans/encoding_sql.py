@@ -90,3 +90,16 @@ select accident_index, coalesce(string_agg(indicator, '|' order by indicator), '
        (select count(distinct indicator) from ones)::int as indicator_columns
 from accidents left join ones using (accident_index) group by accident_index
 """
+
+FEATURES = f"""
+select accident_index, longitude, latitude, number_of_vehicles, number_of_casualties,
+       codes.* exclude (accident_index), roads.* exclude (accident_index), calendar.* exclude (accident_index),
+       coalesce(array_to_string([name for name in split(indicators, '|') if name not like 'light%'], '|'), '')
+           as indicators,
+       [name for name in split(indicators, '|') if name like 'light%'][1] as light_indicator
+from accidents
+join ({LABEL_CODES}) as codes using (accident_index)
+join ({ROAD_NUMBERS}) as roads using (accident_index)
+join ({CALENDAR_FEATURES}) as calendar using (accident_index)
+join ({INDICATORS}) using (accident_index)
+"""

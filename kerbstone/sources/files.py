@@ -19,12 +19,15 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A file that is compressed or may have line breaks in its values is read by one task, so none gets large.
+CSV_FILE_ROWS = 1_000_000
 _NONCHARACTER = chr(0xFFFF)
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def csv_writer(df: DataFrame, compression: str | None = None, encoding: str = "UTF-8") -> Writer:
-    return partial(df.write.options(**CSV_DIALECT, **_MARK_SUCCESS).csv, compression=compression, encoding=encoding)
+    writer = df.write.options(**CSV_DIALECT, **_MARK_SUCCESS, maxRecordsPerFile=CSV_FILE_ROWS)
+    return partial(writer.csv, compression=compression, encoding=encoding)
 
 
 def parquet_writer(df: DataFrame, compression: str | None = None) -> Writer:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from kerbstone.functions.columns import fingerprint
 from kerbstone.functions.dates import parse_day, utc_day, week_start
 from kerbstone.operators.execution import measure
-from kerbstone.operators.joins import attach
 from kerbstone.operators.missing import missing_flags
 from kerbstone.operators.upsert import latest_per_key
 from kerbstone.sources.tables import table_path
@@ -99,7 +98,8 @@ def _update_counts(batch: DataFrame, number: int, output_dir: str) -> None:
     spark, history, table = batch.sparkSession, f"{output_dir}/history", f"{output_dir}/table"
     arrived = measure(latest_per_key(batch, KEY, REPORT_ORDER))
     keys = arrived.part(arrived.frame.select(KEY))
-    earlier = attach(read_batches(spark, history, batch.schema, before=number), keys, [KEY], "left_semi")
+    # The history has at most one row per accident and batch, so no key is hot.
+    earlier = read_batches(spark, history, batch.schema, before=number).join(keys.hinted, KEY, "left_semi")
     counted = measure(latest_per_key(earlier, KEY, REPORT_ORDER)).frame
     current = latest_per_key(counted.unionByName(arrived.frame), KEY, REPORT_ORDER)
 

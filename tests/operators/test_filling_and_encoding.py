@@ -41,6 +41,11 @@ def test_the_probe_affects_nothing_but_speed(spark):
         drop_copies(table, ["key", "number"], probe)
 
 
+def test_a_row_delivered_twice_under_one_key_is_kept_once(spark):
+    table = local_table(spark, [("a", 1), ("a", 1), ("a", 2), (None, 3), (None, 3)], "key string, number int")
+    assert sorted(column_of(drop_copies(table, ["key"], Probe.fit(table, ["number"])), "number")) == [1, 2, 3]
+
+
 def test_numbers_are_coded_by_value_and_texts_by_code_point(spark):
     table = local_table(spark, [(20, "a"), (100, "B"), (30, "É"), (None, None)], "number int, text string")
     lookup = label_codes.number_labels(measure(label_codes.distinct_labels(table, table.columns)), ["number"])

@@ -17,17 +17,22 @@ def operators(df):
     [
         cleaning.clean_accidents,
         decoding.decode_with_lookup,
-        double_entries.drop_double_entries,
         encoding.calendar_features,
         encoding.label_encode,
         imputation.impute_area_by_grid,
     ],
 )
 def test_row_by_row_results_need_no_shuffle_sort_or_python(spark, sample, query):
-    allowed = {"Scan", "Filter", "Project", "Coalesce", "BroadcastExchange", "BroadcastHashJoin", "ColumnarToRow"}
+    allowed = {"Scan", "Filter", "Project", "Union", "Coalesce", "BroadcastExchange", "BroadcastHashJoin"}
     assert operators(query(spark, sample)) - {"AdaptiveSparkPlan"} <= allowed
 
 
+def test_only_suspected_double_entries_are_shuffled(spark, sample):
+    tree = physical_plan(double_entries.drop_double_entries(spark, sample)).split("\n\n")[0]
+    _, below_the_shuffle = tree.split("- Exchange")
+    assert "BroadcastHashJoin LeftSemi" in below_the_shuffle
+
+
 def test_a_report_reads_only_its_columns_and_counts_before_shuffling(spark, sample):
     plan = physical_plan(exploration.fatal_rate_by_speed_limit(spark, sample))
     assert "ReadSchema: struct<accident_severity:string,speed_limit:int>" in plan
