@@ -5,10 +5,12 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from kerbstone.catalog import QUERIES
 from kerbstone.functions.dates import DAY_FIRST
+from kerbstone.operators.validation import SchemaError
 from kerbstone.plans import intake, stages
 from kerbstone.session import build_session
 from kerbstone.sources.csv_lines import read_lines
@@ -40,7 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("kerbstone").setLevel(logging.INFO)
-    command(build_session(master, settings), **options)
+    try:
+        command(build_session(master, settings), **options)
+    except (AnalysisException, FileNotFoundError, SchemaError) as bad_input:
+        raise SystemExit(f"kerbstone: {bad_input}") from bad_input
 
 
 def _parser() -> argparse.ArgumentParser:

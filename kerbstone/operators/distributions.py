@@ -134,7 +134,8 @@ def kernel_densities(df: DataFrame, columns: Sequence[str], weight: str | None =
 def _density_grids(counts: DataFrame) -> DataFrame:
     """Per column with two values or more: ``n``, the ``bandwidth``, and the grid's ``start`` and ``step``."""
     means = counts.groupBy("column_name").agg(F.expr("sum(rows * value) / sum(rows) as mean"))
-    spread = counts.join(F.broadcast(means), "column_name").groupBy("column_name").agg(
+    centred = counts.join(F.broadcast(means), "column_name")
+    spread = centred.groupBy("column_name").agg(
         F.sum("rows").alias("n"),
         F.expr("sum(rows * pow(value - mean, 2)) as squares"),
         F.min("value").alias("low"),

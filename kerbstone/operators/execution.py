@@ -46,8 +46,12 @@ class Measured:
 
     @property
     def is_small(self) -> bool:
-        """Whether the table may be broadcast, or handled by a single task."""
-        return self.size <= _small_table_bytes(self.frame.sparkSession)
+        """Whether the table may be broadcast."""
+        return self.size <= int(self.frame.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
+
+    @property
+    def fits_one_task(self) -> bool:
+        return self.size <= ONE_TASK_BYTES and self.is_small
 
     @property
     def hinted(self) -> DataFrame:
@@ -65,14 +69,8 @@ def measure(df: DataFrame) -> Measured:
     totals = [F.count("*").alias("rows"), F.sum(_row_bytes(df)).alias("size")]
     frame = checkpoint(df.observe(observation, *totals))
     observed = observation.get
-    rows, size = observed["rows"], observed["size"] or 0
-    if rows and size <= min(ONE_TASK_BYTES, _small_table_bytes(df.sparkSession)):
-        frame = frame.coalesce(1)
-    return Measured(frame, rows, size)
-
-
-def _small_table_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
+    table = Measured(frame, observed["rows"], observed["size"] or 0)
+    return table.part(frame.coalesce(1)) if table.rows and table.fits_one_task else table
 
 
 def _row_bytes(df: DataFrame) -> Column:

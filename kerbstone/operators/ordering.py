@@ -34,8 +34,8 @@ def number_rows(df: DataFrame, name: str, order_by: Order, within: Sequence[str]
 
 
 def number_groups(table: Measured, name: str, order_by: Order, within: Sequence[str]) -> DataFrame:
-    """As ``number_rows``, but with a plain window when the table is known to be small."""
-    if not table.is_small:
+    """As ``number_rows``, but with a plain window when the whole table fits one task."""
+    if not table.fits_one_task:
         return number_rows(table.frame, name, order_by, within)
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by))
     return table.frame.withColumn(name, position.cast("long"))

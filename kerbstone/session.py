@@ -10,11 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Spark clears this application's checkpoints once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # No report is ever too late, so streaming state only grows and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Fitting takes many short jobs; these two let them reuse compiled code instead of generating it again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -1,7 +1,7 @@
 """The feed of reports as a stream, and dropping its redeliveries.
 
 No report is ever too late, so there is no watermark and the state grows with the feed. It holds only
-narrow keys; run with the RocksDB state store, as ``build_session`` does, to keep it off the heap.
+narrow keys, and the sinks keep it in RocksDB rather than on the heap.
 """
 
 from collections.abc import Iterator, Sequence

@@ -4,35 +4,39 @@ A job keeps its table in ``<output_dir>/table`` and its progress in ``<output_di
 takes in whatever has arrived and returns; calling again with the same folder carries on from there.
 """
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from kerbstone.operators.execution import local_table
 from kerbstone.sources.files import parquet_writer
 from kerbstone.sources.versions import complete_versions, version_name
+from kerbstone.workspace import runs_in_one_process
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# State that is never expired belongs on disk. A session's own values for these settings take precedence.
+STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def _catch_up(writer: DataStreamWriter, output_dir: str) -> None:
-    query = writer.option("checkpointLocation", f"{output_dir}/progress").trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+_starting = threading.Lock()
 
 
 def append_rows(stream: DataFrame, output_dir: str) -> DataFrame:
     """Append the stream's rows to the table exactly once, and return the table."""
-    table = f"{output_dir}/table"
-    _catch_up(stream.writeStream.format("parquet").option("path", table), output_dir)
-    return stream.sparkSession.read.schema(stream.schema).parquet(table)
+    spark, table = stream.sparkSession, f"{output_dir}/table"
+    _catch_up(spark, stream.writeStream.format("parquet").option("path", table), output_dir)
+    return spark.read.schema(stream.schema).parquet(table)
 
 
 def for_each_batch(stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None], output_dir: str) -> None:
     """Call ``handle`` with each batch and its number. After a stop, the last batch may come again."""
-    _catch_up(stream.writeStream.outputMode(mode).foreachBatch(handle), output_dir)
+    _catch_up(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), output_dir)
 
 
 def write_batch(rows: DataFrame, table: str, number: int) -> None:
@@ -50,6 +54,31 @@ def read_last_batch(spark: SparkSession, table: str, schema: StructType | str, b
     return _read(spark, _folders(spark, table, before)[-1:], schema)
 
 
+def _catch_up(spark: SparkSession, writer: DataStreamWriter, output_dir: str) -> None:
+    query = _start(spark, writer.option("checkpointLocation", f"{output_dir}/progress").trigger(availableNow=True))
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so the defaults are set for that moment only."""
+    defaults = dict(STATE_SETTINGS)
+    if runs_in_one_process(spark):
+        # Partitions of state are never merged, and Spark's default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
+            return writer.start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def _folders(spark: SparkSession, table: str, before: int | None) -> list[str]:
     return [folder for number, folder in complete_versions(spark, table).items() if before is None or number < before]
 

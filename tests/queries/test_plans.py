@@ -24,7 +24,7 @@ def operators(df):
 )
 def test_row_by_row_results_need_no_shuffle_sort_or_python(spark, sample, query):
     allowed = {"Scan", "Filter", "Project", "Union", "Coalesce", "BroadcastExchange", "BroadcastHashJoin"}
-    assert operators(query(spark, sample)) - {"AdaptiveSparkPlan"} <= allowed
+    assert operators(query(spark, sample)) - {"AdaptiveSparkPlan", "ColumnarToRow"} <= allowed
 
 
 def test_only_suspected_double_entries_are_shuffled(spark, sample):

@@ -1,6 +1,6 @@
 import pytest
 
-from kerbstone.streaming import monitors, preparation
+from kerbstone.streaming import feed, monitors, preparation, sinks
 from tests.queries.statements import STATEMENTS
 from tests.support import made_up
 from tests.support.compare import assert_matches_sql
@@ -52,3 +52,16 @@ def test_weeks_do_not_depend_on_the_time_zone(spark, awkward):
     with changed_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         stream = monitors.stream_missing_monitor
         assert_matches_sql(stream(spark, awkward), awkward, STATEMENTS[stream])
+
+
+def test_state_is_kept_in_rocksdb_and_the_session_is_left_as_it_was(spark, blank, tmp_path):
+    monitors.stream_missing_monitor(spark, blank, str(tmp_path))
+    assert list(tmp_path.glob("progress/state/**/*.changelog"))
+    assert not set(sinks.STATE_SETTINGS) & set(spark.conf.getAll)
+
+
+def test_a_backlog_is_taken_in_several_batches(spark, awkward, tmp_path):
+    stream = feed.read_feed(spark, f"{awkward}/accident_feed.parquet", max_batch_bytes=1).select("report_id")
+    stored = sinks.append_rows(feed.first_sightings(stream, ["report_id"]), str(tmp_path))
+    assert_matches_sql(stored, awkward, "select distinct report_id from accident_feed")
+    assert (tmp_path / "progress" / "commits" / "1").exists()

@@ -31,6 +31,11 @@ def test_a_query_is_shown_or_saved(spark, sample, tmp_path, capsys):
         main(["query", "top_districts", sample, "--output-dir", str(tmp_path)])
 
 
+def test_a_missing_input_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="kerbstone: .*nothing.csv"):
+        main(["clean", f"{tmp_path}/nothing.csv", f"{tmp_path}/features", f"{tmp_path}/lookup"])
+
+
 def test_from_delivered_csv_files_to_reports(spark, tmp_path):
     header = [name.replace("accident_date", "date").replace("accident_time", "time") for name in ACCIDENTS.names]
     accidents = [made_up.accident(day, accident_date=f"2011-03-{day:02d}") for day in (1, 2, 3)]
