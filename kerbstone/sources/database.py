@@ -1,6 +1,5 @@
 """Loading tables into a SQL database over JDBC, all or nothing."""
 
-import hashlib
 import logging
 import re
 import uuid
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import float_columns, quoted
 from kerbstone.functions.numbers import finite
+from kerbstone.session import default_settings
 from kerbstone.workspace import new_folder, runs_in_one_process
 
 DATABASE_SETTINGS = "spark.kerbstone.database."
@@ -39,13 +39,13 @@ class Database:
         connections: int = 8,
     ):
         options = {"url": url, "batchsize": "10000", "fetchsize": "10000", **(properties or {})}
-        # A session keeps a catalog once it is loaded, so each set of options gets a name of its own.
-        catalog = "database_" + hashlib.sha256(repr(sorted(options.items())).encode()).hexdigest()[:12]
-        spark.conf.set(f"spark.sql.catalog.{catalog}", JDBC_CATALOG)
-        for option, value in options.items():
-            spark.conf.set(f"spark.sql.catalog.{catalog}.{option}", value)
         self._spark, self._connections = spark, connections
-        self._catalog, self._schema = catalog, quoted(schema)
+        self._catalog, self._schema = f"database_{uuid.uuid4().hex}", quoted(schema)
+        prefix = f"spark.sql.catalog.{self._catalog}"
+        settings = {prefix: JDBC_CATALOG, **{f"{prefix}.{option}": value for option, value in options.items()}}
+        # A session keeps a catalog once it has used it, so the password need not stay in the settings.
+        with default_settings(spark, settings):
+            self.tables()
 
     def tables(self) -> dict[str, str]:
         """The name under which each table is stored, by that name in lower case."""

@@ -11,11 +11,12 @@ from kerbstone.operators.validation import require_columns
 from kerbstone.sources.paths import first_file_name
 from kerbstone.sources.versions import Writer, resolve
 
-# RFC 4180 quoting and no trimming. Spark's defaults escape with a backslash and, on writing, drop the
-# trailing spaces that belong to some labels.
+# RFC 4180 quoting and no trimming. Spark's defaults escape with a backslash, lose NUL characters inside
+# quotes and, on writing, drop the trailing spaces that belong to some labels.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

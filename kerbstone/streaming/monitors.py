@@ -28,6 +28,8 @@ GAP_COUNTS = {
     AREA: "no_area",
 }
 MONTHLY_SCHEMA = f"accident_month string, {SEVERITY} string, accidents bigint, casualties bigint"
+# Each batch of the monthly counts scans their history once, so a backlog is best taken in few batches.
+MONTHLY_BATCH_BYTES = 4 << 40
 
 
 def stream_missing_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,7 +80,7 @@ def stream_monthly_severity(spark: SparkSession, data_dir: str, output_dir: str
     """Accidents and casualties by month and severity, each accident counted once by its latest report."""
     output_dir = output_dir or new_folder(spark, "monthly-severity")
     month = F.substring(parse_day("accident_date").cast("string"), 1, 7)
-    reports = read_feed(spark, table_path(data_dir, "accident_feed")).select(
+    reports = read_feed(spark, table_path(data_dir, "accident_feed"), MONTHLY_BATCH_BYTES).select(
         KEY,
         *REPORT_ORDER,
         F.coalesce(month, F.lit(UNKNOWN)).alias("accident_month"),

@@ -4,14 +4,14 @@ A job keeps its table in ``<output_dir>/table`` and its progress in ``<output_di
 takes in whatever has arrived and returns; calling again with the same folder carries on from there.
 """
 
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from kerbstone.operators.execution import local_table
+from kerbstone.session import default_settings
 from kerbstone.sources.files import parquet_writer
 from kerbstone.sources.versions import complete_versions, version_name
 from kerbstone.workspace import runs_in_one_process
@@ -24,8 +24,6 @@ STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_starting = threading.Lock()
-
 
 def append_rows(stream: DataFrame, output_dir: str) -> DataFrame:
     """Append the stream's rows to the table exactly once, and return the table."""
@@ -55,30 +53,19 @@ def read_last_batch(spark: SparkSession, table: str, schema: StructType | str, b
 
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, output_dir: str) -> None:
-    query = _start(spark, writer.option("checkpointLocation", f"{output_dir}/progress").trigger(availableNow=True))
+    settings = dict(STATE_SETTINGS)
+    if runs_in_one_process(spark):
+        # Partitions of state are never merged, and Spark's default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    # A query keeps a copy of the settings with which it started.
+    with default_settings(spark, settings):
+        query = writer.option("checkpointLocation", f"{output_dir}/progress").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """A query copies the session's settings as it starts, so the defaults are set for that moment only."""
-    defaults = dict(STATE_SETTINGS)
-    if runs_in_one_process(spark):
-        # Partitions of state are never merged, and Spark's default of 200 swamps one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, defaults[name])
-            return writer.start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
 def _folders(spark: SparkSession, table: str, before: int | None) -> list[str]:
     return [folder for number, folder in complete_versions(spark, table).items() if before is None or number < before]
 

@@ -45,6 +45,11 @@ def test_skewness_is_that_of_a_sample(spark):
     assert (summary.median_value, summary.skew) == (2, pytest.approx(1.980548))
 
 
+def test_rounding_does_not_give_a_constant_column_a_spread(spark):
+    (summary,) = summarise(spark.range(0, 10, numPartitions=3).selectExpr("0.1D as x"), ["x"]).collect()
+    assert (summary.std_dev, summary.skew) == (0, 0)
+
+
 def test_whiskers_never_end_inside_the_box(spark):
     (box,) = box_plots(numbers(spark, [0, 0, 0, 100.5]), ["x"]).collect()
     assert (box.q3, box.upper_whisker, box.rows_above, box.outside_values) == (25.125, 25.125, 1, "100.5")

@@ -11,10 +11,10 @@ from tests.support.brute_force import FLAG, LIGHTING, TrunkModel, known, lightin
 from tests.support.compare import assert_same_rows, rows_of, table_rows
 
 
-def test_lighting_is_drawn_from_the_donors_in_their_proportions(spark, data_dir):
+def test_lighting_is_drawn_from_the_donors_in_their_proportions(run, data_dir):
     delivered = table_rows(data_dir, "accidents")
     donors, given = lighting_donors(delivered), {row[KEY]: known(row, LIGHTING) for row in delivered}
-    filled = rows_of(imputation.impute_lighting_hot_deck(spark, data_dir))
+    filled = rows_of(run(imputation.impute_lighting_hot_deck).frame)
     assert sorted(row[KEY] for row in filled) == sorted(given)
     for row in filled:
         assert row["was_imputed"] == (given[row[KEY]] is None and bool(donors))
@@ -27,7 +27,7 @@ def test_lighting_is_drawn_from_the_donors_in_their_proportions(spark, data_dir)
 
     before, after = Counter(given.values()), Counter(row[LIGHTING] for row in filled)
     changes = [{"category": value, "rows_before": before[value], "rows_after": after[value]} for value in before]
-    assert_same_rows(rows_of(imputation.lighting_before_after(spark, data_dir)), changes)
+    assert_same_rows(rows_of(run(imputation.lighting_before_after).frame), changes)
 
 
 def test_the_seed_decides_the_draws(spark, awkward):
@@ -37,7 +37,7 @@ def test_the_seed_decides_the_draws(spark, awkward):
     assert draws(1) == draws(1) != draws(2)
 
 
-def test_trunk_coefficients_are_the_optimum(spark, data_dir):
+def test_trunk_coefficients_are_the_optimum(run, data_dir):
     model = TrunkModel(table_rows(data_dir, "accidents"))
     terms = ["intercept", "speed_limit", *[f"road_type_{level}" for level in model.levels]]
     expected = [
@@ -45,20 +45,20 @@ def test_trunk_coefficients_are_the_optimum(spark, data_dir):
         for term, weight in zip(terms, model.weights.tolist())
         if len(set(model.labels)) == 2
     ]
-    assert_same_rows(rows_of(trunk_roads.fit_trunk_model(spark, data_dir)), expected, 1e-7)
+    assert_same_rows(rows_of(run(trunk_roads.fit_trunk_model).frame), expected, 1e-7)
 
 
-def test_missing_trunk_flags_take_the_likelier_class(spark, data_dir):
+def test_missing_trunk_flags_take_the_likelier_class(run, data_dir):
     accidents = table_rows(data_dir, "accidents")
     model, expected = TrunkModel(accidents), []
     for row in accidents:
         chance = model.probability(row) if known(row, FLAG) is None else None
         flag = known(row, FLAG) if chance is None else TRUNK if chance > 0.5 else NON_TRUNK
         expected.append({KEY: row[KEY], FLAG: flag, "trunk_probability": chance, "was_imputed": chance is not None})
-    assert_same_rows(rows_of(trunk_roads.impute_trunk_flag(spark, data_dir)), expected, 1e-7)
+    assert_same_rows(rows_of(run(trunk_roads.impute_trunk_flag).frame), expected, 1e-7)
 
 
-def test_trunk_check_sets_the_model_beside_the_counts(spark, data_dir):
+def test_trunk_check_sets_the_model_beside_the_counts(run, data_dir):
     accidents = table_rows(data_dir, "accidents")
     model, expected = TrunkModel(accidents), []
     counts = Counter((row["speed_limit"], row["road_type"], known(row, FLAG)) for row in accidents if model.covers(row))
@@ -68,7 +68,7 @@ def test_trunk_check_sets_the_model_beside_the_counts(spark, data_dir):
         cell.update(trunk_rows=trunk, non_trunk_rows=other, missing_rows=gaps)
         share = trunk / (trunk + other) if trunk + other else None
         expected.append({**cell, "observed_share": share, "trunk_probability": model.probability(cell)})
-    assert_same_rows(rows_of(trunk_roads.trunk_model_check(spark, data_dir)), expected, 1e-7)
+    assert_same_rows(rows_of(run(trunk_roads.trunk_model_check).frame), expected, 1e-7)
 
 
 def test_hidden_trunk_flags_are_recovered(spark, tmp_path):

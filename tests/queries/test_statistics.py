@@ -15,7 +15,7 @@ from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of, sql_result, table_rows
 
 
-def test_chi_square_tests(spark, data_dir):
+def test_chi_square_tests(run, data_dir):
     accidents, expected = table_rows(data_dir, "accidents"), []
     for gappy, other in missing_data.TESTED_PAIRS:
         pairs = [(row[gappy] is None, row[other]) for row in accidents if row[other] is not None]
@@ -23,14 +23,14 @@ def test_chi_square_tests(spark, data_dir):
         result["is_dependent"] = result["p_value"] < 0.0001
         expected.append({"missing_column": gappy, "other_column": other, **result})
     assert len(expected) == 48
-    assert_same_rows(rows_of(missing_data.missingness_chi_square(spark, data_dir)), expected, 1e-7)
+    assert_same_rows(rows_of(run(missing_data.missingness_chi_square).frame), expected, 1e-7)
 
 
 @pytest.mark.parametrize(
     ("query", "columns", "as_points"),
     [(outliers.local_outlier_factor, COUNTS, list), (outliers.location_outlier_factor, ("longitude", "latitude"), set)],
 )
-def test_outlier_factors(spark, data_dir, query, columns, as_points):
+def test_outlier_factors(run, data_dir, query, columns, as_points):
     places = [tuple(row[name] for name in columns) for row in table_rows(data_dir, "accidents")]
     places = [place for place in places if all(map(brute_force.is_finite, place))]
     counts = Counter(places)
@@ -38,7 +38,7 @@ def test_outlier_factors(spark, data_dir, query, columns, as_points):
         {**dict(zip(columns, place)), "accidents": counts[place], "outlier_factor": factor, "is_outlier": factor > 1.5}
         for place, factor in brute_force.outlier_factors(as_points(places)).items()
     ]
-    assert_same_rows(rows_of(query(spark, data_dir)), expected)
+    assert_same_rows(rows_of(run(query).frame), expected)
 
 
 def test_kept_and_quarantined_rows_make_up_the_input(spark, sample, tmp_path):
@@ -56,7 +56,7 @@ def test_kept_and_quarantined_rows_make_up_the_input(spark, sample, tmp_path):
     ],
     ids=["education", "mood"],
 )
-def test_correlations(spark, data_dir, query, pairs, measure):
+def test_correlations(run, data_dir, query, pairs, measure):
     paired = sql_result(data_dir, f"select * exclude ({KEY}, low, high, band) rename measure as {measure} from {pairs}")
     values = {name: paired[name].to_numpy().astype(float) for name in paired.column_names}
     names = ["column_a", "column_b", "pair_rows", "correlation"]
@@ -64,7 +64,7 @@ def test_correlations(spark, data_dir, query, pairs, measure):
         dict(zip(names, (a, b, *brute_force.correlation(values[a], values[b]))))
         for a, b in combinations_with_replacement(sorted(values), 2)
     ]
-    assert_same_rows(rows_of(query(spark, data_dir)), expected, 1e-7)
+    assert_same_rows(rows_of(run(query).frame), expected, 1e-7)
 
 
 @pytest.mark.parametrize(
@@ -75,11 +75,11 @@ def test_correlations(spark, data_dir, query, pairs, measure):
     ],
     ids=["education", "mood"],
 )
-def test_intervals_agree_with_resampling_the_rows(spark, data_dir, query, pairs, band_names):
+def test_intervals_agree_with_resampling_the_rows(run, data_dir, query, pairs, band_names):
     casualties = defaultdict(list)
     for row in sql_result(data_dir, f"select band, {CASUALTIES} from {pairs}").drop_null().to_pylist():
         casualties[band_names[row["band"] - 1]].append(row[CASUALTIES])
-    intervals = query(spark, data_dir).collect()
+    intervals = run(query).frame.collect()
     assert sorted(row[0] for row in intervals) == sorted(casualties)
     for band, accidents, mean, low, high in intervals:
         values = sorted(casualties[band])
@@ -91,9 +91,9 @@ def test_intervals_agree_with_resampling_the_rows(spark, data_dir, query, pairs,
         assert points[2] - slack <= high <= points[3] + slack
 
 
-def test_distinct_estimates_are_within_five_percent(spark, data_dir):
+def test_distinct_estimates_are_within_five_percent(run, data_dir):
     accidents = table_rows(data_dir, "accidents")
-    estimates = profiling.approx_distinct_counts(spark, data_dir).collect()
+    estimates = run(profiling.approx_distinct_counts).frame.collect()
     assert sorted(row.column_name for row in estimates) == sorted(ACCIDENTS.names)
     for name, filled, estimate in estimates:
         values = [row[name] for row in accidents if not brute_force.is_null(row[name])]
@@ -101,9 +101,9 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
         assert abs(estimate - len(set(values))) <= (max(1, 0.05 * len(set(values))) if values else 0)
 
 
-def test_quantile_estimates_are_within_a_thousandth_in_rank(spark, data_dir):
+def test_quantile_estimates_are_within_a_thousandth_in_rank(run, data_dir):
     accidents = table_rows(data_dir, "accidents")
-    estimates = sorted(profiling.approx_numeric_quantiles(spark, data_dir).collect())
+    estimates = sorted(run(profiling.approx_numeric_quantiles).frame.collect())
     for name in ("location_easting_osgr", "location_northing_osgr", "longitude", "latitude", *COUNTS):
         values = sorted(row[name] for row in accidents if brute_force.is_finite(row[name]))
         own = [row for row in estimates if row.column_name == name]
@@ -115,9 +115,9 @@ def test_quantile_estimates_are_within_a_thousandth_in_rank(spark, data_dir):
             assert bisect_right(values, estimate) >= (point / 100 - 0.001) * n - 1
 
 
-def test_busy_areas_are_all_found(spark, data_dir):
+def test_busy_areas_are_all_found(run, data_dir):
     counts = Counter(row[AREA] for row in table_rows(data_dir, "accidents") if row[AREA] not in (None, "-1"))
-    found, n = profiling.approx_frequent_areas(spark, data_dir).collect(), counts.total()
+    found, n = run(profiling.approx_frequent_areas).frame.collect(), counts.total()
     assert {row[AREA] for row in found} >= {area for area, count in counts.items() if count > 0.002 * n}
     for area, estimate, total_rows in found:
         assert counts[area] >= 0.001 * n

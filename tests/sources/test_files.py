@@ -1,5 +1,6 @@
 import gzip
 import math
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -24,7 +25,7 @@ def written(path: Path, text: str, encoding: str = "utf-8") -> str:
 
 @pytest.mark.parametrize("compression", [None, "gzip"])
 def test_csv_reads_back_exactly(spark, tmp_path, compression):
-    texts = [*ODD_TEXTS, None, '""', "a\rb", "a\r\nb", "#hash", "\\", '\\"', "\ttab\t", "x" * 100_000]
+    texts = [*ODD_TEXTS, None, "x" * 100_000, *map("".join, product('a",\\\r\n\t\0#', repeat=3))]
     numbers = [0.1, 1 / 3, 5e-324, math.nan, -math.inf, None]
     table = local_table(spark, [(text, number) for text in texts for number in numbers], "text string, number double")
     publish(spark, {str(tmp_path): csv_writer(table, compression)})
