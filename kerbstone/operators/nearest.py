@@ -7,12 +7,17 @@ import numpy as np
 from kerbstone.operators.execution import ship_with_tasks
 
 BLOCK_POINTS = 96
+MANY_BLOCKS = 40
 
 ship_with_tasks(__name__)
 
 
 def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and squared distances of each query's ``k`` nearest points; the earlier point wins a tie."""
+    """Positions and squared distances of each query's ``k`` nearest points; the earlier point wins a tie.
+
+    Queries go in groups that lie together. Any k points bound a query's k-th distance, and only the
+    blocks of points within such a bound are compared.
+    """
     k = min(k, points.shape[1])
     blocks = list(compact_blocks(points))
     lows = np.column_stack([points[:, block].min(axis=1) for block in blocks])
@@ -20,18 +25,29 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray
     centres = (lows + highs) / 2
     enough_blocks = min(len(blocks), 1 + 2 * k // BLOCK_POINTS)
 
+    def members(chosen: np.ndarray) -> np.ndarray:
+        return np.concatenate([blocks[one] for one in chosen])
+
+    def bound_by(chosen: np.ndarray, here: np.ndarray) -> np.ndarray:
+        return np.partition(_squares(here, points[:, members(chosen)]), k - 1)[:, k - 1, None]
+
+    def candidates_for(here: np.ndarray) -> np.ndarray:
+        low, high = here.min(axis=1), here.max(axis=1)
+        central = _squares((low + high) / 2, centres).argpartition(enough_blocks - 1)[:enough_blocks]
+        bound = bound_by(central, here)
+        near = np.flatnonzero(box_squares(low, high, lows, highs) <= bound.max())
+        gaps = box_squares(here, here, lows[:, None, near], highs[:, None, near])
+        if len(near) > MANY_BLOCKS:
+            # The group is scattered over denser points, so each query needs a block of its own.
+            bound = bound_by(np.union1d(central, near[gaps.argmin(axis=1)]), here)
+        inside = members(near[(gaps <= bound).any(axis=0)])
+        places = points[:, inside]
+        return np.sort(inside[box_squares(low, high, places, places) <= bound.max()])
+
     found, squares = np.empty((queries.shape[1], k), np.int64), np.empty((queries.shape[1], k))
     for group in blocks if queries is points else compact_blocks(queries):
         here = queries[:, group, None]
-        low, high = here.min(axis=1), here.max(axis=1)
-        # The blocks around the group's middle bound each query's k-th distance; nothing beyond that matters.
-        around = _squares((low + high) / 2, centres).argpartition(enough_blocks - 1)[:enough_blocks]
-        close = np.concatenate([blocks[one] for one in around])
-        bound = np.partition(_squares(here, points[:, close]), k - 1)[:, k - 1, None]
-        near = np.flatnonzero(box_squares(low, high, lows, highs) <= bound.max())
-        near = near[(box_squares(here, here, lows[:, None, near], highs[:, None, near]) <= bound).any(axis=0)]
-        candidates = np.concatenate([blocks[one] for one in near])
-        candidates = np.sort(candidates[box_squares(low, high, *[points[:, candidates]] * 2) <= bound.max()])
+        candidates = candidates_for(here)
         columns, squares[group] = _smallest(_squares(here, points[:, candidates]), k)
         found[group] = candidates[columns]
     return found, squares

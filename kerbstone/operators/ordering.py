@@ -15,8 +15,8 @@ def number_rows(df: DataFrame, name: str, order_by: Order, within: Sequence[str]
     """Add ``name``: the row's position from 1 among those equal in ``within``, or in the whole table.
 
     The rows are sorted into ranges, so a large group spans many partitions. A row's number is its
-    place in its own partition plus the group's rows in earlier ones. Ties in ``order_by`` are
-    numbered in no particular order.
+    place in its own partition plus the group's rows in earlier ones. Rows that tie in ``order_by``
+    share a task and come in no particular order, so it should end in something that tells rows apart.
     """
     keys = [*within, *order_by]
     markers = {

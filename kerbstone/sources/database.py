@@ -133,8 +133,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
         raise RuntimeError(f"Set {DATABASE_SETTINGS}url to a database that every executor can reach")
     log.info("No %surl is set; using an embedded database in %s", DATABASE_SETTINGS, folder.path)
     java = spark._jvm.java
-    if java.lang.System.getProperty("derby.stream.error.file") is None:
-        java.lang.System.setProperty("derby.stream.error.file", f"{folder.path}.log")
+    # Otherwise Derby leaves its log in the working directory.
+    java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder.path}.log")
     url = f"jdbc:derby:{folder.path}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.schemas import ACCIDENT_FEED
+from kerbstone.sources.tables import table_path
 
 MAX_BATCH_BYTES = 64 << 30
 
@@ -24,6 +25,10 @@ def read_feed(spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_B
     return reader.option("maxFileAge", "36500d").parquet(f"{parent}{slash}{{{name}}}")
 
 
+def feed_in(spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    return read_feed(spark, table_path(data_dir, "accident_feed"), max_batch_bytes)
+
+
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per value of ``keys``, over the whole life of the stream.
 

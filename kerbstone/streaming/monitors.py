@@ -1,4 +1,7 @@
-"""Tables that are kept current while reports arrive. Order, batching and restarts do not change them."""
+"""Tables that are kept current while reports arrive. Order, batching and restarts do not change them.
+
+The ``keep_*`` functions take a stream of reports from any source, and return their table once they have caught up.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +11,7 @@ from kerbstone.functions.dates import parse_day, utc_day, week_start
 from kerbstone.operators.execution import measure
 from kerbstone.operators.missing import missing_flags
 from kerbstone.operators.upsert import latest_per_key
-from kerbstone.sources.tables import table_path
-from kerbstone.streaming.feed import first_sightings, read_feed
+from kerbstone.streaming.feed import feed_in, first_sightings
 from kerbstone.streaming.sinks import for_each_batch, read_batches, read_last_batch, write_batch
 from kerbstone.vocabulary import AREA, CASUALTIES, ID_COLUMNS, KEY, PLACEHOLDERS, REPORT_ORDER, SEVERITY
 from kerbstone.workspace import new_folder
@@ -34,8 +36,22 @@ MONTHLY_BATCH_BYTES = 4 << 40
 
 def stream_missing_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reports and their gaps per week of filing and police force, to see whose reporting slips."""
-    output_dir = output_dir or new_folder(spark, "missing-monitor")
-    feed = read_feed(spark, table_path(data_dir, "accident_feed"))
+    return keep_weekly_gaps(feed_in(spark, data_dir), output_dir or new_folder(spark, "missing-monitor"))
+
+
+def stream_double_entries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Sets of reports that describe one accident alike under two or more IDs."""
+    return keep_double_entries(feed_in(spark, data_dir), output_dir or new_folder(spark, "double-entries"))
+
+
+def stream_monthly_severity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Accidents and casualties by month and severity, each accident counted once by its latest report."""
+    feed = feed_in(spark, data_dir, MONTHLY_BATCH_BYTES)
+    return keep_monthly_counts(feed, output_dir or new_folder(spark, "monthly-severity"))
+
+
+def keep_weekly_gaps(feed: DataFrame, output_dir: str) -> DataFrame:
+    """Count each report once. The counts are few, so each batch stores them all."""
     reports = feed.select(
         "report_id",
         week_start(utc_day("reported_at")).alias("week_start"),
@@ -47,17 +63,14 @@ def stream_missing_monitor(spark: SparkSession, data_dir: str, output_dir: str |
     )
     table = f"{output_dir}/table"
     for_each_batch(weekly, "complete", lambda counts, number: write_batch(counts, table, number), output_dir)
-    return read_last_batch(spark, table, weekly.schema)
+    return read_last_batch(feed.sparkSession, table, weekly.schema)
 
 
-def stream_double_entries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sets of reports that describe one accident alike under two or more IDs.
+def keep_double_entries(feed: DataFrame, output_dir: str) -> DataFrame:
+    """Group reports by a digest of their content, so that state and shuffles carry no wide rows.
 
-    A report is reduced to a digest of its content at once, so state and shuffles carry no wide rows.
-    Each batch stores only the sets that it changed.
+    Each batch stores only the sets that it changed. A set only grows, so its largest entry is the current one.
     """
-    output_dir = output_dir or new_folder(spark, "double-entries")
-    feed = read_feed(spark, table_path(data_dir, "accident_feed"))
     content = [name for name in feed.columns if name not in (*ID_COLUMNS, *REPORT_ORDER)]
     # A stream cannot count distinct values. Each report is split into a row for either of its IDs, and
     # once repeats are dropped, plain counts are distinct counts.
@@ -73,14 +86,13 @@ def stream_double_entries(spark: SparkSession, data_dir: str, output_dir: str |
     table = f"{output_dir}/table"
     doubles = sets.where("accident_ids > 1")
     for_each_batch(doubles, "update", lambda changed, number: write_batch(changed, table, number), output_dir)
-    return latest_per_key(read_batches(spark, table, sets.schema), "digest", ["reports"]).drop("digest")
+    return latest_per_key(read_batches(feed.sparkSession, table, sets.schema), "digest", ["reports"]).drop("digest")
 
 
-def stream_monthly_severity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Accidents and casualties by month and severity, each accident counted once by its latest report."""
-    output_dir = output_dir or new_folder(spark, "monthly-severity")
+def keep_monthly_counts(feed: DataFrame, output_dir: str) -> DataFrame:
+    """Count each accident by its latest report, so that a correction moves it from one group to another."""
     month = F.substring(parse_day("accident_date").cast("string"), 1, 7)
-    reports = read_feed(spark, table_path(data_dir, "accident_feed"), MONTHLY_BATCH_BYTES).select(
+    reports = feed.select(
         KEY,
         *REPORT_ORDER,
         F.coalesce(month, F.lit(UNKNOWN)).alias("accident_month"),
@@ -88,7 +100,7 @@ def stream_monthly_severity(spark: SparkSession, data_dir: str, output_dir: str
         F.coalesce(CASUALTIES, F.lit(0)).cast("long").alias("casualties"),
     )
     for_each_batch(reports, "append", lambda batch, number: _update_counts(batch, number, output_dir), output_dir)
-    return read_last_batch(spark, f"{output_dir}/table", MONTHLY_SCHEMA)
+    return read_last_batch(feed.sparkSession, f"{output_dir}/table", MONTHLY_SCHEMA)
 
 
 def _update_counts(batch: DataFrame, number: int, output_dir: str) -> None:

@@ -1,4 +1,7 @@
-"""Preparing reports as they arrive, with what was learned from the year's accidents."""
+"""Preparing reports as they arrive, with what was learned from the year's accidents.
+
+``filled_reports`` and ``encoded_reports`` take a stream of reports from any source.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +13,9 @@ from kerbstone.operators.modes import GroupModes, fit_modes
 from kerbstone.plans.imputation import MODE_RULES, MODE_TARGETS
 from kerbstone.sources.areas import education_ranks_in
 from kerbstone.sources.files import parquet_writer, read_parquet
-from kerbstone.sources.tables import read_table, table_path
+from kerbstone.sources.tables import read_table
 from kerbstone.sources.versions import current_version, publish
-from kerbstone.streaming.feed import first_sightings, read_feed
+from kerbstone.streaming.feed import feed_in, first_sightings
 from kerbstone.streaming.sinks import append_rows
 from kerbstone.vocabulary import AREA, KEY, SEVERITY
 from kerbstone.workspace import new_folder
@@ -22,17 +25,17 @@ __all__ = ["stream_encode_and_enrich", "stream_impute_reports"]
 ENCODED_COLUMNS = ("police_force", SEVERITY, "speed_limit", AREA)
 
 
-def _new_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    feed = read_feed(spark, table_path(data_dir, "accident_feed"))
-    return first_sightings(feed.select("report_id", KEY, *dict.fromkeys(columns)), ["report_id"])
+def filled_reports(feed: DataFrame, modes: GroupModes) -> DataFrame:
+    """Each report once, with its road type, weather, surface and highway filled."""
+    reports = _new_reports(feed, *MODE_TARGETS, *[rule.by for rule in MODE_RULES])
+    return modes.fill(reports, "values_filled").select("report_id", KEY, *MODE_TARGETS, "values_filled")
 
 
-def _modes_learned_once(spark: SparkSession, data_dir: str, path: str) -> GroupModes:
-    if current_version(spark, path):
-        return GroupModes.from_table(measure(read_parquet(spark, path)), MODE_RULES)
-    modes = fit_modes(read_table(spark, data_dir, "accidents"), MODE_RULES)
-    publish(spark, {path: parquet_writer(modes.table)})
-    return modes
+def encoded_reports(feed: DataFrame, lookup: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Each report once, in the lookup's codes and with the lowest ``edust_rank`` of its area, if it has one."""
+    rank_of_area = Lookup(measure(ranks.groupBy("lsoacode").agg(F.min("edust_rank").alias("rank"))))
+    ranked = rank_of_area.add(_new_reports(feed, *ENCODED_COLUMNS), "education_rank", F.col(AREA))
+    return encode_labels(ranked, lookup, ENCODED_COLUMNS)
 
 
 def stream_impute_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,9 +45,7 @@ def stream_impute_reports(spark: SparkSession, data_dir: str, output_dir: str |
     """
     output_dir = output_dir or new_folder(spark, "filled-reports")
     modes = _modes_learned_once(spark, data_dir, f"{output_dir}/modes")
-    reports = _new_reports(spark, data_dir, *MODE_TARGETS, *[rule.by for rule in MODE_RULES])
-    filled = modes.fill(reports, "values_filled")
-    return append_rows(filled.select("report_id", KEY, *MODE_TARGETS, "values_filled"), output_dir)
+    return append_rows(filled_reports(feed_in(spark, data_dir), modes), output_dir)
 
 
 def stream_encode_and_enrich(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,7 +53,18 @@ def stream_encode_and_enrich(spark: SparkSession, data_dir: str, output_dir: str
 
     No report is dropped or repeated: unknown labels give null, and an area listed twice gives its lower rank.
     """
-    ranks = measure(education_ranks_in(spark, data_dir).groupBy("lsoacode").agg(F.min("edust_rank").alias("rank")))
-    ranked = Lookup(ranks).add(_new_reports(spark, data_dir, *ENCODED_COLUMNS), "education_rank", F.col(AREA))
-    encoded = encode_labels(ranked, read_table(spark, data_dir, "code_lookup"), ENCODED_COLUMNS)
+    lookup, ranks = read_table(spark, data_dir, "code_lookup"), education_ranks_in(spark, data_dir)
+    encoded = encoded_reports(feed_in(spark, data_dir), lookup, ranks)
     return append_rows(encoded, output_dir or new_folder(spark, "encoded-reports"))
+
+
+def _new_reports(feed: DataFrame, *columns: str) -> DataFrame:
+    return first_sightings(feed.select("report_id", KEY, *dict.fromkeys(columns)), ["report_id"])
+
+
+def _modes_learned_once(spark: SparkSession, data_dir: str, path: str) -> GroupModes:
+    if current_version(spark, path):
+        return GroupModes.from_table(measure(read_parquet(spark, path)), MODE_RULES)
+    modes = fit_modes(read_table(spark, data_dir, "accidents"), MODE_RULES)
+    publish(spark, {path: parquet_writer(modes.table)})
+    return modes

@@ -1,4 +1,5 @@
 import shutil
+from concurrent.futures import ThreadPoolExecutor, wait
 from types import SimpleNamespace
 
 import pytest
@@ -51,6 +52,20 @@ def test_tasks_that_fail_midway_and_run_again_change_nothing(spark):
     assert sorted(number_rows(flaky, "number", ["id"]).collect()) == [(value, value + 1) for value in range(500)]
 
 
+def test_rows_keep_their_numbers_when_shuffle_files_are_lost(spark):
+    """All shuffle output is forgotten again and again while the job runs, as when executors are lost."""
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    executor = spark.sparkContext._jsc.sc().env().executorId()
+    table = spark.range(0, 200_000, numPartitions=8).selectExpr("id * 7919 % 200000 as value").distinct()
+    with ThreadPoolExecutor(1) as pool:
+        numbering = pool.submit(number_rows, table, "number", ["value"])
+        for _ in range(3):
+            wait([numbering], timeout=0.3)
+            tracker.removeOutputsOnExecutor(executor)
+    tracker.removeOutputsOnExecutor(executor)
+    assert numbering.result().where("number = value + 1").count() == 200_000
+
+
 def test_collecting_too_much_fails_instead_of_truncating(spark):
     assert len(collect_at_most(spark.range(3), 3, "things")) == 3
     with pytest.raises(ValueError, match="more than 2 things"):
