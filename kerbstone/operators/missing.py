@@ -66,6 +66,11 @@ def rates(df: DataFrame, placeholders: Placeholders) -> DataFrame:
     return counted.withColumn("missing_percent", percent(missing, "rows")).drop("rows")
 
 
+def null_rates(df: DataFrame) -> DataFrame:
+    """``rates`` for a table that has no placeholders."""
+    return rates(df, {}).drop("placeholder_rows")
+
+
 def rates_in_subsets(df: DataFrame, subsets: Mapping[str, Column], placeholders: Placeholders) -> DataFrame:
     """Every column's missing rate within each named, non-empty subset of the rows.
 

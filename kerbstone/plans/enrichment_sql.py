@@ -34,6 +34,13 @@ select count(*) as rows_before, count(*) filter (area_code is null) as without_a
 from matched
 """
 
+PAIRED_NULL_RATES = f"""
+with pairs as (select * exclude (low, high, band) rename measure as education_rank from {EDUCATION_PAIRS}),
+flags as (select columns(*) is null or typeof(columns(*)) = 'DOUBLE' and columns(*)::varchar like '%nan' from pairs)
+select *, 100 * null_rows / (select nullif(count(*), 0) from pairs) as missing_percent
+from (unpivot (select count(nullif(columns(*), false)) from flags) on columns(*) into name column_name value null_rows)
+"""
+
 UNMATCHED_AREAS = f"""
 select area_code, count(accident_index) as accidents
 from {_AREA_CODES} anti join {_RANKS} using (area_code) left join encoded_accidents using ({AREA})

@@ -57,6 +57,11 @@ def test_missing_trunk_flags_take_the_likelier_class(run, data_dir):
         expected.append({KEY: row[KEY], FLAG: flag, "trunk_probability": chance, "was_imputed": chance is not None})
     assert_same_rows(rows_of(run(trunk_roads.impute_trunk_flag).frame), expected, 1e-7)
 
+    before = Counter((row["speed_limit"], known(row, FLAG)) for row in accidents)
+    after = Counter((row["speed_limit"], filled[FLAG]) for row, filled in zip(accidents, expected))
+    changes = Counter(run(trunk_roads.trunk_flag_before_after).frame.collect())
+    assert changes == Counter((*cell, before[cell], after[cell]) for cell in before | after)
+
 
 def test_trunk_check_sets_the_model_beside_the_counts(run, data_dir):
     accidents = table_rows(data_dir, "accidents")
