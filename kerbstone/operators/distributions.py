@@ -11,6 +11,7 @@ from kerbstone.functions.bins import EDGE_TOLERANCE, bin_number
 from kerbstone.functions.columns import first_match
 from kerbstone.functions.numbers import total_if
 from kerbstone.operators.execution import local_table, measure
+from kerbstone.operators.frequencies import count_rows
 from kerbstone.operators.quantiles import (
     QUARTILES,
     Extent,
@@ -33,12 +34,14 @@ KERNELS_PER_TASK = 4000
 def box_plots(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers at the last values within 1.5 IQR of the box, and what lies beyond them.
 
-    ``outside_values`` lists the distinct values beyond the whiskers, which suits columns of counts.
+    This suits columns of counts: the table is scanned once, for its combinations of values, and
+    ``outside_values`` lists the distinct values beyond the whiskers.
     """
-    quartiles = exact_quantiles(df, extents(df, columns), QUARTILES)
+    tally = measure(count_rows(df, *columns)).frame
+    quartiles = exact_quantiles(tally, extents(tally, columns, "rows"), QUARTILES, "rows")
     rows = [(name, *three) for name, three in quartiles.items()]
     boxes = local_table(df.sparkSession, rows, "column_name string, q1 double, median_value double, q3 double")
-    counts = _count_values(df, columns).join(F.broadcast(boxes), "column_name")
+    counts = _count_values(tally, columns, "rows").join(F.broadcast(boxes), "column_name")
 
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     below, above = value < q1 - WHISKER_REACH * (q3 - q1), value > q3 + WHISKER_REACH * (q3 - q1)
@@ -54,10 +57,9 @@ def box_plots(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _count_values(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
-    cells = finite_cells(df, columns, [weight] if weight else [])
-    rows = F.sum(weight) if weight else F.count("*")
-    return name_positions(cells.groupBy("position", "value").agg(rows.alias("rows")), columns)
+def _count_values(df: DataFrame, columns: Sequence[str], weight: str | None) -> DataFrame:
+    counts = finite_cells(df, columns, weight).groupBy("position", "value").agg(F.sum("rows").alias("rows"))
+    return name_positions(counts, columns)
 
 
 def _shortest_text(number: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import as_text, constant
 from kerbstone.operators.execution import Measured, local_table, measure
+from kerbstone.operators.joins import attach
 from kerbstone.operators.lookups import Lookup, named_lookups
 from kerbstone.operators.ordering import number_groups
 from kerbstone.operators.reshape import name_positions, to_cells
@@ -47,10 +48,9 @@ def extend_lookup(lookup: DataFrame, labels: DataFrame, numeric: Sequence[str] =
     """The lookup's distinct rows, plus codes after each column's greatest for unseen labels (``is_new``)."""
     saved = measure(lookup.select(*LABEL, "code").distinct()).frame
     unseen = number_labels(measure(labels.join(saved, LABEL, "left_anti")), numeric)
-    first_free = measure(saved.groupBy("column_name").agg((F.max("code") + 1).alias("first_free")))
-    added = Lookup(first_free).add(unseen, "first_free", F.col("column_name")).selectExpr(
-        *LABEL, "code + coalesce(first_free, 0) as code", "true as is_new"
-    )
+    greatest = measure(saved.groupBy("column_name").agg(F.max("code").alias("greatest")))
+    with_greatest = attach(unseen, greatest, ["column_name"])
+    added = with_greatest.selectExpr(*LABEL, "coalesce(greatest, -1) + 1 + code as code", "true as is_new")
     return saved.withColumn("is_new", F.lit(False)).unionByName(added)
 
 

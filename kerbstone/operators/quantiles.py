@@ -4,6 +4,8 @@ Spark's ``percentile`` gathers all distinct values of a column in one task. Here
 counts the values of an interval in equal slots, and the slot that holds a wanted rank becomes the
 next interval, until it has a single value. Only slot counts are shuffled. Small integers take one
 such scan and coordinates two or three, for all columns and quantiles together.
+
+Throughout, ``weight`` names a column that says how many observations a row stands for.
 """
 
 import math
@@ -22,9 +24,10 @@ SLOTS = 8192
 QUARTILES = tuple(Fraction(step, 4) for step in (1, 2, 3))
 
 
-def finite_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The finite values of ``columns`` as ``position`` and ``value``."""
-    return to_cells(df, [F.col(name).cast("double") for name in columns], keep).where(is_finite("value"))
+def finite_cells(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The finite values of ``columns`` as ``position`` and ``value``, each with the ``rows`` it stands for."""
+    cells = to_cells(df, [F.col(name).cast("double") for name in columns], [weight] if weight else [])
+    return cells.where(is_finite("value")).withColumn("rows", F.col(weight) if weight else F.lit(1))
 
 
 @dataclass(frozen=True)
@@ -36,14 +39,14 @@ class Extent:
     high: float
 
 
-def extents(df: DataFrame, columns: Sequence[str]) -> dict[str, Extent]:
+def extents(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, Extent]:
     """The extent of each column that has a finite value."""
-    found = finite_cells(df, columns).groupBy("position").agg(F.count("*"), F.min("value"), F.max("value"))
+    found = finite_cells(df, columns, weight).groupBy("position").agg(F.sum("rows"), F.min("value"), F.max("value"))
     return {columns[position]: Extent(*figures) for position, *figures in sorted(found.collect())}
 
 
 def exact_quantiles(
-    df: DataFrame, spans: Mapping[str, Extent], fractions: Sequence[Fraction]
+    df: DataFrame, spans: Mapping[str, Extent], fractions: Sequence[Fraction], weight: str | None = None
 ) -> dict[str, list[float]]:
     """Per column of ``spans``, the value at place p(n-1) of the sorted values for each p, interpolated linearly.
 
@@ -56,7 +59,7 @@ def exact_quantiles(
         settled = [interval for interval in intervals if interval.low == interval.high]
         found.update({(one.column, rank): one.low for one in settled for rank in one.ranks})
         unsettled = [interval for interval in intervals if interval.low < interval.high]
-        intervals = _narrow(df, unsettled) if unsettled else []
+        intervals = _narrow(df, unsettled, weight) if unsettled else []
 
     def interpolate(name: str, place: Fraction) -> float:
         below, above = Fraction(found[name, math.floor(place)]), Fraction(found[name, math.ceil(place)])
@@ -87,13 +90,13 @@ def _ranks_around(places: Sequence[Fraction]) -> list[int]:
     return sorted({nearest(place) for place in places for nearest in (math.floor, math.ceil)})
 
 
-def _narrow(df: DataFrame, intervals: Sequence[_Interval]) -> list[_Interval]:
+def _narrow(df: DataFrame, intervals: Sequence[_Interval], weight: str | None) -> list[_Interval]:
     """Replace each interval by those of its slots that hold its ranks."""
     columns = list(dict.fromkeys(interval.column for interval in intervals))
     slots = (
-        finite_cells(df, columns)
+        finite_cells(df, columns, weight)
         .groupBy(_slot(intervals, columns).alias("slot"))
-        .agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(F.sum("rows").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
         .withColumn("number", F.expr(f"int(slot div {SLOTS + 1})"))
     )
     # A window partition has at most SLOTS + 1 rows, and at most one row per rank is collected.

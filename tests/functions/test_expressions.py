@@ -61,6 +61,11 @@ def test_chi_square_tail_matches_the_printed_critical_value(evaluate):
     assert tails == pytest.approx([1, 0.05], rel=1e-6)
 
 
+def test_chi_square_tail_copes_with_the_statistics_of_huge_tables(evaluate):
+    tails = evaluate(lambda statistic: numbers.chi_square_tail(statistic, F.lit(10**7)), [1.0, 1e7, 1e13], "double")
+    assert tails == pytest.approx([1, 0.5, 0], abs=1e-3)
+
+
 def test_bands_are_closed_on_the_right(evaluate):
     values = [0.0, 25.0, 25.001, 50.0, 75.0, 100.0, None, math.nan]
     assert evaluate(lambda x: bins.equal_width_band(x, 0, 100, 4), values, "double") == [1, 1, 2, 2, 3, 4, None, None]

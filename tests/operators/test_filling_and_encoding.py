@@ -63,3 +63,12 @@ def test_levels_that_differ_only_in_case_or_spacing_get_their_own_columns(spark)
     assert wide.columns == ["surface_Wet", "surface_Wet_2", "surface_a_b", "surface_a_b_2", "surface_wet_3"]
     assert [sum(row) for row in wide.collect()] == [0, 1, 1, 1, 1, 1]
     assert column_of(one_hot.from_indicators(wide, families), "surface") == levels
+
+
+def test_long_levels_get_names_that_a_database_keeps_apart(spark):
+    levels = [letter * 200 + ending for letter in ("x", "𝒜") for ending in "abc"]
+    table = local_table(spark, [(level,) for level in levels], "note string")
+    (family,) = one_hot.fit_families(label_codes.distinct_labels(table, ["note"]), {"note": "absent"})
+    names = [name.encode() for name in family.indicators.values()]
+    assert max(map(len, names)) <= 128
+    assert len({name[:63] for name in names}) == len(levels)
