@@ -1,8 +1,13 @@
 """Looking at paths on any file system that Spark can read."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Spark takes files and folders with such names for bookkeeping, not data.
+_HIDDEN = re.compile(r"/[_.]")
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
@@ -14,11 +19,11 @@ def first_file_name(spark: SparkSession, pattern: str) -> str:
     """The name of some data file at or below a path or glob pattern, or empty text if there is none."""
     file_system, matches = _glob(spark, pattern)
     for status in matches:
-        files = file_system.listFiles(status.getPath(), True)
+        root, files = status.getPath().toString(), file_system.listFiles(status.getPath(), True)
         while files.hasNext():
-            name = files.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name
+            path = files.next().getPath()
+            if not _HIDDEN.search(path.toString().removeprefix(root)):
+                return path.getName()
     return ""
 
 

@@ -56,6 +56,9 @@ def test_a_table_with_only_an_unfinished_write_cannot_be_read(spark, tmp_path):
 
 def test_parquet_is_recognised_in_partition_folders(spark, tmp_path):
     spark.range(2).selectExpr("id", "2011 as year").write.partitionBy("year").parquet(f"{tmp_path}/years")
+    for hidden in ("_log", ".staging"):
+        (tmp_path / "years" / hidden).mkdir()
+        written(tmp_path / "years" / hidden / "0", "bookkeeping")
     assert is_parquet(spark, f"{tmp_path}/years")
     assert not is_parquet(spark, written(tmp_path / "plain.csv", "a\n1\n"))
 
