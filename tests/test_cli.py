@@ -36,6 +36,21 @@ def test_a_missing_input_is_reported_in_one_line(spark, tmp_path):
         main(["clean", f"{tmp_path}/nothing.csv", f"{tmp_path}/features", f"{tmp_path}/lookup"])
 
 
+def test_the_later_stages_run_one_by_one(spark, awkward, tmp_path, caplog):
+    def tables(*names):
+        return [f"{awkward}/{name}.parquet" for name in names]
+
+    encoded, enriched = tables("encoded_accidents", "code_lookup"), [f"{tmp_path}/enriched", f"{tmp_path}/lookup"]
+    main(["enrich", *tables("england_deprivation", "wales_deprivation"), *encoded, *enriched])
+    main(["load", *enriched, "--features-table", "accidents_2010"])
+    assert "accidents_2010 created" in caplog.text
+    main(["reports", *enriched, f"{tmp_path}/reports"])
+    weekdays = read_parquet(spark, f"{tmp_path}/reports/weekday").collect()
+    assert sum(row.accidents for row in weekdays) == read_features(spark, enriched[0]).count() > 0
+    main(["enrich-mood", *tables("area_mood"), *encoded, f"{tmp_path}/mood"])
+    assert read_parquet(spark, f"{tmp_path}/mood").columns[-2:] == ["mood_indicator", "mood_category"]
+
+
 def test_from_delivered_csv_files_to_reports(spark, tmp_path):
     header = [name.replace("accident_date", "date").replace("accident_time", "time") for name in ACCIDENTS.names]
     accidents = [made_up.accident(day, accident_date=f"2011-03-{day:02d}") for day in (1, 2, 3)]
