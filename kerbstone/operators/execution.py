@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from kerbstone.operators.scratch import write_and_reread
 from kerbstone.workspace import new_folder, shared_folder
 
 SMALL_TABLE_SETTING = "spark.kerbstone.smallTableBytes"
@@ -31,9 +32,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def stash(df: DataFrame) -> DataFrame:
     """As ``checkpoint``, but in Parquet, for a wide table of which later scans need only some columns."""
-    folder = new_folder(df.sparkSession, "table")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return write_and_reread(df, new_folder(df.sparkSession, "table"))
 
 
 @dataclass(frozen=True)

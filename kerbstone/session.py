@@ -1,6 +1,7 @@
 """A Spark session with settings that suit the jobs. Any other session gives the same results."""
 
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,7 +20,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_changing_settings = threading.RLock()
+_changing_settings = threading.Lock()
+_holders: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -32,13 +34,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """For the length of the block, give these values to the settings that the session has left unset."""
+    """For the length of the block, give these values to the settings that the session has left unset.
+
+    Blocks in several threads may overlap; a setting is unset again when the last of them ends.
+    """
     with _changing_settings:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, defaults[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+        held = [(spark, name) for name in defaults if _holders[spark, name] or spark.conf.get(name, None) is None]
+        for _, name in held:
+            spark.conf.set(name, defaults[name])
+        _holders.update(held)
+    try:
+        yield
+    finally:
+        with _changing_settings:
+            _holders.subtract(held)
+            for _, name in held:
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)

@@ -27,7 +27,12 @@ def first_file_name(spark: SparkSession, pattern: str) -> str:
     return ""
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds ``path``, and the path in the form that it takes."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed
+
+
 def _glob(spark: SparkSession, pattern: str) -> tuple[JavaObject, list[JavaObject]]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = hadoop_path(spark, pattern)
     return file_system, file_system.globStatus(path) or []
