@@ -30,6 +30,10 @@ class Ragged(NamedTuple):
             raise ValueError(f"A value is not a whole number of {np.dtype(dtype).name} items")
         return cls(values.view(dtype), bounds)
 
+    @classmethod
+    def of_lists(cls, array: pa.Array | pa.ChunkedArray) -> "Ragged":
+        return cls.of_lengths(pc.list_flatten(array).to_numpy(), pc.list_value_length(array).to_numpy())
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.bounds)
@@ -45,6 +49,13 @@ class Ragged(NamedTuple):
         lengths = self.bounds[1:][rows] - starts
         return Ragged.of_lengths(self.values[ranges(starts, lengths)], lengths)
 
+    def where(self, keep: np.ndarray) -> "Ragged":
+        """The same rows with only the values for which ``keep`` is true."""
+        return Ragged(self.values[keep], bounds_of(keep)[self.bounds])
+
+    def to_lists(self) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), self.values)
+
     def to_binary(self) -> pa.Array:
         values = np.ascontiguousarray(self.values)
         buffers = [None, pa.py_buffer(self.bounds * values.itemsize), pa.py_buffer(values)]

@@ -3,12 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.llm import bpe, packing
+from kerbstone.llm import bpe, packing, warc
 from kerbstone.llm.corpus import lower_ascii, text_or_empty
 from kerbstone.llm.exact_dedup import mark_copies
+from kerbstone.llm.jaccard import link_similar
+from kerbstone.llm.language_id import fit_languages, identify_languages
 from kerbstone.llm.line_dedup import drop_repeated_lines
+from kerbstone.llm.sharding import assign_shards
+from kerbstone.llm.suffix_dedup import remove_repeats
 from kerbstone.llm.vocabulary import Vocabulary, tokenizer_file
 from kerbstone.sources.tables import read_table
+from kerbstone.workspace import new_folder
+
+ROW_OVERHEAD_BYTES = 16
+
+
+def hilbert_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Forty shards of equally many documents, clustered by language, source and length."""
+    text = text_or_empty().cast("binary")
+    size = F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES
+    outlines = read_table(spark, sf_dir, "documents").select(
+        "doc_id", "lang", "source", size.alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    sharded = assign_shards(outlines, ["lang", "source", "size"], shards=40, ties=["text_crc32", "doc_id"])
+    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "curve_index")
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -19,12 +38,47 @@ def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     return packing.bucket_by_length(digests)
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without any string of 200 bytes that the corpus holds twice."""
+    cleaned = remove_repeats(_texts(spark, sf_dir), min_bytes=200, keep_first=False)
+    n_bytes = F.octet_length(text_or_empty()).cast("long")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of each document, linking those that share 85% of their four-word shingles."""
+    linked = link_similar(_texts(spark, sf_dir), shingle_words=4, similarity=0.85)
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages, and report each record as it reads back."""
+    folder = output_dir or new_folder(spark, "archive")
+    warc.write_archive(read_table(spark, sf_dir, "pages"), folder, min_revisit_bytes=100)
+    records = warc.read_archive(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the id that stays among the texts equal to it, ignoring the case of A-Z."""
     digest = F.sha2(lower_ascii(text_or_empty()), 256).alias("text_sha256")
     return mark_copies(_texts(spark, sf_dir)).select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, by a model that never saw the third of them that is held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = fit_languages(documents.where("not held_out"))
+    return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score", "accepted")
+
+
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the lines that a smaller id has too."""
     cleaned = drop_repeated_lines(_texts(spark, sf_dir), min_chars=10)
