@@ -30,8 +30,12 @@ from kerbstone.operators.scratch import RELEASE_SHUFFLES, Scratch
 from kerbstone.session import default_settings
 from kerbstone.sources.paths import matching_paths
 
-# The second setting lets a merge join rely on the order in which a bucket was written.
-MERGE_SETTINGS = {**RELEASE_SHUFFLES, "spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+# Runs are always read bucket by bucket, and a merge join relies on the order in which a bucket was written.
+MERGE_SETTINGS = {
+    **RELEASE_SHUFFLES,
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+}
 _RUN_NAME = re.compile(r"level(\d+)-batches(\d+)-(\d+)-buckets(\d+)-\w+")
 
 
