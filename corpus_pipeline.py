@@ -8,6 +8,7 @@ equals, works on whole texts of any length, and turns an empty table into an emp
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbstone.functions.columns import quoted
 from kerbstone.llm.exact_dedup import mark_copies
 from kerbstone.llm.jaccard import drop_similar
 from kerbstone.llm.language_id import fit_languages, identify_languages
@@ -81,9 +82,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
 def _packed(docs: DataFrame) -> DataFrame:
     """The other columns in one struct, where no result of an operator can replace one of them."""
-    others = [docs[f"`{name}`"] for name in docs.columns if name != "text"]
+    others = [quoted(name) for name in docs.columns if name != "text"]
     return docs.select("doc_id", "text", F.struct(*others).alias("others"))
 
 
 def _unpacked(packed: DataFrame, like: DataFrame) -> DataFrame:
-    return packed.select(*[F.col(name) if name == "text" else F.col("others")[name].alias(name) for name in like.columns])
+    return packed.select(*[name if name == "text" else F.col("others")[name].alias(name) for name in like.columns])

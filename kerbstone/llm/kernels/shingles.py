@@ -63,7 +63,8 @@ def linked_pairs(left: Ragged, right: Ragged, similarity: Fraction) -> tuple[np.
         if not rows.any():
             break
         end = min(first + PANEL_COLUMNS, len(columns))
-        lacking[np.ix_(rows, partners)] -= (one.panel(first, end)[rows] @ other.panel(first, end)[partners].T).astype(int)
+        overlaps = one.panel(first, end)[rows] @ other.panel(first, end)[partners].T
+        lacking[np.ix_(rows, partners)] -= overlaps.astype(np.int64)
     return np.nonzero(live & (lacking <= 0))
 
 

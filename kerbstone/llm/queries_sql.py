@@ -35,8 +35,9 @@ with payloads as (
     select page_id, strlen(coalesce(html, '')) as payload_bytes, sha256(coalesce(html, '')) as payload_digest from pages
 ),
 originals as (
-    select *, if(payload_bytes >= 100, nullif(min(page_id) over (partition by payload_digest), page_id), null) as refers_to
+    select *, if(payload_bytes >= 100, nullif(min(page_id) over copies, page_id), null) as refers_to
     from payloads
+    window copies as (partition by payload_digest)
 )
 select page_id, payload_bytes, payload_digest, if(refers_to is null, 'response', 'revisit') as record_type, refers_to
 from originals

@@ -47,8 +47,8 @@ def assign_shards(
     middle = F.col("weight_before") + F.shiftright("weight", 1)
     placed = placed.withColumn("shard", _share(middle, total, shards))
     firsts = measure(placed.groupBy("shard").agg(F.min("rows_before").alias("first")))
-    slot = F.col("rows_before") - F.col("first")
-    return with_results(attach(placed, firsts, ["shard"]), {"curve_index": "curve_index", "shard": "shard", "slot": slot})
+    results = {"curve_index": "curve_index", "shard": "shard", "slot": F.col("rows_before") - F.col("first")}
+    return with_results(attach(placed, firsts, ["shard"]), results)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

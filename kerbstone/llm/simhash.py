@@ -32,7 +32,8 @@ def fingerprints(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     terms = F.array_distinct(F.split(F.lower("text"), f"[{WHITE_SPACE}]+"))
     votes = rows.select("key", F.xxhash64("text").alias("variant"), terms.alias("terms"))
     votes = votes.select("key", "variant", F.posexplode_outer("terms").alias("number", "term"))
-    votes = votes.withColumns({"hash": F.xxhash64("term"), "weight": F.least(F.length("term"), F.lit(FULL_WEIGHT_CHARS))})
+    weight = F.least(F.length("term"), F.lit(FULL_WEIGHT_CHARS))
+    votes = votes.withColumns({"hash": F.xxhash64("term"), "weight": weight})
 
     # A sum counts two bits, one in each half of a long, which halves the work.
     both = [F.shiftright("hash", bit).bitwiseAND(1 << HALF | 1) * F.col("weight") for bit in range(HALF)]

@@ -98,8 +98,8 @@ def _suspect_stretches(texts: DataFrame, window: int, seed: int, crowd: int, scr
 
 def _cut_out(suspects: DataFrame, window: int) -> DataFrame:
     rows = suspects.select(*DOCUMENT_KEY, "bytes", F.inline("stretches"))
-    content = F.substring("bytes", F.col("start") + 1, F.col("windows") + window - 1)
-    return rows.select(*DOCUMENT_KEY, "start", "anchor", content.alias("bytes"), F.lit(False).alias("copied"), "crowded")
+    content = F.substring("bytes", F.col("start") + 1, F.col("windows") + window - 1).alias("bytes")
+    return rows.select(*DOCUMENT_KEY, "start", "anchor", content, F.lit(False).alias("copied"), "crowded")
 
 
 def _thin_out(current: DataFrame, window: int, seeds: list[int], crowd: int, scratch: Scratch) -> DataFrame:

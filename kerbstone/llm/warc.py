@@ -62,7 +62,11 @@ class Layout:
 
 
 def write_archive(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = 100, captured: datetime | None = None, layout: Layout = Layout()
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 100,
+    captured: datetime | None = None,
+    layout: Layout = Layout(),
 ) -> None:
     """Write one record per row of ``page_id``, ``url`` and ``html`` into a new archive; other columns are ignored.
 
@@ -71,15 +75,16 @@ def write_archive(
     three columns share a record id and a type. Spaces and control characters in a URL are percent-encoded,
     and an empty URL reads back as null. A page larger than a frame ends the frame that it is in.
     """
-    spark, payload = pages.sparkSession, text_or_empty("html").cast("binary")
-    records = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload.alias("payload"))
+    spark, payload = pages.sparkSession, text_or_empty("html").cast("binary").alias("payload")
+    records = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload)
     records = records.withColumns({"size": F.octet_length("payload"), "digest": F.sha2("payload", 256)})
     records = records.withColumn("record_id", _uuid_of(F.to_json(F.struct("page_id", "url", "digest"))))
 
     first = F.min(F.struct(F.isnull("page_id").alias("unnumbered"), "page_id", "record_id", "url")).alias("original")
-    payloads = records.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(first, F.count("*").alias("pages"))
-    records = attach(records, measure(payloads.where("pages > 1").drop("pages")), ["digest"])
-    records = records.withColumn("original", F.when(F.col("original.record_id") != F.col("record_id"), F.col("original")))
+    sizeable = records.where(F.col("size") >= min_revisit_bytes)
+    repeated = sizeable.groupBy("digest").agg(first, F.count("*").alias("pages")).where("pages > 1").drop("pages")
+    original = F.when(F.col("original.record_id") != F.col("record_id"), F.col("original"))
+    records = attach(records, measure(repeated), ["digest"]).withColumn("original", original)
 
     date = (captured or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_bundles, folder=_bundle_folder(spark, folder), date=date, layout=layout)
@@ -117,7 +122,9 @@ def _bundle_folder(spark: SparkSession, folder: str) -> str:
     return re.sub("^s3a:", "s3:", file_system.makeQualified(path).toUri().toASCIIString())
 
 
-def _write_bundles(batches: Iterator[pa.RecordBatch], folder: str, date: str, layout: Layout) -> Iterator[pa.RecordBatch]:
+def _write_bundles(
+    batches: Iterator[pa.RecordBatch], folder: str, date: str, layout: Layout
+) -> Iterator[pa.RecordBatch]:
     file_system, path = pyarrow.fs.FileSystem.from_uri(folder)
     pages = chain.from_iterable(batch.to_pylist() for batch in in_slices(batches, SLICE_BYTES, "payload"))
     for first_page in pages:

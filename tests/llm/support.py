@@ -76,16 +76,17 @@ def shingles(text: str | None, width: int) -> set[tuple[str, ...]]:
 def jaccard_groups(texts: dict[int, str | None], width: int, similarity: str) -> Counter:
     """(id, set size, component, links) for each text, by comparing all pairs."""
     sets = {number: shingles(text, width) for number, text in texts.items()}
+    least = Fraction(similarity)
     links = {
-        one: {other for other, b in sets.items() if other != one and a and len(a & b) >= Fraction(similarity) * len(a | b)}
+        one: {other for other, b in sets.items() if other != one and a and len(a & b) >= least * len(a | b)}
         for one, a in sets.items()
     }
     components: dict[int, int] = {}
-    for least in sorted(sets):
-        waiting = [least]
+    for first in sorted(sets):
+        waiting = [first]
         while waiting:
             if (number := waiting.pop()) not in components:
-                components[number] = least
+                components[number] = first
                 waiting += links[number]
     return Counter((number, len(sets[number]), components[number], len(links[number])) for number in sets)
 

@@ -1,5 +1,6 @@
 import random
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pytest
@@ -26,7 +27,8 @@ def related_texts() -> dict[int, str | None]:
         words = prose(100 + family, draw.choice([12, 60, 200, 2500])).split()
         for _ in range(9):
             changed = set(draw.sample(range(len(words)), draw.randint(0, 1 + len(words) // 50)))
-            texts.append(" ".join(draw.choice(["", "x", "y z"]) if n in changed else word for n, word in enumerate(words)))
+            edited = [draw.choice(["", "x", "y z"]) if n in changed else word for n, word in enumerate(words)]
+            texts.append(" ".join(edited))
     chain = prose(1, 300).split()
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 200, 6)]
     texts += [f"{passage} {prose(200 + extra, extra)}" for extra in range(30)]
@@ -41,11 +43,14 @@ def as_block(sets: list[set[int]]) -> Ragged:
 @settings(deadline=None)
 @given(BLOCKS, BLOCKS, st.sampled_from([Fraction(1, 2), Fraction(4, 5), Fraction(1)]))
 def test_a_product_finds_exactly_the_similar_pairs(left, right, similarity):
-    expected = [(i, j) for i, a in enumerate(left) for j, b in enumerate(right) if len(a & b) >= similarity * len(a | b)]
+    pairs = product(enumerate(left), enumerate(right))
+    expected = [(i, j) for (i, a), (j, b) in pairs if len(a & b) >= similarity * len(a | b)]
     assert list(zip(*linked_pairs(as_block(left), as_block(right), similarity))) == expected
 
 
-@pytest.mark.parametrize("width, similarity, block_rows", [(4, "0.85", 1024), (5, "0.8", 3), (1, "0.3", 10), (2, "1", 8)])
+@pytest.mark.parametrize(
+    "width, similarity, block_rows", [(4, "0.85", 1024), (5, "0.8", 3), (1, "0.3", 10), (2, "1", 8)]
+)
 def test_groups_and_links_equal_a_comparison_of_all_pairs(spark, width, similarity, block_rows):
     texts = related_texts()
     linked = link_similar(table(spark, texts.items()), width, float(similarity), block_rows)

@@ -8,7 +8,8 @@ from tests.llm.support import assert_carries_clashing_columns, lowered, rows_of,
 from tests.support.settings import changed_settings
 
 RESULT = ("doc_id", "n_lines", "n_dropped", "kept_text")
-LINES = ["", "nine char", "ten chars!", " TEN chars!\r", "\x0bten chars!\x0c", "ten chars!\xa0", "é" * 9, "É" * 10, "é" * 10]
+LINES = ["", "nine char", "ten chars!", " TEN chars!\r", "\x0bten chars!\x0c", "ten chars!\xa0"]
+LINES += ["é" * 9, "É" * 10, "é" * 10]
 
 
 def lined_texts() -> dict[int, str | None]:

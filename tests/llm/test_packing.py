@@ -7,7 +7,8 @@ from kerbstone.llm.packing import binary_pieces, bucket_by_length, decompose
 from kerbstone.llm.vocabulary import Vocabulary, tokenizer_file
 from tests.llm.support import json_tokenizer, prose, rows_of, table, unpack, with_clashing_columns
 
-TEXTS = {0: None, 1: "", 2: "été <|endoftext|> 漢字", 3: prose(3, 60_000)} | {n: prose(n, n * 7) for n in range(4, 40)}
+TEXTS = {0: None, 1: "", 2: "été <|endoftext|> 漢字", 3: prose(3, 60_000)}
+TEXTS |= {n: prose(n, n * 7) for n in range(4, 40)}
 
 
 @pytest.fixture(scope="module")

@@ -35,7 +35,7 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, tmp
     support.assert_carries_clashing_columns(after)
 
     texts = CLEAN | {61: f"{OPENING}.{PASSAGE}", 62: "fed:!"}
-    assert rows_of(after, "doc_id", "text", "n_chars") == {(number, text, len(text)): 1 for number, text in texts.items()}
+    assert rows_of(after, "doc_id", "text", "n_chars") == {(n, text, len(text)): 1 for n, text in texts.items()}
     ids = [token for text in texts.values() for token in (*support.json_tokenizer().encode(text).ids, 0)]
     assert [token for sequence in sequences for token in unpack(sequence.token_ids)] == ids
 

@@ -20,7 +20,8 @@ def distance(one: int, other: int) -> int:
 
 
 def simhash(text: str | None) -> int:
-    terms = [(xxhash.xxh64_intdigest(term.encode(), 42), min(len(term), 12)) for term in set((text or "").lower().split())]
+    words = set((text or "").lower().split())
+    terms = [(xxhash.xxh64_intdigest(word.encode(), 42), min(len(word), 12)) for word in words]
     votes = [sum(weight if value >> bit & 1 else -weight for value, weight in terms) for bit in range(64)]
     return signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
 
@@ -47,7 +48,7 @@ def test_every_near_pair_is_found_once(spark, radius, key_blocks, tile_size):
     stored = table(spark, enumerate(prints), PRINTS)
 
     pairs = neighbours(stored, radius, key_blocks, tile_size).select("fingerprint", F.explode("near.fingerprint"))
-    assert rows_of(pairs, "*") == Counter((a, b) for a in set(prints) for b in set(prints) if 0 < distance(a, b) <= radius)
+    assert rows_of(pairs, "*") == {(a, b): 1 for a in prints for b in prints if 0 < distance(a, b) <= radius}
     near = [[number for number, other in enumerate(prints) if distance(one, other) <= radius] for one in prints]
     counted = count_near(stored, radius, key_blocks=key_blocks, tile_size=tile_size)
     expected = Counter((number, len(others) - 1, others[0]) for number, others in enumerate(near))

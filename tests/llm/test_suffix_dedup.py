@@ -88,9 +88,11 @@ def test_spans_can_respect_characters(spark):
 def test_null_ids_come_last_and_repeated_rows_tie(spark):
     documents = table(spark, [(None, "abcd"), (9, "abcd"), (3, "wxyz"), (3, "wxyz")])
     assert outcome(remove_repeats(documents, 4)) == {(None, 1, b""): 1, (9, 0, b"abcd"): 1, (3, 0, b"wxyz"): 2}
-    assert outcome(remove_repeats(documents, 4, keep_first=False)) == {(None, 1, b""): 1, (9, 1, b""): 1, (3, 1, b""): 2}
+    without_any = remove_repeats(documents, 4, keep_first=False)
+    assert outcome(without_any) == {(None, 1, b""): 1, (9, 1, b""): 1, (3, 1, b""): 2}
 
 
 def test_clashing_columns_and_an_empty_table(spark):
-    support.assert_carries_clashing_columns(remove_repeats(support.with_clashing_columns(table(spark, [(1, "a" * 300)]))))
+    documents = support.with_clashing_columns(table(spark, [(1, "a" * 300)]))
+    support.assert_carries_clashing_columns(remove_repeats(documents))
     assert remove_repeats(table(spark, [])).collect() == []
