@@ -4,6 +4,7 @@ import json
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def numbered_apart(name: str, taken: set[str]) -> str:
+    """``name``, with a number if it differs only in case from one already ``taken``; it is then taken too."""
+    candidates = chain([name], (f"{name}_{number}" for number in count(2)))
+    free = next(candidate for candidate in candidates if candidate.upper().casefold() not in taken)
+    taken.add(free.upper().casefold())
+    return free
+
+
 def as_text(names: Iterable[str]) -> dict[str, Column]:
     """The named columns cast to text, by name."""
     return {name: F.col(name).cast("string") for name in names}
@@ -52,9 +61,13 @@ def constant(value: Sequence | Mapping, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def fingerprint(df: DataFrame, columns: Sequence[str]) -> Column:
-    """A SHA-256 digest that is the same for rows equal in ``columns``, nulls equalling nulls."""
+def comparable_texts(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """The columns as texts that are equal exactly where their values are."""
     floats = float_columns(df)
     # Adding zero turns -0.0, which equals 0.0 but is written differently, into 0.0.
-    texts = ", ".join(f"string({quoted(name)}{' + 0D' if name in floats else ''})" for name in columns)
-    return F.expr(f"unhex(sha2(to_json(array({texts})), 256))")
+    return [F.expr(f"string({quoted(name)}{' + 0D' if name in floats else ''})") for name in columns]
+
+
+def fingerprint(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A SHA-256 digest that is the same for rows equal in ``columns``, nulls equalling nulls."""
+    return F.unhex(F.sha2(F.to_json(F.array(*comparable_texts(df, columns))), 256))

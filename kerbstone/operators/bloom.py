@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from kerbstone.operators.execution import checkpoint
 
-# The broadcast never has more rows than this, each of two longs. More keys only bring more false positives.
-MAX_WORDS = 1 << 22
+# No filter is larger than this, which suits 50 million keys. More keys only bring more false positives.
+FILTER_BYTES_SETTING = "spark.kerbstone.filterBytes"
+FILTER_BYTES = 128 << 20
+WORDS_PER_ROW = 16
 KEYS_PER_WORD = 3
 BITS_PER_KEY = 4
 
@@ -19,23 +21,34 @@ class BloomFilter:
     """A blocked filter: all bits of a key lie in one 64-bit word, so that a probe is one broadcast join."""
 
     words: DataFrame
-    size: int
+    rows: int
 
     @classmethod
     def of(cls, df: DataFrame, key: Column, expected_keys: int) -> "BloomFilter":
-        size = min(MAX_WORDS, expected_keys // KEYS_PER_WORD + 1)
-        words = df.groupBy(_word(key, size).alias("_word")).agg(F.bit_or(_bits(key)).alias("_bits"))
-        return cls(checkpoint(words), size)
+        most_words = int(df.sparkSession.conf.get(FILTER_BYTES_SETTING, str(FILTER_BYTES))) // 8
+        rows = max(1, min(most_words, expected_keys // KEYS_PER_WORD) // WORDS_PER_ROW)
+        placed = df.select(_row(key, rows).alias("_filter_row"), _word(key).alias("word"), _bits(key).alias("bits"))
+        words = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(WORDS_PER_ROW))
+        return cls(checkpoint(placed.groupBy("_filter_row").agg(F.expr(f"array({words}) as _words"))), rows)
 
     def mark(self, df: DataFrame, key: Column, name: str) -> DataFrame:
         """Add ``name``: true for every row whose ``key`` is in the filter, and for a few others."""
-        probed = df.join(F.broadcast(self.words), _word(key, self.size) == F.col("_word"), "left")
-        found = F.bitwise_not("_bits").bitwiseAND(_bits(key)).eqNullSafe(0)
-        return probed.withColumn(name, found).drop("_word", "_bits")
+        probed = df.join(F.broadcast(self.words), _row(key, self.rows) == F.col("_filter_row"), "left")
+        found = F.bitwise_not(F.get("_words", _word(key))).bitwiseAND(_bits(key)).eqNullSafe(0)
+        return probed.withColumn(name, found).drop("_filter_row", "_words")
 
+    def split(self, df: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows whose ``key`` may be in the filter, and those whose key is not."""
+        marked = self.mark(df, key, "_passes")
+        return marked.where("_passes").drop("_passes"), marked.where("not _passes").drop("_passes")
 
-def _word(key: Column, size: int) -> Column:
-    return F.pmod(F.xxhash64(key, F.lit(0)), F.lit(size))
+
+def _row(key: Column, rows: int) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(0)), F.lit(rows))
+
+
+def _word(key: Column) -> Column:
+    return F.shiftrightunsigned(F.hash(key, F.lit(1)), 6 * BITS_PER_KEY) % WORDS_PER_ROW
 
 
 def _bits(key: Column) -> Column:

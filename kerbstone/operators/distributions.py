@@ -70,17 +70,17 @@ def _shortest_text(number: Column) -> Column:
 def histograms(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Equal-width bins, closed on the left, with their ``rows`` and ``density``; empty bins included."""
     spans = extents(df, columns)
-    edges, numbers = {}, {}
+    edges, numbers, areas = {}, {}, {}
     for name, (q1, _, q3) in exact_quantiles(df, spans, QUARTILES).items():
         span = spans[name]
         bins = _freedman_diaconis_bins(span, q3 - q1)
+        # The padding is added to differences, since added to a huge value it would round away.
         padding = 0.5 if span.low == span.high else 0.0
-        low, high = span.low - padding, span.high + padding
-        width = (high - low) / bins
-        edges[name] = [low + step * width for step in range(bins)] + [high]
-        numbers[name] = F.least(F.floor((F.col("value") - low + EDGE_TOLERANCE) / width), F.lit(bins - 1))
-    sizes = first_match((F.col("column_name") == name, span.n) for name, span in spans.items())
-    area = sizes * (F.col("upper_edge") - F.col("lower_edge"))
+        width = (span.high - span.low + 2 * padding) / bins
+        edges[name] = [span.low - padding + step * width for step in range(bins)] + [span.high + padding]
+        steps = (F.col("value") - span.low + (padding + EDGE_TOLERANCE)) / width
+        numbers[name], areas[name] = F.least(F.floor(steps), F.lit(bins - 1)), span.n * width
+    area = first_match((F.col("column_name") == name, area) for name, area in areas.items())
     return _count_bins(df, edges, numbers).withColumn("density", F.try_divide("rows", area))
 
 

@@ -8,11 +8,12 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from kerbstone.operators.scratch import write_and_reread
+from kerbstone.sources.paths import hadoop_path
 from kerbstone.workspace import new_folder, shared_folder
 
 SMALL_TABLE_SETTING = "spark.kerbstone.smallTableBytes"
@@ -31,8 +32,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def stash(df: DataFrame) -> DataFrame:
-    """As ``checkpoint``, but in Parquet, for a wide table of which later scans need only some columns."""
-    return write_and_reread(df, new_folder(df.sparkSession, "table"))
+    """As ``checkpoint``, but in Parquet, of which later scans read only their columns. It goes when Spark exits."""
+    folder = new_folder(df.sparkSession, "table")
+    stored = write_and_reread(df, folder)
+    file_system, path = hadoop_path(df.sparkSession, folder)
+    file_system.deleteOnExit(path)
+    return stored
 
 
 @dataclass(frozen=True)
@@ -100,14 +105,6 @@ def compile_separately(df: DataFrame) -> DataFrame:
     return df.observe(f"rows_{uuid.uuid4().hex}", F.count("*"))
 
 
-def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a table that must be small; fails, rather than truncates, if it is not."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"Found more than {limit:,} {what}")
-    return rows
-
-
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a DataFrame. They travel as Arrow, so reading them needs no Python worker."""
     if isinstance(schema, str):
@@ -117,9 +114,9 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.table(columns), schema)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+def concurrently(spark: SparkSession, *actions: Callable[[], object], at_most: int | None = None) -> list:
+    """Run independent Spark actions side by side, ``at_most`` so many at a time, and return their results in order."""
+    with ThreadPoolExecutor(at_most or len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

@@ -9,14 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import as_text
+from kerbstone.functions.columns import as_text, constant
 from kerbstone.functions.numbers import percent
-from kerbstone.operators.execution import collect_at_most, measure
+from kerbstone.operators.execution import measure
 from kerbstone.operators.ordering import first_rows, number_groups
 from kerbstone.operators.reshape import name_positions, to_cells
 
-MAX_CROSSTAB_LEVELS = 10_000
-
 
 def count_rows(df: DataFrame, *keys: Column | str) -> DataFrame:
     """``rows`` per combination of ``keys``, nulls included."""
@@ -57,6 +55,25 @@ def percent_within(*groups: str) -> Column:
     return percent("rows", F.sum("rows").over(Window.partitionBy(*groups)))
 
 
+def two_way_counts(df: DataFrame, pairs: Sequence[tuple[str, str, bool]]) -> DataFrame:
+    """For each (given column, other column, whether its nulls count): ``rows`` and ``given_percent`` per two values.
+
+    All pairs share one scan. Values become text, and a null given value is left out of its pair.
+    """
+    given, other = F.col("value.given_value"), F.col("value.other_value")
+    values = [F.struct(*pair[:2]).cast("struct<given_value string, other_value string>") for pair in pairs]
+    given_name, other_name, nulls_count = (F.get(F.lit(list(own)), "position") for own in zip(*pairs))
+    cells = to_cells(df, values).where(given.isNotNull() & (other.isNotNull() | nulls_count))
+    return count_rows(cells, "position", given, other).select(
+        given_name.alias("given_column"),
+        other_name.alias("other_column"),
+        "given_value",
+        "other_value",
+        "rows",
+        percent_within("position", "given_value").alias("given_percent"),
+    )
+
+
 def class_rate(counts: DataFrame, group: str, column: str, label: object) -> DataFrame:
     """Per ``group`` in which ``label`` occurs: ``rows`` with a class, ``class_rows`` and ``class_percent``."""
     hits = F.sum(F.when(F.col(column) == label, F.col("rows")))
@@ -65,15 +82,15 @@ def class_rate(counts: DataFrame, group: str, column: str, label: object) -> Dat
     return rates.where("class_rows > 0").withColumn("class_percent", percent("class_rows", "rows"))
 
 
-def crosstab(df: DataFrame, across: str, down: str) -> DataFrame:
+def crosstab(df: DataFrame, across: str, domain: Sequence, down: str) -> DataFrame:
     """``rows`` for every combination of the non-null values of two columns, 0 where there are none.
 
-    As in a pivot, ``across`` must have few values; ``down`` may have any number.
+    ``domain`` lists the values that ``across`` can take; ``down`` may have any number.
     """
     counts = measure(count_rows(df, across, down).dropna()).frame
-    levels = collect_at_most(counts.select(across).distinct(), MAX_CROSSTAB_LEVELS, f"values of {across}")
-    level_array = F.lit([level for (level,) in levels]).cast(f"array<{dict(counts.dtypes)[across]}>")
-    zeros = counts.select(down).distinct().select(F.explode(level_array).alias(across), down, F.lit(0))
+    levels = F.explode(constant(list(domain), f"array<{dict(counts.dtypes)[across]}>")).alias(across)
+    occurring = counts.where(F.col(across).isin(*domain)).select(across).distinct()
+    zeros = counts.select(down).distinct().select(levels, down, F.lit(0)).join(F.broadcast(occurring), across)
     return counts.union(zeros).groupBy(across, down).agg(F.sum("rows").alias("rows"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import any_of
 from kerbstone.functions.numbers import percent, total, total_if
+from kerbstone.operators.bloom import BloomFilter
 from kerbstone.operators.execution import Measured, checkpoint
 
 ROWS_PER_SALT = 1_000_000
@@ -26,6 +27,14 @@ def attach(facts: DataFrame, table: Measured, on: Sequence[str], how: str = "lef
     return _salted_join(facts, table.frame, list(on), how)
 
 
+def without_keys(df: DataFrame, keys: Measured, key: str) -> DataFrame:
+    """The rows whose ``key`` is not among ``keys``. However many those are, only likely matches are shuffled."""
+    if keys.is_small:
+        return df.join(keys.hinted, key, "left_anti")
+    candidates, others = BloomFilter.of(keys.frame, F.col(key), keys.rows).split(df, F.col(key))
+    return others.unionByName(candidates.join(keys.frame.hint("shuffle_hash"), key, "left_anti"))
+
+
 def _salted_join(facts: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
     if facts.isStreaming:
         salts = F.lit(STREAM_SALTS)

@@ -24,6 +24,10 @@ class Lookup:
     pairs: Measured
     entries: dict | None = None
 
+    @classmethod
+    def of(cls, pairs: Measured) -> "Lookup":
+        return cls(pairs, dict(pairs.frame.collect()) if pairs.is_small and pairs.rows <= INLINE_ROWS else None)
+
     def add(self, df: DataFrame, name: str, key: Column) -> DataFrame:
         """Set column ``name`` to the value for ``key``, or to null if there is none."""
         if self.entries is not None:
@@ -41,9 +45,11 @@ def named_lookups(table: Measured, names: Sequence[str]) -> dict[str, Lookup]:
     owner, key, value = table.frame.columns[:3]
     inline = {}
     if table.is_small:
-        pairs = F.when(F.count("*") <= INLINE_ROWS, F.collect_list(F.struct(key, value)))
-        found = {**dict.fromkeys(names, ()), **dict(table.frame.groupBy(owner).agg(pairs).collect())}
-        inline = {name: dict(own) for name, own in found.items() if own is not None}
+        sizes = dict(table.frame.groupBy(owner).count().collect()) if table.rows > INLINE_ROWS else {}
+        inline = {name: {} for name in names if sizes.get(name, 0) <= INLINE_ROWS}
+    if inline:
+        for row in table.frame.where(F.col(owner).isin(*inline)).select(owner, key, value).collect():
+            inline[row[owner]][row[key]] = row[value]
     return {
         name: Lookup(table.part(table.frame.where(F.col(owner) == name).select(key, value)), inline.get(name))
         for name in names

@@ -67,15 +67,16 @@ class GroupModes:
         return df.drop("_mode")
 
 
-def fit_modes(df: DataFrame, rules: Sequence[ModeRule]) -> GroupModes:
+def fit_modes(df: DataFrame, rules: Sequence[ModeRule], weight: str | None = None) -> GroupModes:
     """The mode per ``target_column`` and non-null ``group_value``; the smallest value wins a tie.
 
-    Rules share a scan unless one needs the fills of another.
+    Rules share a scan unless one needs the fills of another. A row counts ``weight`` times.
     """
     fitted = None
     for batch in _independent_batches(rules):
         voters = fitted.fill(df) if fitted else df
-        modes = GroupModes.from_table(measure(_count_votes(voters, batch)), batch)
+        votes = _count_votes(voters, batch, F.col(weight) if weight else F.lit(1))
+        modes = GroupModes.from_table(measure(votes), batch)
         fitted = fitted.then(modes) if fitted else modes
     return fitted
 
@@ -89,10 +90,11 @@ def _independent_batches(rules: Sequence[ModeRule]) -> list[list[ModeRule]]:
     return batches
 
 
-def _count_votes(df: DataFrame, rules: Sequence[ModeRule]) -> DataFrame:
+def _count_votes(df: DataFrame, rules: Sequence[ModeRule], weight: Column) -> DataFrame:
     cells = [cell for at, rule in enumerate(rules) for cell in (F.lit(at), rule.group, rule.known)]
-    votes = df.select(F.stack(F.lit(len(rules)), *cells).alias("position", "group_value", "value"))
-    tally = votes.dropna(subset=["group_value"]).groupBy(*votes.columns).agg(F.count("*").alias("rows"))
+    keys = "position", "group_value", "value"
+    votes = df.select(F.stack(F.lit(len(rules)), *cells).alias(*keys), weight.alias("rows"))
+    tally = votes.dropna(subset=["group_value"]).groupBy(*keys).agg(F.sum("rows").alias("rows"))
 
     known, rows = F.isnotnull("value"), F.col("rows")
     smallest_winner = F.min_by("value", F.when(known, F.struct(-rows, "value")))

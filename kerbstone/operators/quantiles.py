@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import constant
-from kerbstone.functions.numbers import is_finite
+from kerbstone.functions.numbers import finite, is_finite
 from kerbstone.operators.reshape import to_cells
 
 SLOTS = 8192
@@ -68,9 +68,22 @@ def exact_quantiles(
     return {name: [interpolate(name, place) for place in wanted] for name, wanted in places.items()}
 
 
-def equal_frequency_edges(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
+def extent_of(name: str) -> Column:
+    """An aggregate for a column's extent in each group of a scan that is made anyway; see ``merged_extents``."""
+    value = finite(name)
+    return F.struct(F.count(value).alias("n"), F.min(value).alias("low"), F.max(value).alias("high")).alias(name)
+
+
+def merged_extents(groups: DataFrame, columns: Sequence[str]) -> dict[str, Extent]:
+    merged = [F.struct(F.sum(f"{name}.n"), F.min(f"{name}.low"), F.max(f"{name}.high")) for name in columns]
+    return {name: Extent(*figures) for name, figures in zip(columns, groups.agg(*merged).first()) if figures[0]}
+
+
+def equal_frequency_edges(
+    df: DataFrame, columns: Sequence[str], bins: int, spans: Mapping[str, Extent] | None = None
+) -> dict[str, list[float]]:
     """The ``bins + 1`` edges, minimum and maximum included, of each column that has a finite value."""
-    spans = extents(df, columns)
+    spans = extents(df, columns) if spans is None else spans
     inner = exact_quantiles(df, spans, [Fraction(step, bins) for step in range(1, bins)])
     return {name: [span.low, *inner[name], span.high] for name, span in spans.items()}
 

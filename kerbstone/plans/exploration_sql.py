@@ -14,9 +14,13 @@ from counts
 """
 
 WEEKLY_ACCIDENTS = f"""
+with counted as (select {day()} as day, count(*) as accidents from accidents group by all),
+calendar as (
+    select unnest(range(new_year, new_year + interval 1 year, interval 1 day))::date as day
+    from (select distinct date_trunc('year', day) as new_year from counted))
 select year(day)::int as year, strftime(day, '%U')::int as week_number, min(day) as first_day, max(day) as last_day,
-       count(distinct day) as days, count(*) as accidents
-from (select {day()} as day from accidents) where day is not null group by all
+       count(*) as days_expected, count(accidents) as days, coalesce(sum(accidents), 0)::bigint as accidents
+from calendar left join counted using (day) group by all
 """
 
 ACCIDENTS_BY_HOUR_AND_SEVERITY = f"""

@@ -1,17 +1,18 @@
 """Filling road type, weather, surface, highway, area code and lighting, one method at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.bins import bin_number
+from kerbstone.functions.columns import any_of
 from kerbstone.operators.frequencies import count_changes
 from kerbstone.operators.hot_deck import HotDeck, fit_hot_deck
 from kerbstone.operators.missing import known_value
 from kerbstone.operators.modes import GroupModes, ModeRule, fit_modes
-from kerbstone.operators.quantiles import equal_frequency_edges
+from kerbstone.operators.quantiles import Extent, equal_frequency_edges
 from kerbstone.sources.files import parquet_writer, read_parquet
 from kerbstone.sources.tables import read_table
 from kerbstone.sources.versions import publish
@@ -30,6 +31,7 @@ __all__ = [
 ]
 
 LIGHTING = "light_conditions"
+GRID_AXES = ("latitude", "longitude")
 GRID_BINS = 10
 
 
@@ -59,8 +61,8 @@ class AreaGrid:
     modes: GroupModes
 
     @classmethod
-    def fit(cls, accidents: DataFrame) -> "AreaGrid":
-        edges = equal_frequency_edges(accidents, ["latitude", "longitude"], GRID_BINS)
+    def fit(cls, accidents: DataFrame, spans: Mapping[str, Extent] | None = None) -> "AreaGrid":
+        edges = equal_frequency_edges(accidents, GRID_AXES, GRID_BINS, spans)
         return cls(edges, fit_modes(_with_cell(accidents, edges), _BY_CELL))
 
     def fill(self, accidents: DataFrame, count_as: str | None = None) -> DataFrame:
@@ -80,10 +82,14 @@ def known_lighting() -> Column:
     return known_value(LIGHTING, PLACEHOLDERS[LIGHTING])
 
 
-def fit_lighting_deck(accidents: DataFrame) -> HotDeck:
-    """Unknown lighting is known to be darkness, so the donors are the complete night-time accidents."""
-    required = [name for name in accidents.columns if name not in FILLED_BEFORE_LIGHTING]
-    return fit_hot_deck(accidents.where(known_lighting() != "Daylight").dropna(subset=required), LIGHTING)
+def donor_lighting(accidents: DataFrame) -> Column:
+    """Unknown lighting is known to be darkness, so the donors are the night-time accidents without a null."""
+    has_null = any_of(F.isnull(name) for name in accidents.columns if name not in FILLED_BEFORE_LIGHTING)
+    return F.when((known_lighting() != "Daylight") & ~has_null, F.col(LIGHTING))
+
+
+def fit_lighting_deck(accidents: DataFrame, counted: DataFrame | None = None) -> HotDeck:
+    return fit_hot_deck(accidents.select(donor_lighting(accidents).alias(LIGHTING)), LIGHTING, counted)
 
 
 def fill_lighting(accidents: DataFrame, deck: HotDeck, seed: int) -> DataFrame:
@@ -117,7 +123,7 @@ def impute_area_by_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area codes, filled with the most frequent one in the accident's cell of a grid of coordinate deciles."""
     accidents = read_table(spark, data_dir, "accidents")
     grid = AreaGrid.fit(accidents)
-    bins = [_grid_bin(axis, grid.edges).alias(f"{axis}_bin") for axis in ("latitude", "longitude")]
+    bins = [_grid_bin(axis, grid.edges).alias(f"{axis}_bin") for axis in GRID_AXES]
     return _area_fills(grid.fill(accidents, "fills"), bins)
 
 

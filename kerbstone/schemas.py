@@ -63,6 +63,7 @@ TYPED_ACCIDENTS = _schema(**{**_ACCIDENT_COLUMNS, "accident_date": DateType()})
 ACCIDENT_FEED = _schema(report_id=LONG, reported_at=TimestampType(), **_ACCIDENT_COLUMNS)
 ACCIDENT_LINES = _schema(file_name=TEXT, line_no=LONG, line_text=TEXT)
 CODE_LOOKUP = _schema(column_name=TEXT, raw_value=TEXT, code=INT)
+INDICATOR_LEVELS = _schema(indicator_name=TEXT, column_name=TEXT, raw_value=TEXT, is_baseline=INT)
 ENGLAND_DEPRIVATION = _schema(
     lsoacode=TEXT,
     area_name=TEXT,
@@ -79,9 +80,11 @@ _NON_INTEGER_FEATURES = {
     "longitude": DOUBLE,
     "latitude": DOUBLE,
     "education_deprivation_score": DOUBLE,
+    "mood_indicator": DOUBLE,
+    "mood_category": TEXT,
 }
 
 
 def feature_schema(names: list[str]) -> StructType:
-    """Types of a feature table. Its indicator columns depend on the data, so the names are given."""
+    """Types of a feature file that came without a schema. Its indicators depend on the data, so the names are given."""
     return StructType([StructField(name, _NON_INTEGER_FEATURES.get(name, INT)) for name in names])

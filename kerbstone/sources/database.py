@@ -3,22 +3,29 @@
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
-from urllib.parse import urlparse
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import float_columns, quoted
 from kerbstone.functions.numbers import finite
+from kerbstone.operators.execution import concurrently
+from kerbstone.operators.scratch import Scratch
 from kerbstone.session import default_settings
+from kerbstone.sources.paths import hadoop_path
 from kerbstone.workspace import new_folder, runs_in_one_process
 
 DATABASE_SETTINGS = "spark.kerbstone.database."
 JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 LOAD_ATTEMPTS = 3
+SLICE = "load_slice"
+# PostgreSQL keeps the first 63 bytes of a name, fewer than the other common databases.
+NAME_BYTES = 63
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +34,8 @@ class Database:
     """One schema of a database. It is reached as a Spark catalog, so Spark speaks its SQL dialect.
 
     ``properties`` are JDBC options such as ``user`` and ``password``. At most ``connections`` tasks
-    work on a table at a time. Table names are plain SQL names, whose case does not matter.
+    work on a table at a time, and no transaction has more than ``slice_rows`` rows. Table names are plain
+    SQL names, whose case does not matter.
     """
 
     def __init__(
@@ -37,10 +45,12 @@ class Database:
         schema: str,
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
+        slice_rows: int = 500_000,
     ):
         options = {"url": url, "batchsize": "10000", "fetchsize": "10000", **(properties or {})}
-        self._spark, self._connections = spark, connections
-        self._catalog, self._schema = f"database_{uuid.uuid4().hex}", quoted(schema)
+        self._spark, self._connections, self._slice_rows = spark, connections, slice_rows
+        self._catalog, self._schema = f"database_{uuid.uuid4().hex}", schema
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
         prefix = f"spark.sql.catalog.{self._catalog}"
         settings = {prefix: JDBC_CATALOG, **{f"{prefix}.{option}": value for option, value in options.items()}}
         # A session keeps a catalog once it has used it, so the password need not stay in the settings.
@@ -49,27 +59,36 @@ class Database:
 
     def tables(self) -> dict[str, str]:
         """The name under which each table is stored, by that name in lower case."""
-        listing = self._spark.sql(f"SHOW TABLES IN {self._catalog}.{self._schema}")
+        listing = self._spark.sql(f"SHOW TABLES IN {self._catalog}.{quoted(self._schema)}")
         return {row.tableName.lower(): row.tableName for row in listing.collect()}
 
     def load_if_absent(self, df: DataFrame, table: str) -> bool:
         """Create and fill ``table``, or leave it untouched if it exists. Returns whether it was created.
 
-        Rows go to a staging table, which takes the real name only once the database holds exactly as many
-        as were sent, so a stop midway never leaves a table that a retry would skip. A task whose executor
-        is lost just after it commits runs twice; the count shows that, and the load starts afresh.
-        NaN and the infinities, which not every database accepts, are stored as null.
+        The whole cluster prepares the rows as slices, which then go to a staging table one transaction each.
+        A slice that fails, or that a retried task commits twice, is found by its count and loaded again. The
+        table takes its real name only when all counts are right, so a stop never leaves one that a retry would
+        skip. NaN and the infinities are stored as null, and columns are named as ``portable_names`` says.
         """
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", table):
             raise ValueError(f"{table!r} is not a plain SQL name")
         if table.lower() in self.tables():
             return False
-        storable = df.withColumns({name: finite(name) for name in float_columns(df)}).coalesce(self._connections)
-        for _ in range(LOAD_ATTEMPTS):
-            if self._load_through_staging(storable, table):
-                return True
-            log.warning("%s did not receive as many rows as were sent", table)
-        raise RuntimeError(f"{table} received the wrong number of rows in each of {LOAD_ATTEMPTS} attempts")
+        storable = df.toDF(*portable_names(df.columns))
+        storable = storable.withColumns({name: finite(name) for name in float_columns(storable)})
+        staging = self._qualified(stored_name := f"loading_{uuid.uuid4().hex}")
+        with Scratch(self._spark) as scratch:
+            folder = scratch.path()
+            storable.write.option("maxRecordsPerFile", self._slice_rows).parquet(folder)
+            prepared = self._spark.read.schema(storable.schema).parquet(folder)
+            try:
+                prepared.limit(0).withColumn(SLICE, F.lit(0)).writeTo(staging).create()
+                self._load_slices(prepared, stored_name)
+                self._spark.sql(f"ALTER TABLE {staging} DROP COLUMN {SLICE}")
+                self._spark.sql(f"ALTER TABLE {staging} RENAME TO {quoted(self._schema)}.{table}")
+            finally:
+                self._spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        return True
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """The table's rows, fetched in parallel ranges of the integer column ``split_by`` if one is given."""
@@ -83,21 +102,61 @@ class Database:
                 options.update(partitionColumn=split_by, lowerBound=low, upperBound=high + 1, numPartitions=ranges)
         return self._spark.read.options(**options).table(name)
 
-    def _load_through_staging(self, df: DataFrame, table: str) -> bool:
-        staging = self._qualified(f"loading_{uuid.uuid4().hex}")
-        sent, renamed = Observation(), False
-        try:
-            df.observe(sent, F.count("*").alias("rows")).writeTo(staging).create()
-            if self._spark.table(staging).count() == sent.get["rows"]:
-                self._spark.sql(f"ALTER TABLE {staging} RENAME TO {self._schema}.{table}")
-                renamed = True
-        finally:
-            if not renamed:
-                self._spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        return renamed
+    def _load_slices(self, prepared: DataFrame, stored_name: str) -> None:
+        staging, files, sizes = self._qualified(stored_name), sorted(prepared.inputFiles()), {}
+
+        def send(number: int) -> Exception | None:
+            rows = self._spark.read.schema(prepared.schema).parquet(files[number]).coalesce(1)
+            sizes[number] = rows.count()
+            try:
+                rows.withColumn(SLICE, F.lit(number)).writeTo(staging).append()
+            except (Py4JJavaError, PySparkException) as error:
+                return error
+            return None
+
+        waiting = list(range(len(files)))
+        for _ in range(LOAD_ATTEMPTS):
+            sendings = [partial(send, number) for number in waiting]
+            errors = concurrently(self._spark, *sendings, at_most=self._connections)
+            stored = dict(self._spark.table(staging).groupBy(SLICE).count().collect())
+            waiting = [number for number in waiting if stored.get(number, 0) != sizes[number]]
+            if not waiting:
+                return
+            log.warning("%d of %d slices did not arrive exactly once", len(waiting), len(files))
+            self._delete_slices(stored_name, waiting)
+        raise RuntimeError(f"Slices {waiting} failed {LOAD_ATTEMPTS} times") from next(filter(None, errors), None)
+
+    def _delete_slices(self, stored_name: str, numbers: Sequence[int]) -> None:
+        """Spark cannot delete over JDBC, but it runs a statement of the caller's before a read."""
+        quote = self._dialect.quoteIdentifier
+        table, listed = f"{quote(self._schema)}.{quote(stored_name)}", ", ".join(map(str, numbers))
+        statement = f"DELETE FROM {table} WHERE {quote(SLICE)} IN ({listed})"
+        reader = self._spark.read.option("sessionInitStatement", statement)
+        reader.table(self._qualified(stored_name)).select(SLICE).first()
 
     def _qualified(self, stored_name: str) -> str:
-        return f"{self._catalog}.{self._schema}.{quoted(stored_name)}"
+        return f"{self._catalog}.{quoted(self._schema)}.{quoted(stored_name)}"
+
+
+def portable_names(names: Sequence[str]) -> list[str]:
+    """Column names that any database accepts and keeps apart. Ordinary ones stay as they are.
+
+    Unusual characters become underscores, long names are cut, and those that then differ only in case are numbered.
+    """
+    portable, taken = [], {SLICE}
+    for name in names:
+        base, number = re.sub(r"[^\w +()/-]", "_", name), 1
+        candidate = _cut(base, NAME_BYTES)
+        while candidate.upper().casefold() in taken:
+            number += 1
+            candidate = f"{_cut(base, NAME_BYTES - len(str(number)) - 1)}_{number}"
+        taken.add(candidate.upper().casefold())
+        portable.append(candidate)
+    return portable
+
+
+def _cut(name: str, size: int) -> str:
+    return name.encode()[:size].decode(errors="ignore").strip()
 
 
 def configured_database(spark: SparkSession) -> Database | None:
@@ -116,26 +175,30 @@ def configured_database(spark: SparkSession) -> Database | None:
     return Database(spark, url, schema, settings, int(connections))
 
 
-def open_database(spark: SparkSession, given: Database | None = None) -> AbstractContextManager[Database]:
-    """The ``given`` database, else the configured one, else an embedded one."""
+def open_database(
+    spark: SparkSession, given: Database | None = None, folder: str | None = None
+) -> AbstractContextManager[Database]:
+    """The ``given`` database, else the configured one, else an embedded one in ``folder``."""
     database = given or configured_database(spark)
-    return nullcontext(database) if database else embedded_database(spark)
+    return nullcontext(database) if database else embedded_database(spark, folder)
 
 
 @contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """A new, empty Derby database inside the Spark process, for trials and tests; no server is started.
+def embedded_database(spark: SparkSession, folder: str | None = None) -> Iterator[Database]:
+    """The Derby database in ``folder``, or a new one, inside the Spark process; no server is started.
 
-    Only its own process can see it, so it is of no use on a cluster.
+    It serves trials and tests. Only its own process can see it, so it is of no use on a cluster.
     """
-    folder = urlparse(new_folder(spark, "database"))
-    if not runs_in_one_process(spark) or folder.scheme not in ("", "file"):
+    file_system, path = hadoop_path(spark, folder or new_folder(spark, "database"))
+    if not runs_in_one_process(spark) or file_system.getScheme() != "file":
         raise RuntimeError(f"Set {DATABASE_SETTINGS}url to a database that every executor can reach")
-    log.info("No %surl is set; using an embedded database in %s", DATABASE_SETTINGS, folder.path)
+    local_path = file_system.makeQualified(path).toUri().getPath()
+    log.info("No %surl is set; using an embedded database in %s", DATABASE_SETTINGS, local_path)
     java = spark._jvm.java
     # Otherwise Derby leaves its log in the working directory.
-    java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder.path}.log")
-    url = f"jdbc:derby:{folder.path}"
+    java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{local_path}.log")
+    file_system.mkdirs(path.getParent())
+    url = f"jdbc:derby:{local_path}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
         yield Database(spark, url, "APP", connections=4)

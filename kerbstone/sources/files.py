@@ -1,15 +1,19 @@
-"""CSV and Parquet files. Readers accept plain paths and versioned tables; writers go to ``publish``."""
+"""CSV and Parquet files. Readers accept plain paths and versioned tables; writers go to ``publish`` or ``export``."""
 
+import json
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from kerbstone.functions.columns import any_of, columns_of_type, quoted
 from kerbstone.operators.validation import require_columns
-from kerbstone.sources.paths import first_file_name
-from kerbstone.sources.versions import Writer, resolve
+from kerbstone.sources.parts import PartedTable
+from kerbstone.sources.paths import first_file_name, read_text, write_text
+from kerbstone.sources.versions import MARKED, UNMARKED, Writer, mark_complete, resolve
 
 # RFC 4180 quoting and no trimming. Spark's defaults escape with a backslash, lose NUL characters inside
 # quotes and, on writing, drop the trailing spaces that belong to some labels.
@@ -22,17 +26,27 @@ CSV_DIALECT = {
 }
 # A file that is compressed or may have line breaks in its values is read by one task, so none gets large.
 CSV_FILE_ROWS = 1_000_000
-_NONCHARACTER = chr(0xFFFF)
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Beside a CSV table: its schema, and whether any record spans lines.
+CSV_LAYOUT = "_layout.json"
 
 
 def csv_writer(df: DataFrame, compression: str | None = None, encoding: str = "UTF-8") -> Writer:
-    writer = df.write.options(**CSV_DIALECT, **_MARK_SUCCESS, maxRecordsPerFile=CSV_FILE_ROWS)
-    return partial(writer.csv, compression=compression, encoding=encoding)
+    def write(path: str) -> None:
+        texts, seen = [F.col(quoted(name)) for name in columns_of_type(df, "string")], Observation()
+        has_break = any_of(text.contains(ending) for text in texts for ending in "\r\n")
+        writer = df.observe(seen, F.count_if(has_break).alias("breaks")).write
+        writer.options(**CSV_DIALECT, **UNMARKED, maxRecordsPerFile=CSV_FILE_ROWS)
+        writer.csv(path, compression=compression, encoding=encoding)
+        multi_line = seen.get["breaks"] > 0 or any(ending in name for name in df.columns for ending in "\r\n")
+        layout = {"schema": df.schema.jsonValue(), "multi_line": multi_line}
+        write_text(df.sparkSession, f"{path}/{CSV_LAYOUT}", json.dumps(layout))
+        mark_complete(df.sparkSession, path)
+
+    return write
 
 
 def parquet_writer(df: DataFrame, compression: str | None = None) -> Writer:
-    return partial(df.write.options(**_MARK_SUCCESS).parquet, compression=compression)
+    return partial(df.write.options(**MARKED).parquet, compression=compression)
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
@@ -41,22 +55,35 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(resolve(spark, path))
+    folder = resolve(spark, path)
+    if folder != path and (parted := PartedTable.open(spark, path)):
+        return parted.read()
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(folder)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.csv(resolve(spark, path), **CSV_DIALECT).columns
 
 
-def read_saved_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def saved_csv_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema that ``csv_writer`` saved, or None if the table comes from elsewhere."""
+    layout = _csv_layout(spark, path)
+    return StructType.fromJson(layout["schema"]) if layout else None
+
+
+def read_saved_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
     """Read back exactly what ``csv_writer`` wrote, line breaks and empty texts included.
 
-    Another header, or a value that does not fit its type, is an error rather than a null.
+    Files are split between tasks unless a record spans lines; for a table from elsewhere, ``multi_line``
+    says whether one may. Another header, or a value that does not fit its type, is an error rather than a null.
     """
-    # With a null marker that no text equals, a bare empty field is null and a quoted one is empty text.
-    exact = {"multiLine": True, "nullValue": _NONCHARACTER, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.csv(resolve(spark, path), schema, **CSV_DIALECT, **exact)
+    options = {
+        "multiLine": _csv_layout(spark, path).get("multi_line", multi_line),
+        # With a null marker that no text equals, a bare empty field is null and a quoted one is empty text.
+        "nullValue": uuid.uuid4().hex,
+        "maxColumns": len(schema) + 1,
+    }
+    return spark.read.csv(resolve(spark, path), schema, enforceSchema=False, mode="FAILFAST", **CSV_DIALECT, **options)
 
 
 def read_csv_columns(
@@ -66,19 +93,33 @@ def read_csv_columns(
     aliases: Mapping[str, str] | None = None,
     encoding: str = "UTF-8",
     multi_line: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Pick the declared columns by header name from a delivered file, whatever else it has.
 
     ``aliases`` maps other headers to declared names. Only an empty field is null, along with a number
-    that cannot be read. ``multi_line`` allows line breaks in values, but makes a file one task.
+    that cannot be read. If ``strict``, such a number is an error, as are a fraction in an integer column,
+    broken quoting and a line with too few or too many fields. ``multi_line`` allows line breaks in
+    values, but makes a file one task.
     """
-    options = {"encoding": encoding, "multiLine": multi_line, "enforceSchema": False}
-    texts = spark.read.csv(resolve(spark, path), **CSV_DIALECT, **options).withColumnsRenamed(dict(aliases or {}))
+    reader = spark.read.options(**CSV_DIALECT, encoding=encoding, multiLine=multi_line, enforceSchema=False)
+    if strict:
+        reader.options(mode="FAILFAST", columnPruning=False, unescapedQuoteHandling="RAISE_ERROR")
+    texts = reader.csv(resolve(spark, path)).withColumnsRenamed(dict(aliases or {}))
     require_columns(texts.columns, schema.names, path)
-    # Through double, because a column of integers with gaps is often exported as '4.0'.
-    numbers = {
-        field.name: F.col(field.name).try_cast("double").try_cast(field.dataType)
-        for field in schema
-        if not isinstance(field.dataType, StringType)
-    }
+    numbers = {field.name: _number(field, strict) for field in schema if not isinstance(field.dataType, StringType)}
     return texts.select(*schema.names).withColumns(numbers)
+
+
+def _number(field: StructField, strict: bool) -> Column:
+    # Through double, because a column of integers with gaps is often exported as '4.0'.
+    text = F.col(field.name)
+    number = text.try_cast("double").try_cast(field.dataType)
+    if not strict:
+        return number
+    complaint = F.raise_error(F.concat(F.lit(f"{field.name} is not of type {field.dataType.simpleString()}: "), text))
+    return F.when(text.isNull() | (number == text.try_cast("double")), number).otherwise(complaint)
+
+
+def _csv_layout(spark: SparkSession, path: str) -> dict:
+    return json.loads(read_text(spark, f"{resolve(spark, path)}/{CSV_LAYOUT}") or "{}")

@@ -1,6 +1,7 @@
-"""Looking at paths on any file system that Spark can read."""
+"""Paths on any file system that Spark can read."""
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -27,6 +28,34 @@ def first_file_name(spark: SparkSession, pattern: str) -> str:
     return ""
 
 
+def exists(spark: SparkSession, path: str, as_folder: bool = False) -> bool:
+    file_system, parsed = hadoop_path(spark, path)
+    return file_system.isDirectory(parsed) if as_folder else file_system.exists(parsed)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small bookkeeping file, or None if there is none."""
+    file_system, parsed = hadoop_path(spark, path)
+    if not file_system.exists(parsed):
+        return None
+    with closing(file_system.open(parsed)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small bookkeeping file; it is an error if it exists."""
+    file_system, parsed = hadoop_path(spark, path)
+    with closing(file_system.create(parsed, False)) as stream:
+        stream.write(text.encode())
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    (file_system, source), (_, target) = hadoop_path(spark, path), hadoop_path(spark, new_path)
+    file_system.mkdirs(file_system.makeQualified(target).getParent())
+    if not file_system.rename(source, target):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The file system that holds ``path``, and the path in the form that it takes."""
     parsed = spark._jvm.org.apache.hadoop.fs.Path(path)

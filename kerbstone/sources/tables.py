@@ -2,11 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbstone import schemas
 from kerbstone.functions.dates import DAY_FIRST
 from kerbstone.operators.validation import conform
-from kerbstone.sources.files import csv_header, is_parquet, read_csv_columns, read_parquet, read_saved_csv
+from kerbstone.sources.files import (
+    csv_header,
+    is_parquet,
+    read_csv_columns,
+    read_parquet,
+    read_saved_csv,
+    saved_csv_schema,
+)
+from kerbstone.vocabulary import KEY
 
 # The feature table is absent here because its columns depend on the data it was made from.
 DECLARED_SCHEMAS = {
@@ -14,6 +23,7 @@ DECLARED_SCHEMAS = {
     "accident_feed": schemas.ACCIDENT_FEED,
     "accident_lines": schemas.ACCIDENT_LINES,
     "code_lookup": schemas.CODE_LOOKUP,
+    "indicator_levels": schemas.INDICATOR_LEVELS,
     "england_deprivation": schemas.ENGLAND_DEPRIVATION,
     "wales_deprivation": schemas.WALES_DEPRIVATION,
     "area_mood": schemas.AREA_MOOD,
@@ -33,10 +43,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_accidents(spark: SparkSession, path: str, date_layout: str = DAY_FIRST) -> DataFrame:
     """Raw accidents with exactly the declared columns; fails if one is absent or has another type.
 
-    A table that intake wrote will do as well: its dates become text in ``date_layout`` again.
+    A CSV line that is misshapen, has no key or holds an unreadable number fails the job; ``ingest_lines``
+    quarantines such lines instead. The table that it writes will do here: its dates become text in
+    ``date_layout`` again.
     """
     if not is_parquet(spark, path):
-        return read_csv_columns(spark, path, schemas.ACCIDENTS, ACCIDENT_ALIASES)
+        accidents = read_csv_columns(spark, path, schemas.ACCIDENTS, ACCIDENT_ALIASES, strict=True)
+        return accidents.withColumn(KEY, F.coalesce(KEY, F.raise_error(F.lit(f"A line of {path} has no {KEY}"))))
     accidents = read_parquet(spark, path)
     if ("accident_date", "date") in accidents.dtypes:
         accidents = accidents.withColumn("accident_date", F.date_format("accident_date", date_layout))
@@ -46,10 +59,19 @@ def read_accidents(spark: SparkSession, path: str, date_layout: str = DAY_FIRST)
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     if is_parquet(spark, path):
         return read_parquet(spark, path)
-    return read_saved_csv(spark, path, schemas.feature_schema(csv_header(spark, path)))
+    schema = saved_csv_schema(spark, path) or schemas.feature_schema(csv_header(spark, path))
+    return read_saved_csv(spark, path, schema, multi_line=False)
 
 
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:
+    return _read_declared(spark, path, schemas.CODE_LOOKUP)
+
+
+def read_indicator_levels(spark: SparkSession, path: str) -> DataFrame:
+    return _read_declared(spark, path, schemas.INDICATOR_LEVELS)
+
+
+def _read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if is_parquet(spark, path):
-        return conform(read_parquet(spark, path), schemas.CODE_LOOKUP, path)
-    return read_saved_csv(spark, path, schemas.CODE_LOOKUP)
+        return conform(read_parquet(spark, path), schema, path)
+    return read_saved_csv(spark, path, schema)

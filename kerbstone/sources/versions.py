@@ -6,24 +6,31 @@ write that stops midway is never seen, a table can be rewritten from itself, and
 deleted. Superseded versions are left to the storage's retention rules. One job writes a table at a time.
 """
 
+import hashlib
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from kerbstone.operators.execution import concurrently
-from kerbstone.sources.paths import matching_paths
+from kerbstone.sources.paths import matching_paths, write_text
 
 Writer = Callable[[str], None]
 
+# Write options for an output that has more to add before ``mark_complete``, and for one that has not.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+MARKED = dict.fromkeys(UNMARKED, "true")
+
 _VERSION_GLOB = "v" + "[0-9]" * 8 + "-*"
 
 
-def complete_versions(spark: SparkSession, table: str) -> dict[int, str]:
-    """The folder of each complete version by its number, ascending. A repeated number counts once."""
-    names = [marker.split("/")[-2] for marker in matching_paths(spark, f"{table}/{_VERSION_GLOB}/_SUCCESS")]
+def complete_versions(spark: SparkSession, table: str, only: int | None = None) -> dict[int, str]:
+    """The folder of each complete version, or ``only`` of one, by ascending number. A repeated number counts once."""
+    pattern = _VERSION_GLOB if only is None else f"v{only:08d}-*"
+    names = [marker.split("/")[-2] for marker in matching_paths(spark, f"{table}/{pattern}/_SUCCESS")]
     return {int(re.match(r"v(\d+)", name)[1]): f"{table}/{name}" for name in names}
 
 
@@ -46,14 +53,31 @@ def version_name(number: int) -> str:
     return f"v{number:08d}-{uuid.uuid4().hex[:12]}"
 
 
-def publish(spark: SparkSession, writers: Mapping[str, Writer]) -> None:
-    """Write a new version of each table, side by side and under one name that ties them together."""
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    write_text(spark, f"{folder}/_SUCCESS", "")
+
+
+def input_stamp(spark: SparkSession, paths: Sequence[str], settings: Sequence = ()) -> str:
+    """A short text that changes when an input gets a new version, any of its files changes, or a setting does."""
+    versions = [current_version(spark, path) for path in paths]
+    state = [[version and version.split("/")[-1] for version in versions], *settings]
+    if plain := [path for path, version in zip(paths, versions) if not version]:
+        files = spark.read.load(plain, "binaryFile", recursiveFileLookup=True)
+        state += files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+
+
+def publish(spark: SparkSession, writers: Mapping[str, Writer], made_from: str = "") -> None:
+    """Write a new version of each table, side by side and under one name that ties them together.
+
+    The name ends in ``made_from``, the ``input_stamp`` of what the tables are computed from.
+    """
     numbers = [number for table in writers for number in complete_versions(spark, table)]
-    name = version_name(max(numbers, default=0) + 1)
+    name = version_name(max(numbers, default=0) + 1) + (made_from and f"-{made_from}")
     concurrently(spark, *[partial(write, f"{table}/{name}") for table, write in writers.items()])
 
 
-def published_together(spark: SparkSession, *tables: str) -> bool:
-    """Whether the current versions of all the tables come from one ``publish`` that ran to its end."""
-    currents = [current_version(spark, table) for table in tables]
-    return None not in currents and len({current.split("/")[-1] for current in currents}) == 1
+def published_together(spark: SparkSession, *tables: str, made_from: str = "") -> bool:
+    """Whether the current versions of all the tables come from one finished ``publish``, with this stamp."""
+    names = {(current_version(spark, table) or "").split("/")[-1] for table in tables}
+    return len(names) == 1 and all(name and name.endswith(made_from) for name in names)

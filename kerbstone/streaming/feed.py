@@ -25,22 +25,27 @@ def read_feed(spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_B
     return reader.option("maxFileAge", "36500d").parquet(f"{parent}{slash}{{{name}}}")
 
 
-def feed_in(spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    return read_feed(spark, table_path(data_dir, "accident_feed"), max_batch_bytes)
+def feed_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_feed(spark, table_path(data_dir, "accident_feed"))
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per value of ``keys``, over the whole life of the stream.
+    """One row per value of ``keys``, over the whole life of the stream."""
+    return thinned(stream, keys).dropDuplicates(list(keys))
 
-    Streaming ``dropDuplicates`` has no partial step, so a flood of copies would all go to one task.
-    Each task therefore thins its own copies before the shuffle.
+
+def thinned(stream: DataFrame, keys: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
+    """Keep one row per value of ``keys`` in each Arrow batch: the first, or the one that is ``greatest``.
+
+    Stateful operators have no partial step, so without this a flood of rows on one key would all go to one task.
     """
-    keys = list(keys)
+    keys, order = list(keys), [(name, "descending") for name in greatest]
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.sort_by(order) if order else batch
             numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"]
             yield batch.take(firsts.combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(thin, stream.schema)

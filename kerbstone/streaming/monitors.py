@@ -3,15 +3,18 @@
 The ``keep_*`` functions take a stream of reports from any source, and return their table once they have caught up.
 """
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kerbstone.functions.columns import fingerprint
 from kerbstone.functions.dates import parse_day, utc_day, week_start
-from kerbstone.operators.execution import measure
 from kerbstone.operators.missing import missing_flags
 from kerbstone.operators.upsert import latest_per_key
-from kerbstone.streaming.feed import feed_in, first_sightings
+from kerbstone.streaming.feed import feed_in, first_sightings, thinned
 from kerbstone.streaming.sinks import for_each_batch, read_batches, read_last_batch, write_batch
 from kerbstone.vocabulary import AREA, CASUALTIES, ID_COLUMNS, KEY, PLACEHOLDERS, REPORT_ORDER, SEVERITY
 from kerbstone.workspace import new_folder
@@ -30,8 +33,6 @@ GAP_COUNTS = {
     AREA: "no_area",
 }
 MONTHLY_SCHEMA = f"accident_month string, {SEVERITY} string, accidents bigint, casualties bigint"
-# Each batch of the monthly counts scans their history once, so a backlog is best taken in few batches.
-MONTHLY_BATCH_BYTES = 4 << 40
 
 
 def stream_missing_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,8 +47,7 @@ def stream_double_entries(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_monthly_severity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accidents and casualties by month and severity, each accident counted once by its latest report."""
-    feed = feed_in(spark, data_dir, MONTHLY_BATCH_BYTES)
-    return keep_monthly_counts(feed, output_dir or new_folder(spark, "monthly-severity"))
+    return keep_monthly_counts(feed_in(spark, data_dir), output_dir or new_folder(spark, "monthly-severity"))
 
 
 def keep_weekly_gaps(feed: DataFrame, output_dir: str) -> DataFrame:
@@ -90,40 +90,46 @@ def keep_double_entries(feed: DataFrame, output_dir: str) -> DataFrame:
 
 
 def keep_monthly_counts(feed: DataFrame, output_dir: str) -> DataFrame:
-    """Count each accident by its latest report, so that a correction moves it from one group to another."""
+    """Count each accident by its latest report, so that a correction moves it from one group to another.
+
+    A batch touches the state of its own accidents and the totals of the batch before, never the history.
+    """
+    spark, table = feed.sparkSession, f"{output_dir}/table"
     month = F.substring(parse_day("accident_date").cast("string"), 1, 7)
     reports = feed.select(
         KEY,
-        *REPORT_ORDER,
+        F.unix_micros("reported_at").alias("reported_at"),
+        "report_id",
         F.coalesce(month, F.lit(UNKNOWN)).alias("accident_month"),
         F.coalesce(SEVERITY, F.lit(UNKNOWN)).alias(SEVERITY),
         F.coalesce(CASUALTIES, F.lit(0)).cast("long").alias("casualties"),
     )
-    for_each_batch(reports, "append", lambda batch, number: _update_counts(batch, number, output_dir), output_dir)
-    return read_last_batch(feed.sparkSession, f"{output_dir}/table", MONTHLY_SCHEMA)
 
+    def add_to_totals(moves: DataFrame, number: int) -> None:
+        entries = read_last_batch(moves.sparkSession, table, MONTHLY_SCHEMA, before=number).union(moves)
+        totals = entries.groupBy("accident_month", SEVERITY).sum().toDF(*entries.columns)
+        write_batch(totals.where("accidents > 0"), table, number)
 
-def _update_counts(batch: DataFrame, number: int, output_dir: str) -> None:
-    """Take the batch's accidents out of the groups they were counted in, and put them in their present ones.
+    for_each_batch(_moves(reports), "append", add_to_totals, output_dir)
+    return read_last_batch(spark, table, MONTHLY_SCHEMA)
 
-    A streaming aggregate cannot retract a row, so what was counted is kept in a narrow ``history``
-    table. Only earlier batches are read, which makes replaying this one harmless.
+
+def _moves(reports: DataFrame) -> DataFrame:
+    """Plus one for an accident's newest report, and minus one for the report that it supersedes.
+
+    A streaming aggregate cannot retract a row, so the report that was counted is kept as the accident's state.
     """
-    spark, history, table = batch.sparkSession, f"{output_dir}/history", f"{output_dir}/table"
-    arrived = measure(latest_per_key(batch, KEY, REPORT_ORDER))
-    keys = arrived.part(arrived.frame.select(KEY))
-    # The history has at most one row per accident and batch, so no key is hot.
-    earlier = read_batches(spark, history, batch.schema, before=number).join(keys.hinted, KEY, "left_semi")
-    counted = measure(latest_per_key(earlier, KEY, REPORT_ORDER)).frame
-    current = latest_per_key(counted.unionByName(arrived.frame), KEY, REPORT_ORDER)
-
-    def signed(accidents: DataFrame, sign: int) -> DataFrame:
-        return accidents.selectExpr("accident_month", SEVERITY, f"{sign} as accidents", f"{sign} * casualties")
-
-    so_far = read_last_batch(spark, table, MONTHLY_SCHEMA, before=number)
-    entries = so_far.union(signed(counted, -1)).union(signed(current, 1))
-    counts = entries.groupBy("accident_month", SEVERITY).agg(
-        F.sum("accidents").alias("accidents"), F.sum("casualties").alias("casualties")
+
+    def supersede(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        newest = max(tuple(row[1:]) for chunk in chunks for row in chunk.to_numpy().tolist())
+        counted = state.getOption
+        if counted is None or newest > counted:
+            state.update(newest)
+            signed = [(1, newest), (-1, counted)] if counted else [(1, newest)]
+            moves = [(month, severity, sign, sign * casualties) for sign, (*_, month, severity, casualties) in signed]
+            yield pd.DataFrame(moves, columns=["accident_month", SEVERITY, "accidents", "casualties"])
+
+    by_accident = thinned(reports, [KEY], greatest=REPORT_ORDER).groupBy(KEY)
+    return by_accident.applyInPandasWithState(
+        supersede, MONTHLY_SCHEMA, reports.drop(KEY).schema, "append", GroupStateTimeout.NoTimeout
     )
-    write_batch(arrived.frame, history, number)
-    write_batch(counts.where("accidents > 0"), table, number)

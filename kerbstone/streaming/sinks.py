@@ -42,14 +42,16 @@ def write_batch(rows: DataFrame, table: str, number: int) -> None:
     parquet_writer(rows)(f"{table}/{version_name(number)}")
 
 
-def read_batches(spark: SparkSession, table: str, schema: StructType | str, before: int | None = None) -> DataFrame:
-    """The rows of all stored batches, or of those with a number below ``before``."""
-    return _read(spark, _folders(spark, table, before), schema)
+def read_batches(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+    """The rows of all stored batches."""
+    return _read(spark, list(complete_versions(spark, table).values()), schema)
 
 
 def read_last_batch(spark: SparkSession, table: str, schema: StructType | str, before: int | None = None) -> DataFrame:
     """The rows of the last stored batch, or of the last with a number below ``before``."""
-    return _read(spark, _folders(spark, table, before)[-1:], schema)
+    # Asking for the batch just before by name spares a long-running stream a look into every earlier one.
+    stored = (before and complete_versions(spark, table, before - 1)) or complete_versions(spark, table)
+    return _read(spark, [folder for number, folder in stored.items() if before is None or number < before][-1:], schema)
 
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, output_dir: str) -> None:
@@ -66,9 +68,5 @@ def _catch_up(spark: SparkSession, writer: DataStreamWriter, output_dir: str) ->
         query.stop()
 
 
-def _folders(spark: SparkSession, table: str, before: int | None) -> list[str]:
-    return [folder for number, folder in complete_versions(spark, table).items() if before is None or number < before]
-
-
 def _read(spark: SparkSession, folders: list[str], schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else local_table(spark, [], schema)

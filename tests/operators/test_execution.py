@@ -6,8 +6,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from kerbstone.operators.execution import collect_at_most, measure, spread, stash
+from kerbstone.operators.execution import measure, spread, stash
 from kerbstone.operators.ordering import number_rows
+from kerbstone.operators.scratch import Scratch
+from kerbstone.sources.paths import exists
 from kerbstone.workspace import CHECKPOINT_SETTING, shared_folder
 
 
@@ -66,10 +68,11 @@ def test_rows_keep_their_numbers_when_shuffle_files_are_lost(spark):
     assert numbering.result().where("number = value + 1").count() == 200_000
 
 
-def test_collecting_too_much_fails_instead_of_truncating(spark):
-    assert len(collect_at_most(spark.range(3), 3, "things")) == 3
-    with pytest.raises(ValueError, match="more than 2 things"):
-        collect_at_most(spark.range(3), 2, "things")
+def test_scratch_tables_are_removed_with_their_block(spark):
+    with Scratch(spark) as scratch:
+        working = scratch.table(spark.range(5))
+        kept, files = stash(working), working.inputFiles()
+    assert kept.count() == 5 and not any(exists(spark, path) for path in files)
 
 
 def test_a_table_with_enough_tasks_is_not_spread(spark):

@@ -5,6 +5,8 @@ from kerbstone.operators import hot_deck, label_codes, one_hot
 from kerbstone.operators.duplicates import Probe, copy_sets, drop_copies
 from kerbstone.operators.execution import local_table, measure
 from kerbstone.operators.modes import ModeRule, fit_modes
+from kerbstone.sources.files import csv_writer, parquet_writer
+from kerbstone.sources.tables import read_features
 from tests.support.compare import column_of
 
 
@@ -60,15 +62,17 @@ def test_levels_that_differ_only_in_case_or_spacing_get_their_own_columns(spark)
     table = local_table(spark, [(level,) for level in levels], "surface string")
     families = one_hot.fit_families(label_codes.distinct_labels(table, ["surface"]), {"surface": None})
     wide = one_hot.to_indicators(table, families)
-    assert wide.columns == ["surface_Wet", "surface_Wet_2", "surface_a_b", "surface_a_b_2", "surface_wet_3"]
+    assert wide.columns == ["surface_Wet", "surface_Wet ", "surface_a.b", "surface_a`b", "surface_wet_2"]
     assert [sum(row) for row in wide.collect()] == [0, 1, 1, 1, 1, 1]
     assert column_of(one_hot.from_indicators(wide, families), "surface") == levels
 
 
-def test_long_levels_get_names_that_a_database_keeps_apart(spark):
-    levels = [letter * 200 + ending for letter in ("x", "𝒜") for ending in "abc"]
+@pytest.mark.parametrize("writer", [csv_writer, parquet_writer])
+def test_files_keep_exact_indicator_names(spark, tmp_path, writer):
+    levels = sorted(["Fog, mist", 'say "hi"', "two\nlines", "Wet ", "x" * 200])
     table = local_table(spark, [(level,) for level in levels], "note string")
-    (family,) = one_hot.fit_families(label_codes.distinct_labels(table, ["note"]), {"note": "absent"})
-    names = [name.encode() for name in family.indicators.values()]
-    assert max(map(len, names)) <= 128
-    assert len({name[:63] for name in names}) == len(levels)
+    families = one_hot.fit_families(label_codes.distinct_labels(table, ["note"]), {"note": "absent"})
+    writer(one_hot.to_indicators(table, families))(f"{tmp_path}/wide")
+    wide = read_features(spark, f"{tmp_path}/wide")
+    assert wide.columns == [f"note_{level}" for level in levels]
+    assert sorted(column_of(one_hot.from_indicators(wide, families), "note")) == levels

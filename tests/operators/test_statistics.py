@@ -6,7 +6,7 @@ from kerbstone.operators import missing, sketches
 from kerbstone.operators.bootstrap import mean_intervals
 from kerbstone.operators.correlation import correlation_matrix
 from kerbstone.operators.execution import local_table
-from kerbstone.operators.logistic import fit_logistic
+from kerbstone.operators.logistic import NotConverged, fit_logistic
 from kerbstone.operators.zscores import fit_outlier_passes, without_outliers
 from tests.support import brute_force
 from tests.support.settings import changed_settings
@@ -75,6 +75,26 @@ def test_logistic_fit_converges_on_many_perfectly_separated_rows(spark):
     assert (residuals.sum(), residuals @ np.arange(6) + model.slope) == pytest.approx((0, 0), abs=1e-4)
 
 
+def test_logistic_fit_reaches_the_optimum_with_very_many_levels(spark):
+    label = "pmod(hash(id), 12) < id % 6 + id div 6 % 4 as label"
+    rows = spark.range(360_000).selectExpr("id % 6 as number", "string(id div 6 % 30000) as level", label)
+    features = F.col("number"), F.col("level")
+    model = fit_logistic(rows, F.col("label"), *features)
+    judged = model.add_probability(rows, "chance", *features).withColumn("residual", F.expr("chance - int(label)"))
+    gradient = judged.selectExpr("sum(residual)", "sum(residual * number)").first()
+    assert gradient == pytest.approx((0, -model.slope), abs=1e-6)
+    per_level = judged.groupBy("level").agg(F.sum("residual").alias("pull"))
+    per_level = per_level.join(model.level_weights.pairs.frame, "level")
+    assert per_level.count() == 30_000
+    assert [row.level for row in per_level.where("abs(pull + weight) > 1e-8").collect()] == [model.baseline] == ["0"]
+
+
+def test_a_logistic_fit_that_runs_out_of_steps_fails(spark):
+    number = F.col("id") % 6
+    with pytest.raises(NotConverged):
+        fit_logistic(spark.range(600), number >= 3, number, F.lit("only"), max_steps=2)
+
+
 def test_sketches_keep_their_bounds_beyond_their_capacity(spark):
     n = 300_000
     table = spark.range(0, n, numPartitions=6).selectExpr("id", "string(if(id % 3 = 0, id % 120, id)) as label")

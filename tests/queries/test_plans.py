@@ -4,8 +4,12 @@ import re
 
 import pytest
 
-from kerbstone.plans import cleaning, decoding, double_entries, encoding, exploration, imputation, missing_data
+from kerbstone.operators.duplicates import Probe
+from kerbstone.plans import cleaning, decoding, double_entries, encoding, exploration, imputation, missing_data, stages
+from kerbstone.sources.files import csv_writer
+from kerbstone.sources.tables import read_table
 from tests.support.compare import physical_plan
+from tests.support.scans import scans_of
 
 
 def operators(df):
@@ -27,10 +31,30 @@ def test_row_by_row_results_need_no_shuffle_sort_or_python(spark, sample, query)
     assert operators(query(spark, sample)) - {"AdaptiveSparkPlan", "ColumnarToRow"} <= allowed
 
 
-def test_only_suspected_double_entries_are_shuffled(spark, sample):
+@pytest.mark.parametrize("route", ["spark", "nothing_is_small"])
+def test_only_suspected_double_entries_are_sorted_or_shuffled(spark, sample, route, request):
+    request.getfixturevalue(route)
     tree = physical_plan(double_entries.drop_double_entries(spark, sample)).split("\n\n")[0]
-    _, below_the_shuffle = tree.split("- Exchange")
-    assert "BroadcastHashJoin LeftSemi" in below_the_shuffle
+    alone, suspects = tree.split("\n   +- ")
+    assert "Scan parquet" in alone and not re.search("- (Exchange|Sort)", alone)
+    assert re.search("- Exchange.*Filter.*BroadcastHashJoin", suspects, re.DOTALL)
+
+    accidents = read_table(spark, sample, "accidents")
+    suspected, _ = Probe.fit(accidents, double_entries.PLACE_AND_TIME).split(accidents, [])
+    assert suspected.count() < 0.05 * accidents.count()
+
+
+def test_cleaning_scans_the_accidents_a_few_times_and_mostly_narrowly(spark, sample):
+    scans = scans_of(spark, f"{sample}/accidents.parquet", lambda: cleaning.clean_accidents(spark, sample).collect())
+    assert 0 < len(scans) <= 7
+    assert sum(columns.count(":") > 4 for columns in scans) == 3
+
+
+def test_enrichment_parses_its_csv_once(spark, sample, tmp_path):
+    csv_writer(read_table(spark, sample, "encoded_accidents"))(features := f"{tmp_path}/features")
+    areas = [f"{sample}/{country}_deprivation.parquet" for country in ("england", "wales")]
+    paths = *areas, features, f"{sample}/code_lookup.parquet", f"{tmp_path}/enriched", f"{tmp_path}/lookup"
+    assert len(scans_of(spark, features, lambda: stages.enrich_with_education(spark, *paths))) == 1
 
 
 def test_a_report_reads_only_its_columns_and_counts_before_shuffling(spark, sample):

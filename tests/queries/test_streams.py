@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 
 from kerbstone.streaming import feed, monitors, preparation, sinks
@@ -37,6 +39,9 @@ def test_a_correction_moves_an_accident_and_a_stale_report_does_not(spark, tmp_p
     assert counts_after(5, 10) == [("2011-01", "Slight", 1, 1)]
     corrected = [("2011-02", "Fatal", 1, 1)]
     assert counts_after(4, 20, accident_date="01/02/2011", accident_severity="Fatal") == corrected
+    # A batch needs nothing but its accidents' state and the totals just before it.
+    shutil.rmtree(min((tmp_path / "output" / "table").iterdir()))
+    assert sorted(path.name for path in (tmp_path / "output").iterdir()) == ["progress", "table"]
     assert counts_after(6, 15, accident_severity="Serious") == corrected
 
 

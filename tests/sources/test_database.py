@@ -1,10 +1,11 @@
 import math
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriterV2
 
 from kerbstone.operators.execution import local_table
-from kerbstone.sources.database import DATABASE_SETTINGS, configured_database, embedded_database
+from kerbstone.sources.database import DATABASE_SETTINGS, configured_database, embedded_database, portable_names
 from tests.support.settings import changed_settings
 
 
@@ -30,16 +31,30 @@ def test_a_load_that_stops_midway_is_redone(spark, database):
     assert database.read("numbers").count() == 100
 
 
-def test_rows_that_were_committed_twice_are_not_kept(spark, database, monkeypatch):
-    def create_and_repeat(writer):
-        monkeypatch.undo()
-        writer.create()
-        writer.append()
+@pytest.mark.parametrize("commits", [0, 1, 2], ids=["refused", "committed but reported lost", "committed twice"])
+def test_only_a_faulty_slice_is_loaded_again(spark, database, monkeypatch, commits):
+    append, loads = DataFrameWriterV2.append, []
 
-    monkeypatch.setattr(DataFrameWriterV2, "create", create_and_repeat)
-    assert database.load_if_absent(spark.range(10), "numbers")
+    def unreliable_append(writer):
+        loads.append(first := writer._df.first().id)
+        is_faulty = first == 4 and loads.count(4) == 1
+        for _ in range(commits if is_faulty else 1):
+            append(writer)
+        if is_faulty and commits < 2:
+            raise PySparkException("connection lost")
+
+    monkeypatch.setattr(DataFrameWriterV2, "append", unreliable_append)
+    monkeypatch.setattr(database, "_slice_rows", 4)
+    assert database.load_if_absent(spark.range(0, 10, numPartitions=1), "numbers")
+    assert sorted(loads) == ([0, 4, 8] if commits == 1 else [0, 4, 4, 8])
     assert list(database.tables()) == ["numbers"]
-    assert database.read("numbers").count() == 10
+    assert sorted(database.read("numbers").collect()) == [(number,) for number in range(10)]
+
+
+def test_columns_get_names_that_a_database_keeps_apart():
+    assert portable_names(["Wet", "Wet ", "wet", "Fog, a + b"]) == ["Wet", "Wet_2", "wet_3", "Fog_ a + b"]
+    names = portable_names([letter * 200 + ending for letter in ("x", "𝒜") for ending in "abc"])
+    assert len(set(names)) == 6 and max(len(name.encode()) for name in names) == 63
 
 
 def test_only_plain_table_names_are_accepted(spark, database):

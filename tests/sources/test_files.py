@@ -7,12 +7,15 @@ import pytest
 
 from kerbstone.operators.execution import local_table
 from kerbstone.operators.validation import SchemaError
+from kerbstone.schemas import ACCIDENTS
 from kerbstone.sources.areas import read_education_ranks, read_mood_indicators
 from kerbstone.sources.csv_lines import read_lines
+from kerbstone.sources.exports import export
 from kerbstone.sources.files import csv_writer, is_parquet, parquet_writer, read_parquet, read_saved_csv
+from kerbstone.sources.tables import read_accidents
 from kerbstone.sources.versions import publish, published_together
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.made_up import ODD_TEXTS
+from tests.support.made_up import ODD_TEXTS, accident, csv_line
 from tests.support.settings import changed_settings
 
 MOOD_HEADER = "The IMD 2010 Underlying Indicators;Health;Mood and anxiety disorders indicator"
@@ -32,6 +35,48 @@ def test_csv_reads_back_exactly(spark, tmp_path, compression):
     assert_same_rows(rows_of(read_saved_csv(spark, str(tmp_path), table.schema)), rows_of(table), tolerance=0)
 
 
+def test_csv_without_line_breaks_is_split_between_tasks(spark, tmp_path):
+    texts = [None, "", *map("".join, product('a",\\ \t\0#', repeat=3))]
+    table = local_table(spark, [(text, text) for text in texts], "one string, other string").coalesce(1)
+    publish(spark, {str(tmp_path): csv_writer(table)})
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        copy = read_saved_csv(spark, str(tmp_path), table.schema)
+        assert copy.rdd.getNumPartitions() > 3
+        assert_same_rows(rows_of(copy), rows_of(table))
+
+
+# Lines that are corrupted on purpose for the test.
+@pytest.mark.parametrize(
+    "old, new",
+    [
+        pytest.param("Northmoor", "North, East", id="long"),
+        pytest.param(",E00", "", id="short"),
+        pytest.param("201100001,", ",", id="no key"),
+        pytest.param(",30,", ",30.9,", id="fraction"),
+        pytest.param("52.5", "N", id="text for a number"),
+        pytest.param("Ashby,", '"A"y,', id="broken quoting"),
+    ],
+)
+def test_a_corrupt_line_of_raw_accidents_fails_the_job(spark, tmp_path, old, new):
+    header, line = csv_line([*ACCIDENTS.names, "note"]), csv_line([*map(accident(1).get, ACCIDENTS.names), "x"])
+    sound = read_accidents(spark, written(tmp_path / "sound.csv", f"{header}\n{line.replace(',30,', ',30.0,')}"))
+    assert sound.first().asDict() == accident(1)
+    with pytest.raises(Exception, match="FAILED_READ_FILE|USER_RAISED"):
+        read_accidents(spark, written(tmp_path / "corrupt.csv", f"{header}\n{line.replace(old, new)}")).collect()
+
+
+def test_an_export_keeps_what_it_replaces_and_refuses_other_folders(spark, tmp_path):
+    for rows in (3, 2):
+        export(spark, {f"{tmp_path}/numbers": parquet_writer(spark.range(rows))})
+    with pytest.raises(Exception, match="stopped"):
+        export(spark, {f"{tmp_path}/numbers": parquet_writer(spark.range(9).selectExpr("int(raise_error('stopped'))"))})
+    (superseded,) = (tmp_path / "_superseded").iterdir()
+    assert [spark.read.parquet(str(path)).count() for path in (tmp_path / "numbers", superseded)] == [2, 3]
+    for path in (str(tmp_path), written(tmp_path / "notes.txt", "mine")):
+        with pytest.raises(FileExistsError):
+            export(spark, {path: parquet_writer(spark.range(1))})
+
+
 def test_a_table_can_be_rewritten_from_itself(spark, tmp_path):
     publish(spark, {str(tmp_path): parquet_writer(spark.range(3))})
     publish(spark, {str(tmp_path): parquet_writer(read_parquet(spark, str(tmp_path)).where("id > 0"))})

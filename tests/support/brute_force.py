@@ -93,7 +93,7 @@ class TrunkModel:
 
 def lighting_donors(rows: list[dict]) -> Counter:
     optional = ("second_road_number", "road_type", "weather_conditions")
-    complete = [row for row in rows if not any(is_null(row[name]) for name in row if name not in optional)]
+    complete = [row for row in rows if not any(row[name] is None for name in row if name not in optional)]
     return Counter(row[LIGHTING] for row in complete if known(row, LIGHTING) not in (None, "Daylight"))
 
 

@@ -136,6 +136,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "accident_lines": _lines(chance),
         "encoded_accidents": _features(chance),
         "code_lookup": _lookup(chance),
+        "indicator_levels": _levels(),
         **_areas(chance),
     }
 
@@ -236,6 +237,15 @@ def _lookup(chance: random.Random) -> list[dict]:
     return [dict(zip(schemas.CODE_LOOKUP.names, entry)) for entry in entries if entry[0] != "local_authority_highway"]
 
 
+def _levels() -> list[dict]:
+    """Each family knows its first two usual values, of which the first is its baseline, and one that never occurs."""
+    return [
+        dict(zip(schemas.INDICATOR_LEVELS.names, [f"{column}_{ending}", column, value, int(ending == "0")]))
+        for column in ARCHIVE_BASELINES
+        for ending, value in zip(["0", "a", "never.set"], [*USUAL[column][:2], "Unheard of"])
+    ]
+
+
 def _areas(chance: random.Random) -> dict[str, list[dict]]:
     def name() -> str | None:
         return chance.choice(["Île Verte 001A", "Dŵr, Isaf", *ODD_BY_TYPE["string"]])
