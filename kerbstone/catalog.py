@@ -17,8 +17,10 @@ from kerbstone.plans import (
     missing_data,
     outliers,
     profiling,
+    refresh,
     stage_runs,
     trunk_roads,
+    years,
 )
 from kerbstone.streaming import monitors, preparation
 
@@ -38,6 +40,8 @@ MODULES = (
     enrichment,
     area_studies,
     stage_runs,
+    refresh,
+    years,
     monitors,
     preparation,
 )

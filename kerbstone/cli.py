@@ -11,12 +11,12 @@ from pyspark.sql import SparkSession
 from kerbstone.catalog import QUERIES
 from kerbstone.functions.dates import DAY_FIRST
 from kerbstone.operators.validation import SchemaError
-from kerbstone.plans import intake, stages
+from kerbstone.plans import intake, refresh, stages, years
 from kerbstone.session import build_session
 from kerbstone.sources.csv_lines import read_lines
 from kerbstone.sources.database import open_database
 from kerbstone.sources.files import parquet_writer
-from kerbstone.sources.tables import ACCIDENT_ALIASES
+from kerbstone.sources.tables import ACCIDENT_ALIASES, read_features
 from kerbstone.sources.versions import publish
 from kerbstone.vocabulary import SEED
 
@@ -44,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("kerbstone").setLevel(logging.INFO)
     try:
         command(build_session(master, settings), **options)
-    except (AnalysisException, FileNotFoundError, SchemaError) as bad_input:
+    except (AnalysisException, FileExistsError, FileNotFoundError, SchemaError) as bad_input:
         raise SystemExit(f"kerbstone: {bad_input}") from bad_input
 
 
@@ -75,6 +75,10 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, features, tables)
     add("reports", stages.write_reports, f"{features} reports_dir")
     add("run", _run, f"accidents_path {areas} output_dir", f"seed date_layout {tables}")
+    add("refresh", _refresh, f"accidents_path deliveries_path feed_path {areas} output_dir")
+    saved = "lookup_path levels_path"
+    add("encode-year", years.encode_like_earlier_year, f"accidents_path {saved} output_dir", "seed date_layout")
+    add("append-year", _append_year, "earlier_path features_path table_dir")
     return parser
 
 
@@ -113,5 +117,15 @@ def _load(spark: SparkSession, **options: str) -> None:
 
 def _run(spark: SparkSession, **options) -> None:
     """Run all four stages, skipping those that are complete, and show the reports."""
-    with open_database(spark) as database:
+    with open_database(spark, folder=f"{options['output_dir']}/database") as database:
         stages.run_stages(spark, database=database, **options).show(SHOWN_ROWS, truncate=False)
+
+
+def _refresh(spark: SparkSession, **options: str) -> None:
+    """Take in deliveries and late reports, rebuild the stages, and show how each figure was revised."""
+    refresh.refresh(spark, **options).show(SHOWN_ROWS, truncate=False)
+
+
+def _append_year(spark: SparkSession, earlier_path: str, features_path: str, table_dir: str) -> None:
+    """Add a year's features to the table of all years, which starts from the earlier features."""
+    years.append_year(read_features(spark, earlier_path), read_features(spark, features_path), table_dir)

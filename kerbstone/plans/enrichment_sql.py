@@ -1,5 +1,6 @@
 """The pairing of ``enrichment`` and its results in DuckDB SQL."""
 
+from kerbstone.plans.common_sql import union_all
 from kerbstone.vocabulary import AREA
 
 _AREA_CODES = f"(select distinct raw_value as area_code, code as {AREA} from code_lookup where column_name = '{AREA}')"
@@ -46,3 +47,21 @@ select area_code, count(accident_index) as accidents
 from {_AREA_CODES} anti join {_RANKS} using (area_code) left join encoded_accidents using ({AREA})
 group by area_code
 """
+
+AREA_SOURCE_PROFILES = union_all(
+    f"""with sheet(code, measure) as ({rows}),
+        known as (select * from {_AREA_CODES} semi join sheet on area_code = code)
+        select '{name}' as source_name, count(*) as source_rows, count(distinct code) as distinct_codes,
+               (select count(code) from (select code from sheet group by all having count(*) > 1)) as repeated_codes,
+               (select count(distinct area_code) from known) as codes_in_lookup,
+               count(*) - count(x) as missing_measures, 100 * missing_measures / nullif(count(*), 0) as missing_percent,
+               min(x) as min_measure, max(x) as max_measure,
+               (select count(*) from encoded_accidents semi join known using ({AREA})) as accidents_reached
+        from (select code, if(isfinite(measure::double), measure::double, null) as x from sheet)"""
+    for name, rows in {
+        "england": "select lsoacode, edust_rank from england_deprivation",
+        "wales": "select local_area, education from wales_deprivation",
+        "education": f"select * from {_RANKS}",
+        "mood": "select lower_super_output_area, mood_indicator from area_mood",
+    }.items()
+)

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import percent
 from kerbstone.operators import missing
+from kerbstone.operators.frequencies import two_way_counts
+from kerbstone.operators.profile import distinct_in_subsets
 from kerbstone.schemas import ACCIDENTS
 from kerbstone.sources.tables import read_table
-from kerbstone.vocabulary import AREA, ATTENDED, NO_SECOND_ROAD, PLACEHOLDERS
+from kerbstone.vocabulary import AREA, ATTENDED, KEY, NO_SECOND_ROAD, PLACEHOLDERS
 
 __all__ = [
     "conditional_missing_rates",
+    "distinct_among_missing",
     "districts_missing_area",
     "drop_incomplete_rows",
+    "fill_rule_evidence",
     "missing_distribution_shift",
     "missing_rate_by_group",
     "missing_rates",
@@ -34,6 +38,16 @@ SHIFT_PAIRS = (
     ("second_road_number", "junction_detail"),
     ("trunk_road_flag", "speed_limit"),
 )
+# Each entry is a column whose values need explaining, another column, and whether null is a category of that.
+EVIDENCE_PAIRS = (
+    ("weather_conditions", "road_surface_conditions", True),
+    ("road_surface_conditions", "weather_conditions", True),
+    ("junction_control", "junction_detail", False),
+    ("second_road_class", "junction_detail", False),
+    ("trunk_road_flag", "local_authority_highway", False),
+    ("trunk_road_flag", "speed_limit", False),
+    ("trunk_road_flag", "road_type", False),
+)
 # IDs, places, dates, times and road numbers have too few rows per value for a chi-square test.
 _DESCRIPTIVE = ACCIDENTS.names[ACCIDENTS.names.index("police_force") : ACCIDENTS.names.index(AREA)]
 _TOO_FINE = ("accident_date", "accident_time", "first_road_number", "second_road_number")
@@ -61,6 +75,20 @@ def conditional_missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.rates_in_subsets(accidents, subsets, PLACEHOLDERS)
 
 
+def distinct_among_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column's distinct values among the rows that lack a value: is a gap confined to a few forces or places?"""
+    accidents = read_table(spark, data_dir, "accidents")
+    gaps = missing.missing_flags(accidents, COLUMNS_WITH_GAPS, PLACEHOLDERS)
+    counts = distinct_in_subsets(accidents, accidents.drop(KEY).columns, gaps)
+    return counts.withColumnsRenamed({"subset_name": "missing_column", "subset_rows": "missing_rows"})
+
+
+def fill_rule_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-way counts that justify the fill rules, and that show which placeholders are real categories."""
+    counts = two_way_counts(read_table(spark, data_dir, "accidents"), EVIDENCE_PAIRS)
+    return counts.withColumnRenamed("rows", "accidents")
+
+
 def missing_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which police forces, attendance states and road types leave which columns unfilled."""
     counts = missing.counts_by_category(read_table(spark, data_dir, "accidents"), GROUP_PAIRS, PLACEHOLDERS)

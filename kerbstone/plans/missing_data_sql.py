@@ -78,3 +78,33 @@ from (select {listed(f"{value} as {name}" for name, value in _KNOWN.items())} fr
 COMPLETE_ACCIDENTS = "select * from accidents where " + " and ".join(
     f"{value} is not null" for name, value in _KNOWN.items() if name != "second_road_number"
 )
+
+_DISTINCT = listed(f"count(distinct {value}) as {name}" for name, value in list(_WITHOUT_NAN.items())[1:])
+_DISTINCT_PER_GAP = union_all(
+    f"select '{name}' as missing_column, count(*) as missing_rows, {_DISTINCT} from accidents where {condition}"
+    for name, condition in _SUBSETS.items()
+    if name in ACCIDENTS.names
+)
+
+DISTINCT_AMONG_MISSING = f"""
+select missing_column, column_name, missing_rows, distinct_values, distinct_overall
+from (unpivot ({_DISTINCT_PER_GAP}) on * exclude (missing_column, missing_rows)
+      into name column_name value distinct_values)
+join (unpivot (select {_DISTINCT} from accidents) on * into name column_name value distinct_overall) using (column_name)
+"""
+
+TWO_WAY_COUNTS = union_all(
+    f"""select '{given}' as given_column, '{other}' as other_column,
+               {given} as given_value, {other}::varchar as other_value, count(*) as accidents,
+               100 * count(*) / sum(count(*)) over (partition by {given}) as given_percent
+        from accidents where {given} is not null and ({nulls_count} or {other} is not null) group by {given}, {other}"""
+    for given, other, nulls_count in [
+        ("weather_conditions", "road_surface_conditions", True),
+        ("road_surface_conditions", "weather_conditions", True),
+        ("junction_control", "junction_detail", False),
+        ("second_road_class", "junction_detail", False),
+        ("trunk_road_flag", "local_authority_highway", False),
+        ("trunk_road_flag", "speed_limit", False),
+        ("trunk_road_flag", "road_type", False),
+    ]
+)
