@@ -9,30 +9,36 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbstone.llm.corpus import text_or_empty, with_fields, with_results
 from kerbstone.llm.kernels.pair_merging import ID_TYPE, Encoder
 from kerbstone.llm.kernels.ragged import Ragged, in_slices
 from kerbstone.llm.vocabulary import Vocabulary
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 ID_BYTES = 4
+ENCODED = "token_ids binary, token_offsets binary, n_tokens long"
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """Add ``token_ids``, ``token_offsets`` (where each token begins in the text's bytes) and ``n_tokens``.
 
     A null or empty text has no tokens, and a text of any length is encoded whole. Each row is encoded
-    on its own, so ids, null or repeated, play no part.
+    on its own, so ids, null or repeated, play no part. ``round_trip`` also adds what ``decode`` would, without
+    a second Python worker per task.
     """
+    schema = StructType.fromDDL(f"{ENCODED}, decoded binary" if round_trip else ENCODED)
 
-    @F.arrow_udf("token_ids binary, token_offsets binary, n_tokens long")
+    @F.arrow_udf(schema)
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
         for texts in in_slices(batches, SLICE_BYTES):
             ids = encoder.encode(Ragged.of_binary(texts))
             fields = [ids.to_binary(), encoder.offsets(ids).to_binary(), pa.array(ids.lengths)]
-            yield pa.StructArray.from_arrays(fields, ["token_ids", "token_offsets", "n_tokens"])
+            if round_trip:
+                fields.append(vocabulary.decode(ids).to_binary())
+            yield pa.StructArray.from_arrays(fields, schema.names)
 
     rows = documents.select(text_or_empty().alias("text"), F.struct("*").alias("row"))
     return with_fields(rows, encode_texts("text"))

@@ -88,9 +88,9 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The ids of each document, and the bytes that they decode to."""
     vocabulary = Vocabulary.from_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = bpe.encode(_texts(spark, sf_dir), vocabulary).select("doc_id", "n_tokens", "token_ids")
+    encoded = bpe.encode(_texts(spark, sf_dir), vocabulary, round_trip=True)
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    return bpe.decode(encoded, vocabulary).select("doc_id", "n_tokens", *digests)
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
