@@ -44,6 +44,7 @@ class Subwords:
 class Network:
     embeddings: np.ndarray
     weights: np.ndarray
+    trained: np.ndarray
 
     @classmethod
     def train(
@@ -64,7 +65,7 @@ class Network:
         buckets, dimensions, classes = shape
         random = np.random.default_rng(seed)
         weights = random.normal(0, dimensions**-0.5, (dimensions, classes)).astype(np.float32)
-        network = cls(np.zeros((buckets, dimensions), np.float32), weights)
+        network = cls(np.zeros((buckets, dimensions), np.float32), weights, np.zeros(buckets, bool))
         chances = 1 / np.bincount(labels)[labels]
         for step, batch in enumerate(random.choice(len(labels), (steps, batch_size), p=chances / chances.sum())):
             network._descend(examples.take(batch), labels[batch], rate * (1 - step / steps))
@@ -79,6 +80,7 @@ class Network:
         errors = softmax(hidden @ self.weights)
         errors[np.arange(len(labels)), labels] -= 1
         self.embeddings[used] -= rate * shares.T @ (errors @ self.weights.T)
+        self.trained[used] = True
         self.weights[:] -= rate / len(labels) * hidden.T @ errors
 
     def logits(self, texts: Ragged) -> np.ndarray:
@@ -90,6 +92,10 @@ class Network:
                 total += ones[: len(vectors)] @ vectors
         return sums / np.maximum(texts.lengths, 1)[:, None] @ self.weights
 
+    def familiar_shares(self, texts: Ragged) -> np.ndarray:
+        familiar = Ragged(self.trained.take(texts.values), texts.bounds)
+        return np.array([np.count_nonzero(row) for row in familiar.rows()]) / np.maximum(texts.lengths, 1)
+
 
 @dataclass(frozen=True)
 class Calibration:

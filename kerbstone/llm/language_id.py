@@ -26,7 +26,8 @@ class Training:
     """``max_examples`` bounds the labelled passages that are collected; each has at most 256 characters.
 
     A prediction is accepted if its calibrated probability reaches ``min_confidence``, and also the threshold
-    at which the accepted held-out passages are right with ``precision``.
+    at which the accepted held-out passages are right with ``precision``. A softmax must choose even for a
+    script that it has never met, so the share ``min_familiar`` of the subwords must have occurred in training.
     """
 
     max_examples: int = 40_000
@@ -35,7 +36,8 @@ class Training:
     steps: int = 2_000
     rate: float = 2.0
     precision: float = 0.9
-    min_confidence: float = 0.6
+    min_confidence: float = 0.5
+    min_familiar: float = 0.5
 
 
 @dataclass(frozen=True)
@@ -48,10 +50,12 @@ class LanguageModel:
     def verdicts(self, texts: Ragged) -> pa.Array:
         choices, scores = np.full(len(texts.lengths), len(self.languages)), np.zeros(len(texts.lengths))
         known = (texts.lengths > 0) & bool(self.languages)
+        accepted = known.copy()
         if known.any():
             probabilities = self.calibration.probabilities(self.network.logits(texts), texts.lengths)[known]
             choices[known], scores[known] = probabilities.argmax(axis=1), probabilities.max(axis=1)
-        accepted = known & (scores >= max(self.calibration.threshold, self.training.min_confidence))
+            accepted &= scores >= max(self.calibration.threshold, self.training.min_confidence)
+            accepted &= self.network.familiar_shares(texts) >= self.training.min_familiar
         names = pa.array([*self.languages, UNDETERMINED]).take(choices)
         return pa.StructArray.from_arrays([names, scores, accepted], ["lang_pred", "score", "accepted"])
 
