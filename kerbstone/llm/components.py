@@ -11,7 +11,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     Roots themselves have no row. Large-star and small-star steps alternate until the graph is a set of
     stars (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), which takes about a
-    logarithmic number of rounds. A node's neighbours are only ever reduced to their minimum, never gathered.
+    logarithmic number of passes. A node's neighbours are only ever reduced to their minimum, never gathered.
     """
     edges = scratch.table(_downward(edges, "node", "other").distinct())
     while not _are_stars(edges):

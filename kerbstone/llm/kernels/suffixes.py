@@ -6,7 +6,7 @@ import numpy as np
 class SuffixOrder:
     """The suffixes of ``data`` that begin at ``starts``, sorted by their first ``depth`` bytes.
 
-    Prefix doubling ranks ever longer prefixes. The ranks of every round are kept, to measure common prefixes.
+    Prefix doubling ranks ever longer prefixes. The ranks of every length are kept, to measure common prefixes.
     """
 
     def __init__(self, data: np.ndarray, starts: np.ndarray, depth: int):

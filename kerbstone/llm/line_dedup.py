@@ -36,7 +36,7 @@ MERGE_SETTINGS = {
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
-_RUN_NAME = re.compile(r"level(\d+)-batches(\d+)-(\d+)-buckets(\d+)-\w+")
+_RUN_NAME = re.compile(r"level(\d+)-batches(-?\d+)-(-?\d+)-buckets(\d+)-\w+")
 
 
 @dataclass(frozen=True)
@@ -73,22 +73,25 @@ class LineIndex:
         """Index the documents, and return them as ``drop_repeated_lines`` does.
 
         A key belongs to the earliest batch that has it, and within that to the smallest ``doc_id``.
-        Batch numbers must rise. Giving a batch again adds nothing and returns the same result.
+        Batch numbers must rise. Giving a batch again adds nothing and returns the same result; giving
+        unseen lines under an earlier number is an error.
         """
         keyed = with_document_key(as_documents(documents))
         with Scratch(self.spark) as scratch:
             lines = scratch.table(_hashed_lines(keyed, self.min_chars))
             self.add_lines(lines, batch)
-            owners = [self.read(run) for run in self.runs() if run.first <= batch <= run.last]
-            return _without_lines(keyed, _lines_of_others(lines, owners))
+            run = next(run for run in self.runs() if run.last >= batch)
+            return _without_lines(keyed, _lines_of_others(lines, [self.read(run).where(F.col("batch") == batch)]))
 
     def add_lines(self, lines: DataFrame, batch: int) -> None:
         runs = self.runs()
+        claims = lines.groupBy("hash").agg(F.min("doc_order").alias("owner")).repartition(self.buckets, "hash")
+        for run in runs:
+            claims = claims.join(self.read(run).hint("merge"), "hash", "left_anti")
         if not runs or runs[-1].last < batch:
-            claims = lines.groupBy("hash").agg(F.min("doc_order").alias("owner")).repartition(self.buckets, "hash")
-            for run in runs:
-                claims = claims.join(self.read(run).hint("merge"), "hash", "left_anti")
-            self._write(claims, 0, batch, batch)
+            self._write(claims.withColumn("batch", F.lit(batch).cast("long")), 0, batch, batch)
+        elif not claims.isEmpty():
+            raise ValueError(f"Batch {batch} has unseen lines, but the index has already reached {runs[-1].last}")
         self._compact()
 
     def runs(self) -> list[Run]:
@@ -106,8 +109,8 @@ class LineIndex:
         """Only a catalog entry can tell Spark that files are bucketed; the DataFrame keeps what it said."""
         name = _table_name()
         self.spark.sql(
-            f"CREATE TABLE {name} (hash binary, owner long) USING parquet CLUSTERED BY (hash) SORTED BY (hash) "
-            f"INTO {run.buckets} BUCKETS OPTIONS (path {{path}})",
+            f"CREATE TABLE {name} (hash binary, owner long, batch long) USING parquet "
+            f"CLUSTERED BY (hash) SORTED BY (hash) INTO {run.buckets} BUCKETS OPTIONS (path {{path}})",
             path=run.path,
         )
         try:
@@ -117,7 +120,9 @@ class LineIndex:
 
     def _compact(self) -> None:
         while len(newest := self.runs()[-self.fanout :]) == self.fanout and newest[0].level == newest[-1].level:
-            merged = reduce(DataFrame.union, map(self.read, newest)).repartition(self.buckets, "hash")
+            # Spark lines up the buckets of a union only if it runs on rows, which the filter sees to.
+            parts = [self.read(run).where(F.isnotnull("hash")) for run in newest]
+            merged = reduce(DataFrame.union, parts).repartition(self.buckets, "hash")
             self._write(merged, newest[0].level + 1, newest[0].first, newest[-1].last)
 
     def _write(self, entries: DataFrame, level: int, first: int, last: int) -> None:

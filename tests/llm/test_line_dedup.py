@@ -44,6 +44,8 @@ def test_an_index_grows_by_levels_and_survives_reopening_and_replays(spark, tmp_
         found.append(rows_of(index.add_batch(batch, number), *RESULT))
     assert sum(found, Counter()) == by_hand(texts)
     assert rows_of(index.add_batch(batches[1], 1), *RESULT) == found[1]
+    with pytest.raises(ValueError, match="unseen lines"):
+        index.add_batch(table(spark, [(99, "a line that is new")]), 1)
     assert [(run.level, run.first, run.last) for run in index.runs()] == [(2, 0, 3), (0, 4, 4)]
     assert spark.catalog.listTables(pattern="line_run_*") == []
 
