@@ -10,13 +10,14 @@ is ruled out by bounds that follow from set sizes, none of which can lose a link
    and brings no blocks together.
 3. Each product has bounded size, and returns link counts and a spanning forest in place of pairs.
 
-Equal sets are one row, so copies cost nothing. A group of ``m`` different near copies takes
-``(m / block_rows) ** 2 / 2`` products, spread over the cluster. Shingles are compared by 64-bit hashes.
+Equal sets are one row, so copies cost nothing. To count the links among ``m`` different near copies takes
+``(m / block_rows) ** 2 / 2`` products, spread over the cluster. To group them takes about ``m / block_rows``,
+since sets that are connected already need not meet. Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,35 +44,49 @@ SCREEN_MARGIN = 1.6
 def link_similar(
     documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Add ``n_shingles``, ``n_links``, ``component_id`` (the least id that links lead to) and ``leads``.
+    """Add ``n_shingles``, ``component_id`` (the least id that links lead to), ``component_size`` and ``n_links``.
 
     Words are split at ASCII white space, with A-Z lower-cased; a text with fewer than ``shingle_words`` is one
     shingle. Two rows link if their sets have at least this Jaccard ``similarity``. A null text, or one
     without words, links with nothing. ``leads`` marks the component's document of least id. Repeated rows
     link with each other and share their result, and a component without any id has a null ``component_id``.
     """
+    return _join(documents, shingle_words, similarity, block_rows, count_links=True)
+
+
+def group_similar(
+    documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """As ``link_similar`` without ``n_links``, which is far cheaper on large groups of near copies."""
+    return _join(documents, shingle_words, similarity, block_rows, count_links=False)
+
+
+def drop_similar(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The leading row of each component, once, with the input's columns. All texts without words stay."""
+    leaders = group_similar(as_documents(documents), shingle_words, similarity).where("leads")
+    of_groups = leaders.where("component_size > 1").select("doc_id", F.xxhash64("row.text").alias("variant"), "row")
+    of_groups = of_groups.dropDuplicates(["doc_id", "variant"])
+    return leaders.where("component_size = 1").select("row.*").union(of_groups.select("row.*"))
+
+
+def _join(documents: DataFrame, width: int, similarity: float, block_rows: int, count_links: bool) -> DataFrame:
     threshold = Fraction(similarity).limit_denominator(1_000_000)
-    if not 0 < threshold <= 1 or shingle_words < 1:
+    if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The similarity must be above 0 and at most 1, and a shingle needs a word")
     keyed = with_document_key(as_documents(documents))
     texts = keyed.select(*DOCUMENT_KEY, "doc_id", "text")
     with Scratch(documents.sparkSession) as scratch:
-        members, sets, survivors = _screen(texts, shingle_words, threshold, scratch)
-        rows = scratch.table(_with_shingles(join_findings(texts, survivors, "inner"), shingle_words))
+        members, sets, survivors = _screen(texts, width, threshold, scratch)
+        rows = scratch.table(_with_shingles(join_findings(texts, survivors, "inner"), width))
         prefixes = scratch.table(_shared_prefixes(rows, threshold))
-        blocks = scratch.table(_assign_blocks(prefixes, block_rows))
-        products = scratch.table(_multiply(rows, blocks, _block_pairs(prefixes, blocks, threshold), threshold))
-        findings = stash(_findings(members, sets, products, scratch))
-    results = {name: name for name in ("n_shingles", "n_links", "component_id", "leads")}
-    return with_results(join_findings(keyed, findings), results)
-
-
-def drop_similar(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """One row of each component of ``link_similar``, with the input's columns. All texts without words stay."""
-    linked = link_similar(as_documents(documents), shingle_words, similarity).where("leads")
-    leaders = linked.where("n_links > 0").withColumn("variant", F.xxhash64("row.text"))
-    leaders = leaders.select("doc_id", "variant", "row").dropDuplicates(["doc_id", "variant"])
-    return linked.where("n_links = 0").select("row.*").union(leaders.select("row.*"))
+        blocks, products = scratch.table(_cut_into_blocks(_groups(prefixes), block_rows)), []
+        if not count_links and not (large := blocks.where("parts > 1")).isEmpty():
+            products.append(scratch.table(_multiply(rows, large, _pairs_with_first_block(large), threshold)))
+            blocks = scratch.table(_cut_into_blocks(_regrouped(blocks, _roots(products[0], scratch)), block_rows))
+        products.append(scratch.table(_multiply(rows, blocks, _block_pairs(prefixes, blocks, threshold), threshold)))
+        findings = stash(_findings(members, sets, reduce(DataFrame.union, products), scratch))
+    names = ["n_shingles", "component_id", "component_size", "leads", *["n_links"] * count_links]
+    return with_results(join_findings(keyed, findings), {name: name for name in names})
 
 
 def _screen(
@@ -122,60 +137,79 @@ def _shared_prefixes(rows: DataFrame, threshold: Fraction) -> DataFrame:
     return prefixes.select("set_id", "size", "shingle", leading.alias("leading"))
 
 
-def _assign_blocks(prefixes: DataFrame, block_rows: int) -> DataFrame:
-    """Group sets by the least set that their prefixes meet, and split groups that exceed a block."""
+def _groups(prefixes: DataFrame) -> DataFrame:
+    """Each set that may link, with the least set that its prefix meets as its ``group``."""
     meetings = prefixes.groupBy("shingle").agg(
         F.min("set_id").alias("least"), ((F.count("*") > 1) & F.bool_or("leading")).alias("matters")
     )
-    grouped = prefixes.join(meetings.where("matters"), "shingle").groupBy("set_id", "size")
-    grouped = grouped.agg(F.min("least").alias("group"))
+    meeting = prefixes.join(meetings.where("matters"), "shingle")
+    return meeting.groupBy("set_id", "size").agg(F.min("least").alias("group"))
+
+
+def _regrouped(blocks: DataFrame, roots: DataFrame) -> DataFrame:
+    """Move sets that are known to be connected into a group of their own, which a negative number marks."""
+    group = F.coalesce(-1 - F.col("root"), "group")
+    return blocks.join(roots, "set_id", "left").select("set_id", "size", group.alias("group"))
+
+
+def _cut_into_blocks(grouped: DataFrame, block_rows: int) -> DataFrame:
     load = F.greatest(F.count("*"), F.sum("size") / SHINGLES_PER_ROW)
     parts = grouped.groupBy("group").agg(F.ceil(load / block_rows).alias("parts"))
-    block = F.xxhash64("group", F.pmod(F.xxhash64("set_id"), "parts"))
-    return grouped.join(parts, "group").select("set_id", block.alias("block"))
+    return grouped.join(parts, "group").withColumn("block", F.xxhash64("group", F.pmod(F.xxhash64("set_id"), "parts")))
+
+
+def _pairs_with_first_block(blocks: DataFrame) -> DataFrame:
+    others = blocks.select("group", F.col("block").alias("other")).distinct()
+    return others.groupBy("group").agg(F.min("other").alias("one")).join(others, "group").drop("group")
 
 
 def _block_pairs(prefixes: DataFrame, blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """The blocks to multiply, ``one`` and ``other``, with a row for each ``block`` of the two."""
-    extents = prefixes.join(blocks, "set_id").groupBy("shingle", "block").agg(
+    """The blocks that share a prefix column and have sizes that fit, unless they lie in one connected group."""
+    extents = prefixes.join(blocks.drop("size"), "set_id").groupBy("shingle", "group", "block").agg(
         F.min(F.when(F.col("leading"), F.col("size"))).alias("least_leading"),
         F.min("size").alias("least"),
         F.max("size").alias("greatest"),
     )
-    small, large = (extents.select("shingle", F.struct("*").alias(name)) for name in ("small", "large"))
-    sizes_fit = (F.col("small.least_leading") <= F.col("large.greatest")) & (
-        F.col("small.greatest") >= _share_of("large.least", threshold)
-    )
-    ends = "small.block", "large.block"
-    pairs = small.join(large, "shingle").where(sizes_fit)
-    pairs = pairs.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
-    return pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
+    # Blocks meet groups first, so that the pairs within a connected group are never even listed.
+    groups = extents.select("shingle", "group").distinct()
+    smaller = extents.select("shingle", F.struct("*").alias("small")).join(groups, "shingle")
+    pairs = smaller.where("group >= 0 or group != small.group").join(extents, ["shingle", "group"])
+    sizes_fit = F.expr("small.least_leading <= greatest") & (F.col("small.greatest") >= _share_of("least", threshold))
+    ends = "small.block", "block"
+    return pairs.where(sizes_fit).select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
 
 
 def _multiply(rows: DataFrame, blocks: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
     def multiply(pair: pa.Table) -> pa.Table:
         return _links_within(pair, threshold)
 
-    operands = rows.join(blocks.join(pairs, "block").hint("shuffle_hash"), "set_id").drop("size")
+    factors = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
+    visits = blocks.select("set_id", "block").join(factors, "block")
+    operands = rows.drop("size").join(visits.hint("shuffle_hash"), "set_id")
     return operands.groupBy("one", "other").applyInArrow(multiply, "set_id long, reaches long, links long")
 
 
-def _findings(members: DataFrame, sets: DataFrame, products: DataFrame, scratch: Scratch) -> DataFrame:
+def _roots(products: DataFrame, scratch: Scratch) -> DataFrame:
     edges = products.select(F.col("set_id").alias("node"), F.col("reaches").alias("other"))
-    roots = connected_components(edges, scratch).withColumnRenamed("node", "set_id")
+    return connected_components(edges, scratch).withColumnRenamed("node", "set_id")
+
+
+def _findings(members: DataFrame, sets: DataFrame, products: DataFrame, scratch: Scratch) -> DataFrame:
     links = products.groupBy("set_id").agg(F.sum("links").alias("links"))
-    sets = sets.join(links, "set_id", "left").join(roots, "set_id", "left")
+    sets = sets.join(links, "set_id", "left").join(_roots(products, scratch), "set_id", "left")
     sets = sets.withColumn("root", F.coalesce("root", "set_id"))
-    sets = sets.join(sets.groupBy("root").agg(F.min("first").alias("leader")), "root")
+    components = sets.groupBy("root").agg(F.min("first").alias("leader"), F.sum("copies").alias("documents"))
 
     own = F.struct(*DOCUMENT_KEY, "doc_id")
     leader = F.coalesce("leader", own)
-    return members.distinct().join(sets.drop("size"), "digest", "left").select(
+    judged = members.distinct().join(sets.join(components, "root").drop("size"), "digest", "left")
+    return judged.select(
         *DOCUMENT_KEY,
         F.col("size").alias("n_shingles"),
-        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         leader["doc_id"].alias("component_id"),
+        F.coalesce("documents", F.lit(1)).alias("component_size"),
         (leader == own).alias("leads"),
+        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
     )
 
 

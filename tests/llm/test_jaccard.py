@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import product
 
@@ -7,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kerbstone.llm import jaccard
 from kerbstone.llm.components import connected_components
-from kerbstone.llm.jaccard import drop_similar, link_similar
+from kerbstone.llm.jaccard import drop_similar, group_similar, link_similar
 from kerbstone.llm.kernels.ragged import Ragged
 from kerbstone.llm.kernels.shingles import linked_pairs
 from kerbstone.operators.scratch import Scratch
@@ -57,6 +59,29 @@ def test_groups_and_links_equal_a_comparison_of_all_pairs(spark, width, similari
     assert rows_of(linked, *RESULT) == jaccard_groups(texts, width, similarity)
 
 
+@pytest.mark.parametrize("width, similarity, block_rows", [(5, "0.8", 2), (1, "0.3", 5)])
+def test_groups_are_the_same_without_counting_links(spark, width, similarity, block_rows):
+    texts = related_texts()
+    components = {number: component for number, _, component, _ in jaccard_groups(texts, width, similarity)}
+    sizes = Counter(components.values())
+    grouped = group_similar(table(spark, texts.items()), width, float(similarity), block_rows)
+    expected = {(number, first, sizes[first], number == first): 1 for number, first in components.items()}
+    assert rows_of(grouped, "doc_id", "component_id", "component_size", "leads") == expected
+
+
+def test_grouping_many_near_copies_takes_few_products(spark, monkeypatch):
+    multiply, products = jaccard._multiply, []
+
+    def counting_multiply(rows, blocks, pairs, threshold):
+        products.append(pairs.count())
+        return multiply(rows, blocks, pairs, threshold)
+
+    monkeypatch.setattr(jaccard, "_multiply", counting_multiply)
+    copies = table(spark, [(number, f"{prose(1, 100)} {number}") for number in range(400)])
+    assert rows_of(group_similar(copies, block_rows=10), "component_id") == {(0,): 400}
+    assert sum(products) <= 2 * 40 + 1
+
+
 def test_the_threshold_itself_links_even_in_very_long_texts(spark):
     words = [f"w{number}" for number in range(200_000)]
     texts = [" ".join(part) for part in (words, words[:170_000], words[30_001:])]
