@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.llm.bpe import SLICE_BYTES
@@ -16,10 +16,11 @@ from kerbstone.llm.corpus import as_documents, with_results
 from kerbstone.llm.kernels.pair_merging import Encoder
 from kerbstone.llm.kernels.ragged import Ragged, in_slices
 from kerbstone.llm.vocabulary import Vocabulary
-from kerbstone.operators.ordering import number_rows
-from kerbstone.operators.scratch import Scratch
+from kerbstone.operators.execution import measure, stash
+from kerbstone.operators.joins import attach
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
+LANES_PER_TASK = 16
 
 
 def decompose(documents: DataFrame, vocabulary: Vocabulary, end_id: int, max_length: int = 1024) -> DataFrame:
@@ -68,20 +69,26 @@ def bucket_by_length(pieces: DataFrame, batch_tokens: int = 1 << 19, seed: int =
     bucket. ``batch`` counts from 0 in each bucket, and all its batches but the last hold ``batch_tokens``
     tokens. A bucket spans as many tasks as it needs. Repeated pieces get numbers of their own.
     """
-    with Scratch(pieces.sparkSession) as scratch:
-        # Sorting into ranges reads its input twice, and the pieces are costly to make.
-        stored = scratch.table(pieces)
-        sizes = dict(stored.groupBy("length").count().collect())
-        rows = stored.select("length", F.struct("*").alias("row"))
-        rows = rows.withColumn("draw", F.xxhash64("row", F.lit(seed)))
-        numbered = number_rows(rows, "place", ["draw", "row.doc_id", "row.start"], within=["length"])
-    length, earlier = F.col("length"), F.col("place") - 1
-    sequence_id = sum((F.when(length < longer, size).otherwise(0) for longer, size in sizes.items()), earlier)
+    # A lane is a range of the random draws. Hashes are even, so lanes need no sampling, and every task gets
+    # lanes of every length. Their number does not affect the order.
+    lane_bits = (LANES_PER_TASK * int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    rows = pieces.select("length", F.struct("*").alias("row")).withColumn("draw", F.xxhash64("row", F.lit(seed)))
+    rows = stash(rows).withColumn("lane", F.shiftright("draw", 64 - lane_bits))
+
+    lanes = measure(rows.groupBy("length", "lane").count()).frame
+    length, sizes = F.col("length"), dict(lanes.groupBy("length").sum("count").collect())
+    earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("draw", "row.doc_id", "row.start")) - 1
+    starts = measure(lanes.select("length", "lane", earlier_lanes.alias("lane_start")))
+    numbered = attach(rows.withColumn("in_lane", in_lane), starts, ["length", "lane"])
+
+    in_bucket = F.col("lane_start") + F.col("in_lane")
+    longer_buckets = [F.when(length < longer, size).otherwise(0) for longer, size in sizes.items()]
     return with_results(
         numbered,
         {
-            "sequence_id": sequence_id,
+            "sequence_id": sum(longer_buckets, in_bucket),
             "offset": F.lit(0).cast("long"),
-            "batch": F.call_function("div", earlier * length, F.lit(batch_tokens)),
+            "batch": F.call_function("div", in_bucket * length, F.lit(batch_tokens)),
         },
     )
