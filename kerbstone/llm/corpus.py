@@ -6,6 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.operators.bloom import BloomFilter
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -58,6 +60,13 @@ def with_document_key(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"doc_order": id_order(), "doc_variant": F.xxhash64("text")})
 
 
-def join_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join a narrow table with at most one row per ``DOCUMENT_KEY``. Hashing it spares sorting the texts."""
-    return documents.join(findings.hint("shuffle_hash"), DOCUMENT_KEY, how)
+def join_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """Left-join a narrow table with at most one row per ``DOCUMENT_KEY``. Hashing it spares sorting the texts."""
+    return documents.join(findings.hint("shuffle_hash"), DOCUMENT_KEY, "left")
+
+
+def only_with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """The inner join with such a table, which must be stored. A filter keeps most other texts out of the shuffle."""
+    key = F.struct(*DOCUMENT_KEY)
+    candidates, _ = BloomFilter.of(findings, key, findings.count()).split(documents, key)
+    return candidates.join(findings.hint("shuffle_hash"), DOCUMENT_KEY)

@@ -27,7 +27,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.llm.components import connected_components
-from kerbstone.llm.corpus import DOCUMENT_KEY, as_documents, join_findings, with_document_key, with_results
+from kerbstone.llm.corpus import (
+    DOCUMENT_KEY,
+    as_documents,
+    join_findings,
+    only_with_findings,
+    with_document_key,
+    with_results,
+)
 from kerbstone.llm.kernels.ragged import Ragged, in_slices
 from kerbstone.llm.kernels.shingles import least_reachable, linked_pairs, shingle_sets
 from kerbstone.operators.execution import stash
@@ -77,7 +84,7 @@ def _join(documents: DataFrame, width: int, similarity: float, block_rows: int,
     texts = keyed.select(*DOCUMENT_KEY, "doc_id", "text")
     with Scratch(documents.sparkSession) as scratch:
         members, sets, survivors = _screen(texts, width, threshold, scratch)
-        rows = scratch.table(_with_shingles(join_findings(texts, survivors, "inner"), width))
+        rows = scratch.table(_with_shingles(only_with_findings(texts, survivors), width))
         prefixes = scratch.table(_shared_prefixes(rows, threshold))
         blocks, products = scratch.table(_cut_into_blocks(_groups(prefixes), block_rows)), []
         if not count_links and not (large := blocks.where("parts > 1")).isEmpty():

@@ -22,7 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.corpus import DOCUMENT_KEY, as_documents, join_findings, with_document_key, with_fields
+from kerbstone.llm.corpus import (
+    DOCUMENT_KEY,
+    as_documents,
+    join_findings,
+    only_with_findings,
+    with_document_key,
+    with_fields,
+)
 from kerbstone.llm.kernels.minimizers import stretches
 from kerbstone.llm.kernels.ragged import Ragged, bounds_of, in_slices, ranges, runs, slices
 from kerbstone.llm.kernels.suffixes import SuffixOrder
@@ -65,7 +72,7 @@ def remove_repeats(
     first_seed, *longer_seeds = seed_lengths(min_bytes)
     with Scratch(documents.sparkSession) as scratch:
         suspects = _suspect_stretches(texts, min_bytes, first_seed, stretches_per_anchor, scratch)
-        cut_out = scratch.table(_cut_out(join_findings(texts, suspects, "inner"), min_bytes))
+        cut_out = scratch.table(_cut_out(only_with_findings(texts, suspects), min_bytes))
         parts = _thin_out(cut_out, min_bytes, longer_seeds, stretches_per_anchor, scratch)
         find = partial(_find_originals, window=min_bytes, keep_first=keep_first)
         originals = parts.repartition("anchor").sortWithinPartitions("anchor")
