@@ -107,8 +107,10 @@ def count_near(fingerprinted: DataFrame, radius: int = 3, **search: int) -> Data
     )
     totals = _classes(fingerprinted).unionByName(found).groupBy("fingerprint")
     totals = totals.agg((F.sum("copies") - 1).alias("n_near"), F.min("first_id").alias("first_near_id"))
-    rows = attach(fingerprinted.select("fingerprint", F.struct("*").alias("row")), measure(totals), ["fingerprint"])
-    return with_results(rows, {"n_near": "n_near", "first_near_id": "first_near_id"})
+    rows = fingerprinted.select("doc_id", "fingerprint", F.struct("*").alias("row"))
+    rows, is_known = attach(rows, measure(totals.where("n_near > 0")), ["fingerprint"]), F.isnotnull("fingerprint")
+    alone = {"n_near": F.when(is_known, 0), "first_near_id": F.when(is_known, F.col("doc_id"))}
+    return with_results(rows, {name: F.coalesce(name, value) for name, value in alone.items()})
 
 
 def table_masks(radius: int, key_blocks: int) -> list[int]:
