@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.llm.corpus import join_back
 from kerbstone.operators.scratch import Scratch
 
 
@@ -15,7 +16,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """
     edges = scratch.table(_downward(edges, "node", "other").distinct())
     while not _are_stars(edges):
-        edges = scratch.table(_small_star(_large_star(edges)))
+        edges = scratch.table(_small_star(_large_star(edges, scratch), scratch))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -23,16 +24,17 @@ def _downward(edges: DataFrame, one: str, other: str) -> DataFrame:
     return edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).where("high > low")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Move the lower end of each edge on to that node's least neighbour."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return join_back(edges, least, ["low"], scratch, "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Tie each node and all its lower neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    return _downward(edges.join(least, "high"), "low", "least").union(least).distinct()
+    ends = join_back(edges, least, ["high"], scratch).select(F.explode(F.array("high", "low")).alias("end"), "least")
+    return _downward(ends, "end", "least").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.operators.bloom import BloomFilter
+from kerbstone.operators.scratch import Scratch
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -60,6 +61,15 @@ def with_document_key(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"doc_order": id_order(), "doc_variant": F.xxhash64("text")})
 
 
+def join_back(rows: DataFrame, groups: DataFrame, on: list[str], scratch: Scratch, how: str = "inner") -> DataFrame:
+    """Give each row the aggregates of its group, even if one group holds a third of the rows.
+
+    Adaptive execution splits a hot key over many tasks only if both sides of a join come straight from a
+    shuffle, which an aggregate does not. The groups are therefore stored first.
+    """
+    return rows.join(scratch.table(groups).hint("shuffle_hash"), on, how)
+
+
 def join_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Left-join a narrow table with at most one row per ``DOCUMENT_KEY``. Hashing it spares sorting the texts."""
     return documents.join(findings.hint("shuffle_hash"), DOCUMENT_KEY, "left")

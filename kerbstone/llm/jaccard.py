@@ -30,6 +30,7 @@ from kerbstone.llm.components import connected_components
 from kerbstone.llm.corpus import (
     DOCUMENT_KEY,
     as_documents,
+    join_back,
     join_findings,
     only_with_findings,
     with_document_key,
@@ -85,11 +86,11 @@ def _join(documents: DataFrame, width: int, similarity: float, block_rows: int,
     with Scratch(documents.sparkSession) as scratch:
         members, sets, survivors = _screen(texts, width, threshold, scratch)
         rows = scratch.table(_with_shingles(only_with_findings(texts, survivors), width))
-        prefixes = scratch.table(_shared_prefixes(rows, threshold))
-        blocks, products = scratch.table(_cut_into_blocks(_groups(prefixes), block_rows)), []
+        prefixes = _shared_prefixes(rows, threshold, scratch)
+        blocks, products = _cut_into_blocks(_groups(prefixes, scratch), block_rows, scratch), []
         if not count_links and not (large := blocks.where("parts > 1")).isEmpty():
             products.append(scratch.table(_multiply(rows, large, _pairs_with_first_block(large), threshold)))
-            blocks = scratch.table(_cut_into_blocks(_regrouped(blocks, _roots(products[0], scratch)), block_rows))
+            blocks = _cut_into_blocks(_regrouped(blocks, _roots(products[0], scratch)), block_rows, scratch)
         products.append(scratch.table(_multiply(rows, blocks, _block_pairs(prefixes, blocks, threshold), threshold)))
         findings = stash(_findings(members, sets, reduce(DataFrame.union, products), scratch))
     names = ["n_shingles", "component_id", "component_size", "leads", *["n_links"] * count_links]
@@ -130,26 +131,26 @@ def _with_shingles(survivors: DataFrame, width: int) -> DataFrame:
     return distinct.select("set_id", "size", "copies", shingles("text").alias("shingles"))
 
 
-def _shared_prefixes(rows: DataFrame, threshold: Fraction) -> DataFrame:
+def _shared_prefixes(rows: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """The rarest shingles of each set, as many as must hold one that it shares with any set it links to.
 
     Towards sets no smaller than itself fewer will do; those are ``leading``. Shingles of one set alone are
     the rarest of all, and count without being listed.
     """
     entries = rows.select("set_id", "size", F.explode("shingles").alias("shingle"))
-    shared = entries.join(entries.groupBy("shingle").count().where("count > 1").hint("shuffle_hash"), "shingle")
+    shared = join_back(entries, entries.groupBy("shingle").count().where("count > 1"), ["shingle"], scratch)
     commoner = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "shingle"))
     prefixes = shared.withColumn("rest", commoner).where(F.col("rest") >= _share_of("size", threshold))
     leading = F.col("rest") >= _share_of("size", 2 * threshold / (1 + threshold))
-    return prefixes.select("set_id", "size", "shingle", leading.alias("leading"))
+    return scratch.table(prefixes.select("set_id", "size", "shingle", leading.alias("leading")))
 
 
-def _groups(prefixes: DataFrame) -> DataFrame:
+def _groups(prefixes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each set that may link, with the least set that its prefix meets as its ``group``."""
     meetings = prefixes.groupBy("shingle").agg(
         F.min("set_id").alias("least"), ((F.count("*") > 1) & F.bool_or("leading")).alias("matters")
     )
-    meeting = prefixes.join(meetings.where("matters"), "shingle")
+    meeting = join_back(prefixes, meetings.where("matters"), ["shingle"], scratch)
     return meeting.groupBy("set_id", "size").agg(F.min("least").alias("group"))
 
 
@@ -159,10 +160,11 @@ def _regrouped(blocks: DataFrame, roots: DataFrame) -> DataFrame:
     return blocks.join(roots, "set_id", "left").select("set_id", "size", group.alias("group"))
 
 
-def _cut_into_blocks(grouped: DataFrame, block_rows: int) -> DataFrame:
+def _cut_into_blocks(grouped: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
     load = F.greatest(F.count("*"), F.sum("size") / SHINGLES_PER_ROW)
     parts = grouped.groupBy("group").agg(F.ceil(load / block_rows).alias("parts"))
-    return grouped.join(parts, "group").withColumn("block", F.xxhash64("group", F.pmod(F.xxhash64("set_id"), "parts")))
+    block = F.xxhash64("group", F.pmod(F.xxhash64("set_id"), "parts"))
+    return scratch.table(join_back(grouped, parts, ["group"], scratch).withColumn("block", block))
 
 
 def _pairs_with_first_block(blocks: DataFrame) -> DataFrame:
@@ -209,7 +211,7 @@ def _findings(members: DataFrame, sets: DataFrame, products: DataFrame, scratch:
 
     own = F.struct(*DOCUMENT_KEY, "doc_id")
     leader = F.coalesce("leader", own)
-    judged = members.distinct().join(sets.join(components, "root").drop("size"), "digest", "left")
+    judged = members.distinct().join(join_back(sets, components, ["root"], scratch).drop("size"), "digest", "left")
     return judged.select(
         *DOCUMENT_KEY,
         F.col("size").alias("n_shingles"),

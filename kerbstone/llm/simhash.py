@@ -9,7 +9,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.corpus import WHITE_SPACE, text_or_empty, with_results
+from kerbstone.llm.corpus import WHITE_SPACE, join_back, text_or_empty, with_results
 from kerbstone.operators.execution import measure, stash
 from kerbstone.operators.joins import attach
 from kerbstone.operators.scratch import Scratch
@@ -75,7 +75,8 @@ def neighbours(fingerprinted: DataFrame, radius: int = 3, key_blocks: int = 3, t
         members = scratch.table(_classes(fingerprinted).select(F.struct("*").alias("member")))
         entries = members.select("member", F.explode(masks).alias("mask"))
         entries = entries.withColumn("bucket", F.col("member.fingerprint").bitwiseAND(F.col("mask")))
-        shared = entries.join(entries.groupBy("mask", "bucket").count().where("count > 1"), ["mask", "bucket"])
+        buckets = entries.groupBy("mask", "bucket").count().where("count > 1")
+        shared = join_back(entries, buckets, ["mask", "bucket"], scratch)
         shared = shared.withColumn("tiles", F.ceil(F.col("count") / tile_size))
         tile = F.pmod(F.xxhash64("member.fingerprint"), "tiles").alias("tile")
         tiles = stash(shared.groupBy("mask", "bucket", "tiles", tile).agg(F.collect_list("member").alias("members")))

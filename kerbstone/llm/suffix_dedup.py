@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from kerbstone.llm.corpus import (
     DOCUMENT_KEY,
     as_documents,
+    join_back,
     join_findings,
     only_with_findings,
     with_document_key,
@@ -98,7 +99,7 @@ def _suspect_stretches(texts: DataFrame, window: int, seed: int, crowd: int, scr
     with Scratch(texts.sparkSession) as inner:
         anchored = inner.table(texts.mapInArrow(partial(_anchor_texts, window=window, seed=seed), ANCHORED))
         counts = anchored.groupBy("anchor").agg(F.count("*").alias("count"), F.bool_or("recurs").alias("recurring"))
-        repeated = anchored.join(counts.where("count > 1 or recurring").hint("shuffle_hash"), "anchor")
+        repeated = join_back(anchored, counts.where("count > 1 or recurring"), ["anchor"], inner)
         stretch = F.struct("start", "windows", "anchor", (F.col("count") > crowd).alias("crowded"))
         return scratch.table(repeated.groupBy(*DOCUMENT_KEY).agg(F.collect_set(stretch).alias("stretches")))
 

@@ -12,7 +12,7 @@ RESULT = ("doc_id", "keep_id", "group_size", "kept")
 def test_groups_equal_those_of_the_lowered_texts(spark, route, prefix_chars, request):
     request.getfixturevalue(route)
     long = prose(1, 200_000)
-    texts = [None, "", "Été", "été", "éTé", "ab", "AB", "ba", "ab ", "K", "K", long + "a", long + "b", long + "A"]
+    texts = [None, "", "Été", "été", "éTé", "ab", "AB", "ba", "ab ", "K", "\u212a", long + "a", long + "b", long + "A"]
     texts += [prose(seed % 40, 30) for seed in range(60)] + ["hot"] * 50
     groups = {key: [number for number, text in enumerate(texts) if lowered(text) == key] for key in map(lowered, texts)}
     members = [(number, groups[lowered(text)]) for number, text in enumerate(texts)]

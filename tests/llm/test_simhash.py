@@ -2,30 +2,15 @@ import random
 from collections import Counter
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from kerbstone.llm.simhash import count_near, fingerprints, neighbours
-from tests.llm.support import assert_carries_clashing_columns, prose, rows_of, table, with_clashing_columns
+from tests.llm import support
+from tests.llm.support import distance, prose, rows_of, signed, simhash, table, with_clashing_columns
 
 PRINTS = "doc_id long, fingerprint long"
 
 
-def signed(bits: int) -> int:
-    return int.from_bytes(bits.to_bytes(8), signed=True)
-
-
-def distance(one: int, other: int) -> int:
-    return ((one ^ other) % 2**64).bit_count()
-
-
-def simhash(text: str | None) -> int:
-    words = set((text or "").lower().split())
-    terms = [(xxhash.xxh64_intdigest(word.encode(), 42), min(len(word), 12)) for word in words]
-    votes = [sum(weight if value >> bit & 1 else -weight for value, weight in terms) for bit in range(64)]
-    return signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
-
-
 def test_fingerprints_equal_a_vote_by_hand(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "One"), (None, "Été one ONE " + "x" * 50), (6, prose(6, 20_000))]
     rows += [(7, "twice over"), (7, "twice over"), (7, "another text")]
@@ -57,6 +42,6 @@ def test_every_near_pair_is_found_once(spark, radius, key_blocks, tile_size):
 
 def test_nulls_repeated_rows_clashing_columns_and_an_empty_table(spark):
     counted = count_near(with_clashing_columns(table(spark, [(None, 1), (4, 3), (4, 3), (2, None)], PRINTS)))
-    assert_carries_clashing_columns(counted)
+    support.assert_carries_clashing_columns(counted)
     assert rows_of(counted, "doc_id", "n_near", "first_near_id") == {(None, 2, 4): 1, (4, 2, 4): 2, (2, None, None): 1}
     assert count_near(fingerprints(table(spark, []))).collect() == []

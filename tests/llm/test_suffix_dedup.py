@@ -1,5 +1,4 @@
 import os
-import random
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from kerbstone.llm.kernels.ragged import Ragged
 from kerbstone.llm.kernels.suffixes import SuffixOrder, previous_smaller
 from kerbstone.llm.suffix_dedup import remove_repeats
 from tests.llm import support
-from tests.llm.support import prose, rows_of, table, without_repeats
+from tests.llm.support import prose, rows_of, table, tangled_texts, without_repeats
 from tests.support.settings import changed_settings
 
 
@@ -21,17 +20,6 @@ def outcome(cleaned):
     return rows_of(cleaned, "doc_id", F.size("removed_spans"), "kept_bytes")
 
 
-def tangled_texts() -> dict[int, str | None]:
-    """Copies, edited copies, a passage in many settings, and texts that repeat themselves."""
-    draw, passage, base = random.Random(5), prose(0, 70), prose(1, 400, "abcé漢")
-    texts = [None, "", "short", base, base, "a" * 3000, "xy" * 150, prose(2, 5) * 9, prose(3, 60) * 2]
-    texts += [base[:cut] + "!" + base[cut + 1 :] for cut in draw.sample(range(len(base)), 8)]
-    texts += [prose(seed, draw.randint(0, 30), "ab") + passage + prose(-seed, 9, "ab") for seed in range(10, 50)]
-    texts += [f"{mark}{prose(size, 60)[:size]}{mark}" for size in (199, 200, 201) for mark in "<>"]
-    draw.shuffle(texts)
-    return dict(enumerate(texts))
-
-
 @given(st.permutations(range(-20, 20)), st.integers(0, 40))
 def test_previous_smaller_values(values, count):
     values = values[:count]
