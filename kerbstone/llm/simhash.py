@@ -15,7 +15,6 @@ from kerbstone.operators.joins import attach
 from kerbstone.operators.scratch import Scratch
 
 BITS = 64
-HALF = BITS // 2
 FULL_WEIGHT_CHARS = 12
 TILE_SIZE = 512
 
@@ -35,16 +34,12 @@ def fingerprints(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     weight = F.least(F.length("term"), F.lit(FULL_WEIGHT_CHARS))
     votes = votes.withColumns({"hash": F.xxhash64("term"), "weight": weight})
 
-    # A sum counts two bits, one in each half of a long, which halves the work.
-    both = [F.shiftright("hash", bit).bitwiseAND(1 << HALF | 1) * F.col("weight") for bit in range(HALF)]
     tallies = votes.groupBy("key", "variant").agg(
         F.count_if(F.col("number") == 0).alias("rows"),
         F.sum("weight").alias("total"),
-        *[F.sum(votes_for).alias(f"for_{bit}") for bit, votes_for in enumerate(both)],
+        *[F.expr(f"sum((shiftright(hash, {bit}) & 1) * weight) as for_{bit}") for bit in range(BITS)],
     )
-    in_favour = [F.col(f"for_{bit}").bitwiseAND((1 << HALF) - 1) for bit in range(HALF)]
-    in_favour += [F.shiftright(f"for_{bit}", HALF) for bit in range(HALF)]
-    won = [F.shiftleft((count * 2 > F.col("total")).cast("long"), bit) for bit, count in enumerate(in_favour)]
+    won = [F.expr(f"shiftleft(bigint(2 * for_{bit} > total), {bit})") for bit in range(BITS)]
     fingerprint = reduce(lambda left, right: left.bitwiseOR(right), won).alias("fingerprint")
     repeated = tallies.select("key", fingerprint, F.explode(F.sequence(F.lit(1), "rows")))
     return stash(repeated.select(F.col("key").alias(key), "fingerprint"))
