@@ -47,31 +47,13 @@ class Network:
     trained: np.ndarray
 
     @classmethod
-    def train(
-        cls,
-        examples: Ragged,
-        labels: np.ndarray,
-        shape: tuple[int, int, int],
-        steps: int,
-        rate: float,
-        batch_size: int = 16,
-        seed: int = 0,
-    ) -> "Network":
-        """Stochastic gradient descent on the cross-entropy, with a rate that falls linearly to zero.
-
-        ``shape`` is (buckets, dimensions, labels). Every label is drawn equally often, and embeddings start
-        at zero, so subwords that were never seen favour no label.
-        """
-        buckets, dimensions, classes = shape
-        random = np.random.default_rng(seed)
+    def untrained(cls, buckets: int, dimensions: int, classes: int, random: np.random.Generator) -> "Network":
+        """Embeddings start at zero, so subwords that are never seen favour no class."""
         weights = random.normal(0, dimensions**-0.5, (dimensions, classes)).astype(np.float32)
-        network = cls(np.zeros((buckets, dimensions), np.float32), weights, np.zeros(buckets, bool))
-        chances = 1 / np.bincount(labels)[labels]
-        for step, batch in enumerate(random.choice(len(labels), (steps, batch_size), p=chances / chances.sum())):
-            network._descend(examples.take(batch), labels[batch], rate * (1 - step / steps))
-        return network
+        return cls(np.zeros((buckets, dimensions), np.float32), weights, np.zeros(buckets, bool))
 
-    def _descend(self, batch: Ragged, labels: np.ndarray, rate: float) -> None:
+    def descend(self, batch: Ragged, labels: np.ndarray, rate: float) -> None:
+        """One step of gradient descent on the cross-entropy of a few examples."""
         used, columns = np.unique(batch.values, return_inverse=True)
         cells = np.repeat(np.arange(len(labels)) * len(used), batch.lengths) + columns
         counts = np.bincount(cells, minlength=len(labels) * len(used)).reshape(len(labels), -1)
@@ -112,8 +94,6 @@ class Calibration:
     @classmethod
     def fit(cls, logits: np.ndarray, sizes: np.ndarray, labels: np.ndarray, precision: float) -> "Calibration":
         """Minimise the log loss on held-out examples, then accept as many of them as ``precision`` allows."""
-        if not len(labels):
-            return cls()
         # Platt's smoothed targets keep a flawless held-out set from driving every probability to 1.
         targets = np.full(logits.shape, 1 / (len(labels) + logits.shape[1]))
         targets[np.arange(len(labels)), labels] *= len(labels) + 1

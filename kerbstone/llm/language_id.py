@@ -1,7 +1,8 @@
 """Language identification by averaged hashed subword embeddings, with calibrated rejection."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,9 @@ class Training:
     bucket_bits: int = 17
     dimensions: int = 16
     steps: int = 2_000
+    batch_size: int = 16
     rate: float = 2.0
+    seed: int = 0
     precision: float = 0.9
     min_confidence: float = 0.5
     min_familiar: float = 0.5
@@ -67,20 +70,18 @@ def fit_languages(labelled: DataFrame, label: str = "lang", training: Training =
     """
     sample = _sample_passages(labelled, label, training.max_examples)
     subwords = Subwords(training.bucket_bits)
-    parts = [subwords.buckets(texts) for texts in in_slices(sample["passage"].chunks, SLICE_BYTES)]
-    if not any(len(part.values) for part in parts):
+    sample = sample.filter(_per_passage(sample, subwords, attrgetter("lengths")) > 0) if len(sample) else sample
+    if not len(sample):
         return LanguageModel((), None, Calibration(), training)
-    sizes = np.concatenate([part.lengths for part in parts])
-    examples = Ragged.of_lengths(np.concatenate([part.values for part in parts]), sizes[sizes > 0])
-    sample = sample.filter(sizes > 0)
 
     languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
     spare = sample["fold"].to_numpy() == 0
     spare &= np.isin(labels, labels[~spare])
-    seen, held_out = examples.take(np.flatnonzero(~spare)), examples.take(np.flatnonzero(spare))
-    shape = (1 << training.bucket_bits, training.dimensions, len(languages))
-    network = Network.train(seen, labels[~spare], shape, training.steps, training.rate)
-    calibration = Calibration.fit(network.logits(held_out), held_out.lengths, labels[spare], training.precision)
+    network = _train(sample["passage"].filter(~spare).combine_chunks(), labels[~spare], subwords, training)
+    if not len(held_out := sample.filter(spare)):
+        return LanguageModel(tuple(languages), network, Calibration(), training)
+    logits, sizes = (_per_passage(held_out, subwords, figure) for figure in (network.logits, attrgetter("lengths")))
+    calibration = Calibration.fit(logits, sizes, labels[spare], training.precision)
     return LanguageModel(tuple(languages), network, calibration, training)
 
 
@@ -103,6 +104,22 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(rows, identify.asNondeterministic()("text"))
 
 
+def _train(passages: pa.Array, labels: np.ndarray, subwords: Subwords, training: Training) -> Network:
+    """Stochastic gradient descent that draws every label equally often, at a rate that falls linearly to zero."""
+    random, chances = np.random.default_rng(training.seed), 1 / np.bincount(labels)[labels]
+    network = Network.untrained(1 << training.bucket_bits, training.dimensions, labels.max() + 1, random)
+    batches = random.choice(len(labels), (training.steps, training.batch_size), p=chances / chances.sum())
+    for batch, rate in zip(batches, np.linspace(training.rate, 0, training.steps, endpoint=False).tolist()):
+        network.descend(subwords.buckets(passages.take(batch)), labels[batch], rate)
+    return network
+
+
+def _per_passage(sample: pa.Table, subwords: Subwords, figure: Callable[[Ragged], np.ndarray]) -> np.ndarray:
+    """Subwords take twelve times the room of their text, so only those of one slice exist at a time."""
+    slices = in_slices(sample["passage"].chunks, SLICE_BYTES)
+    return np.concatenate([figure(subwords.buckets(texts)) for texts in slices])
+
+
 def _sample_passages(labelled: DataFrame, label: str, limit: int) -> pa.Table:
     """At most ``limit`` passages from all over the texts, about equally many for each label, drawn by hash.
 
