@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone.session import default_settings
+from kerbstone.session import SMALL_ARROW_BATCHES, default_settings
 from kerbstone.sources.paths import hadoop_path
 from kerbstone.workspace import new_folder
 
@@ -13,7 +13,7 @@ RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "
 def write_and_reread(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Compute ``df`` once into a new Parquet folder, cutting its lineage."""
     spark = df.sparkSession
-    with default_settings(spark, RELEASE_SHUFFLES):
+    with default_settings(spark, {**RELEASE_SHUFFLES, **SMALL_ARROW_BATCHES}):
         df.write.parquet(folder, partitionBy=partition_by or None, compression="zstd")
     return spark.read.schema(df.schema).parquet(folder)
 

@@ -7,10 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Ten thousand documents, Spark's default batch, would take up much of a Python worker's memory.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    **SMALL_ARROW_BATCHES,
     # Spark clears this application's checkpoints once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Fitting takes many short jobs; these two let them reuse compiled code instead of generating it again.
