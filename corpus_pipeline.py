@@ -3,8 +3,12 @@
 A stage takes the documents that the one before it kept. All but the last return the columns they were
 given, extra ones included. Each treats a null text as empty and a null id as the last choice among
 equals, works on whole texts of any length, and turns an empty table into an empty table.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,9 @@ from kerbstone.llm.language_id import fit_languages, identify_languages
 from kerbstone.llm.packing import bucket_by_length, decompose
 from kerbstone.llm.suffix_dedup import remove_repeats
 from kerbstone.llm.vocabulary import Vocabulary, tokenizer_file
+from kerbstone.operators.execution import spread
 from kerbstone.operators.scratch import write_and_reread
+from kerbstone.session import build_session
 from kerbstone.sources.tables import read_table
 from kerbstone.workspace import new_folder
 
@@ -74,7 +80,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to a new Parquet folder that the next stage reads."""
     folder = output_dir or new_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread(read_table(spark, sf_dir, "documents"), ["doc_id"])
     for name, stage in STAGES:
         docs = write_and_reread(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
@@ -88,3 +94,9 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def _unpacked(packed: DataFrame, like: DataFrame) -> DataFrame:
     return packed.select(*[name if name == "text" else F.col("others")[name].alias(name) for name in like.columns])
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit("usage: corpus_pipeline.py DATA_DIR OUTPUT_DIR")
+    run(build_session(), *sys.argv[1:])

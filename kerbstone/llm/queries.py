@@ -12,6 +12,7 @@ from kerbstone.llm.line_dedup import drop_repeated_lines
 from kerbstone.llm.sharding import assign_shards
 from kerbstone.llm.suffix_dedup import remove_repeats
 from kerbstone.llm.vocabulary import Vocabulary, tokenizer_file
+from kerbstone.operators.execution import spread
 from kerbstone.sources.tables import read_table
 from kerbstone.workspace import new_folder
 
@@ -68,15 +69,16 @@ def archived_pages(spark: SparkSession, sf_dir: str, output_dir: str | None = No
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the id that stays among the texts equal to it, ignoring the case of A-Z."""
     digest = F.sha2(lower_ascii(text_or_empty()), 256).alias("text_sha256")
-    return mark_copies(_texts(spark, sf_dir)).select("doc_id", "keep_id", "group_size", "kept", digest)
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return mark_copies(documents).select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, by a model that never saw the third of them that is held out."""
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
-    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
-    model = fit_languages(documents.where("not held_out"))
-    return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score", "accepted")
+    model = fit_languages(read_table(spark, sf_dir, "documents").where(~held_out))
+    identified = identify_languages(_texts(spark, sf_dir), model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
 
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,4 +96,4 @@ def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
 
 
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return spread(read_table(spark, sf_dir, "documents").select("doc_id", "text"), ["doc_id"])
