@@ -86,14 +86,14 @@ def _row_bytes(df: DataFrame) -> Column:
 
 
 def spread(df: DataFrame, keys: Sequence[str], scan: DataFrame | None = None) -> DataFrame:
-    """Share out the rows by their unique ``keys`` if reading them would leave most cores idle.
+    """Share out the rows by their unique ``keys`` if reading them would leave half the cores idle.
 
     This pays before costly work per row, such as writing CSV, and does nothing to a large table.
     ``scan`` is the file scan that ``df`` derives from, if it is not one itself.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     tasks = (df if scan is None else scan).rdd.getNumPartitions()
-    return df.repartition(min(cores, MAX_SPREAD * tasks), *keys) if 0 < 2 * tasks < cores else df
+    return df.repartition(min(cores, MAX_SPREAD * tasks), *keys) if 0 < 2 * tasks <= cores else df
 
 
 def compile_separately(df: DataFrame) -> DataFrame:
