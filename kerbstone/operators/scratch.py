@@ -8,16 +8,32 @@ from kerbstone.workspace import new_folder
 
 # Once a pass is written nothing reads its shuffle files again, yet Spark would keep them until a garbage collection.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+FILE_BYTES = 128 << 20
 
 
 def write_and_reread(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Compute ``df`` once into a new Parquet folder, cutting its lineage."""
     spark = df.sparkSession
     with default_settings(spark, {**RELEASE_SHUFFLES, **SMALL_ARROW_BATCHES}):
-        df.write.parquet(folder, partitionBy=partition_by or None, compression="zstd")
+        _without_tiny_files(df).write.parquet(folder, partitionBy=partition_by or None, compression="zstd")
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def _without_tiny_files(df: DataFrame) -> DataFrame:
+    """Where adaptive execution may not merge partitions, have a small pass write one file per core.
+
+    The pass itself keeps all its partitions. Rows that a retried task might compute differently are never dealt anew.
+    """
+    spark = df.sparkSession
+    if all(spark.conf.get(setting) == "true" for setting in MERGING_SETTINGS):
+        return df
+    plan, cores = df._jdf.queryExecution().analyzed(), spark.sparkContext.defaultParallelism
+    sources = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(plan.collectLeaves())
+    is_small = sum(source.stats().sizeInBytes() for source in sources) <= cores * FILE_BYTES
+    return df.repartition(cores) if is_small and plan.deterministic() else df
+
+
 class Scratch:
     """A new folder under ``spark.checkpoint.dir`` that is removed when the ``with`` block ends.
 

@@ -11,6 +11,7 @@ from kerbstone.operators.ordering import number_rows
 from kerbstone.operators.scratch import Scratch
 from kerbstone.sources.paths import exists
 from kerbstone.workspace import CHECKPOINT_SETTING, shared_folder
+from tests.support.settings import changed_settings
 
 
 def cluster_session(settings):
@@ -75,6 +76,16 @@ def test_scratch_tables_are_removed_with_their_block(spark):
     assert kept.count() == 5 and not any(exists(spark, path) for path in files)
 
 
+def test_a_small_pass_writes_few_files_even_if_partitions_are_not_merged(spark):
+    cores = spark.sparkContext.defaultParallelism
+    unmerged = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(5 * cores)}
+    with changed_settings(spark, unmerged):
+        counts = spark.range(5000).groupBy(F.expr("id % 2000 as key")).count()
+        gathered, numbered = stash(counts), stash(counts.withColumn("number", F.monotonically_increasing_id()))
+    assert [len(table.inputFiles()) for table in (gathered, numbered)] == [cores, 5 * cores]
+    assert gathered.count() == 2000
+
+
 def test_a_table_with_enough_tasks_is_not_spread(spark):
     table = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(table, ["id"]) is table
