@@ -3,14 +3,16 @@
 See Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007.
 """
 
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.llm.components import connected_components
 from kerbstone.llm.corpus import WHITE_SPACE, join_back, text_or_empty, with_results
-from kerbstone.operators.execution import measure, stash
+from kerbstone.operators.execution import Measured, measure, stash
 from kerbstone.operators.joins import attach
 from kerbstone.operators.scratch import Scratch
 
@@ -65,30 +67,7 @@ def neighbours(fingerprinted: DataFrame, radius: int = 3, key_blocks: int = 3, t
     gives more tables with longer keys; the default has 20 tables of about 32 bits, for up to 2 ** 32
     fingerprints. A large bucket is compared tile by tile, in many tasks.
     """
-    masks = F.lit(table_masks(radius, key_blocks)).cast("array<long>")
-    with Scratch(fingerprinted.sparkSession) as scratch:
-        members = scratch.table(_classes(fingerprinted).select(F.struct("*").alias("member")))
-        entries = members.select("member", F.explode(masks).alias("mask"))
-        entries = entries.withColumn("bucket", F.col("member.fingerprint").bitwiseAND(F.col("mask")))
-        buckets = entries.groupBy("mask", "bucket").count().where("count > 1")
-        shared = join_back(entries, buckets, ["mask", "bucket"], scratch)
-        shared = shared.withColumn("tiles", F.ceil(F.col("count") / tile_size))
-        tile = F.pmod(F.xxhash64("member.fingerprint"), "tiles").alias("tile")
-        tiles = stash(shared.groupBy("mask", "bucket", "tiles", tile).agg(F.collect_list("member").alias("members")))
-
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    left = tiles.select("mask", "bucket", "members", F.col("tile").alias("one"), every_tile.alias("other"))
-    right = tiles.select("mask", "bucket", F.col("members").alias("others"), every_tile.alias("one"), "tile")
-    met = left.join(right.withColumnRenamed("tile", "other"), ["mask", "bucket", "one", "other"])
-    met = met.select("mask", "others", F.explode("members.fingerprint").alias("fingerprint"))
-
-    def is_reported_here(other: Column) -> Column:
-        """A pair may meet in several tables; the first of them reports it."""
-        differing = other["fingerprint"].bitwiseXOR(F.col("fingerprint"))
-        first_table = F.get(F.filter(masks, lambda mask: differing.bitwiseAND(mask) == 0), 0)
-        return F.bit_count(differing).between(1, radius) & (first_table == F.col("mask"))
-
-    return met.select("fingerprint", F.filter("others", is_reported_here).alias("near"))
+    return _search(_classes(fingerprinted), radius, key_blocks, tile_size)
 
 
 def count_near(fingerprinted: DataFrame, radius: int = 3, **search: int) -> DataFrame:
@@ -103,10 +82,32 @@ def count_near(fingerprinted: DataFrame, radius: int = 3, **search: int) -> Data
     )
     totals = _classes(fingerprinted).unionByName(found).groupBy("fingerprint")
     totals = totals.agg((F.sum("copies") - 1).alias("n_near"), F.min("first_id").alias("first_near_id"))
-    rows = fingerprinted.select("doc_id", "fingerprint", F.struct("*").alias("row"))
-    rows, is_known = attach(rows, measure(totals.where("n_near > 0")), ["fingerprint"]), F.isnotnull("fingerprint")
-    alone = {"n_near": F.when(is_known, 0), "first_near_id": F.when(is_known, F.col("doc_id"))}
-    return with_results(rows, {name: F.coalesce(name, value) for name, value in alone.items()})
+    alone = {"n_near": F.lit(0), "first_near_id": F.col("doc_id")}
+    return _with_findings(fingerprinted, measure(totals.where("n_near > 0")), alone)
+
+
+def group_near(fingerprinted: DataFrame, radius: int = 3, key_blocks: int = 3, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Add ``component_id``, the least id that steps of at most ``radius`` bits lead to, and ``component_size``.
+
+    Repeated rows all count and share their result, and a component without any id has a null ``component_id``.
+    The input is read twice, so it should be a stored table. A null fingerprint gives nulls.
+    """
+    search = partial(_search, radius=radius, key_blocks=key_blocks, tile_size=tile_size)
+    with Scratch(fingerprinted.sparkSession) as scratch:
+        classes = scratch.table(_classes(fingerprinted))
+        # A fingerprint's hub is the least one near it. A crowd has few hubs, so tying each fingerprint to its own
+        # hub and to those of its neighbours connects just what the pairs would, without listing them.
+        least = F.least("fingerprint", F.array_min("near.fingerprint"))
+        linked = search(classes.select("fingerprint")).where(F.size("near") > 0)
+        hubs = scratch.table(linked.groupBy("fingerprint").agg(F.min(least).alias("hub")))
+        ties = search(hubs).select("fingerprint", F.explode(F.array_distinct("near.hub")))
+        roots = connected_components(hubs.union(ties).toDF("node", "other"), scratch).toDF("fingerprint", "root")
+
+        rooted = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+        totals = F.min("first_id").alias("component_id"), F.sum("copies").alias("component_size")
+        components = rooted.groupBy("root").agg(*totals).where("component_size > 1")
+        grouped = measure(join_back(rooted.select("fingerprint", "root"), components, ["root"], scratch))
+    return _with_findings(fingerprinted, grouped, {"component_id": F.col("doc_id"), "component_size": F.lit(1)})
 
 
 def table_masks(radius: int, key_blocks: int) -> list[int]:
@@ -119,6 +120,41 @@ def table_masks(radius: int, key_blocks: int) -> list[int]:
     return [mask - (mask >> BITS - 1 << BITS) for mask in masks]
 
 
+def _search(distinct: DataFrame, radius: int, key_blocks: int, tile_size: int) -> DataFrame:
+    """As ``neighbours``, for a table with one row per ``fingerprint``. Its rows are the elements of ``near``."""
+    masks = F.lit(table_masks(radius, key_blocks)).cast("array<long>")
+    with Scratch(distinct.sparkSession) as scratch:
+        members = scratch.table(distinct.select(F.struct("*").alias("member")))
+        entries = members.select("member", F.explode(masks).alias("mask"))
+        entries = entries.withColumn("bucket", F.col("member.fingerprint").bitwiseAND(F.col("mask")))
+        buckets = entries.groupBy("mask", "bucket").count().where("count > 1")
+        shared = join_back(entries, buckets, ["mask", "bucket"], scratch)
+        shared = shared.withColumn("tiles", F.ceil(F.col("count") / tile_size))
+        tile = F.pmod(F.xxhash64("member.fingerprint"), "tiles").alias("tile")
+        tiles = stash(shared.groupBy("mask", "bucket", "tiles", tile).agg(F.collect_list("member").alias("members")))
+
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    left = tiles.select("mask", "bucket", "members", F.col("tile").alias("one"), every_tile.alias("other"))
+    right = tiles.select("mask", "bucket", F.col("members").alias("others"), every_tile.alias("one"), "tile")
+    met = left.join(right.withColumnRenamed("tile", "other"), ["mask", "bucket", "one", "other"])
+    met = met.select("mask", "others", F.explode("members.fingerprint").alias("fingerprint"))
+
+    def is_reported_here(other: Column) -> Column:
+        """A pair may meet in several tables; the first of them reports it."""
+        differing = other["fingerprint"].bitwiseXOR(F.col("fingerprint"))
+        first_table = F.get(F.filter(masks, lambda mask: differing.bitwiseAND(mask) == 0), 0)
+        return F.bit_count(differing).between(1, radius) & (first_table == F.col("mask"))
+
+    return met.select("fingerprint", F.filter("others", is_reported_here).alias("near"))
+
+
+def _with_findings(fingerprinted: DataFrame, findings: Measured, alone: Mapping[str, Column]) -> DataFrame:
+    """Give each row the findings for its fingerprint, or the values for one that is ``alone``."""
+    rows = attach(fingerprinted.select("doc_id", "fingerprint", F.struct("*").alias("row")), findings, ["fingerprint"])
+    is_known = F.isnotnull("fingerprint")
+    return with_results(rows, {name: F.coalesce(name, F.when(is_known, value)) for name, value in alone.items()})
+
+
 def _classes(fingerprinted: DataFrame) -> DataFrame:
     groups = fingerprinted.where(F.isnotnull("fingerprint")).groupBy("fingerprint")
     return groups.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))

@@ -4,11 +4,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from kerbstone.llm.simhash import count_near, fingerprints, neighbours
+from kerbstone.llm.simhash import count_near, fingerprints, group_near, neighbours
 from tests.llm import support
 from tests.llm.support import distance, prose, rows_of, signed, simhash, table, with_clashing_columns
 
 PRINTS = "doc_id long, fingerprint long"
+COMPONENTS = ("doc_id", "component_id", "component_size")
 
 
 def test_fingerprints_equal_a_vote_by_hand(spark):
@@ -40,6 +41,34 @@ def test_every_near_pair_is_found_once(spark, radius, key_blocks, tile_size):
     assert rows_of(counted, "doc_id", "n_near", "first_near_id") == expected
 
 
+def test_components_equal_those_of_all_pairs(spark):
+    draw, prints = random.Random(7), []
+    # Random walks, whose longer steps may break a chain, and a crowd around one fingerprint.
+    for bits in (0, 2**64 - 1, draw.getrandbits(64)):
+        for _ in range(40):
+            bits ^= sum(1 << bit for bit in draw.sample(range(64), draw.choice([0, 1, 2, 3, 3, 3, 4])))
+            prints.append(signed(bits))
+    prints += [signed(bits ^ 1 << draw.randrange(64) ^ 1 << draw.randrange(9)) for _ in range(80)]
+    draw.shuffle(prints)
+
+    components: list[set[int]] = []
+    for number, one in enumerate(prints):
+        met = [members for members in components if any(distance(one, prints[other]) <= 3 for other in members)]
+        components = [members for members in components if members not in met] + [{number}.union(*met)]
+    expected = Counter((number, min(members), len(members)) for members in components for number in members)
+    grouped = group_near(table(spark, enumerate(prints), PRINTS), tile_size=8)
+    assert len(components) > 3 and rows_of(grouped, *COMPONENTS) == expected
+
+
+def test_components_of_nulls_repeated_rows_clashing_columns_and_an_empty_table(spark):
+    rows = [(None, 0), (9, 0b111), (4, 0b111111), (4, 0b111111), (2, None), (None, -1), (None, -2), (7, 0xFFFF0000)]
+    grouped = group_near(with_clashing_columns(table(spark, rows, PRINTS)))
+    support.assert_carries_clashing_columns(grouped)
+    chain = {(None, 4, 4): 1, (9, 4, 4): 1, (4, 4, 4): 2}
+    assert rows_of(grouped, *COMPONENTS) == chain | {(2, None, None): 1, (None, None, 2): 2, (7, 7, 1): 1}
+    assert group_near(table(spark, [], PRINTS)).collect() == []
+
+
 def test_nulls_repeated_rows_clashing_columns_and_an_empty_table(spark):
     counted = count_near(with_clashing_columns(table(spark, [(None, 1), (4, 3), (4, 3), (2, None)], PRINTS)))
     support.assert_carries_clashing_columns(counted)
