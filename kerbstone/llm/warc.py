@@ -27,7 +27,7 @@ from kerbstone.llm.corpus import text_or_empty
 from kerbstone.llm.kernels.ragged import in_slices
 from kerbstone.llm.kernels.seekable import FrameReader, FrameWriter
 from kerbstone.llm.kernels.warc_records import info_record, page_record, parse_page_record
-from kerbstone.operators.execution import measure
+from kerbstone.operators.execution import measure, stash
 from kerbstone.operators.joins import attach
 from kerbstone.sources.paths import hadoop_path
 
@@ -103,7 +103,7 @@ def read_archive(spark: SparkSession, folder: str, record_ids: DataFrame | None
     """
     places = read_index(spark, folder)
     if record_ids is not None:
-        places = places.join(record_ids.select("record_id"), "record_id", "left_semi")
+        places = places.join(record_ids.select("record_id").distinct(), "record_id", "left_semi")
     # The index is tiny beside what it points to, so Spark cannot tell how many tasks the reading needs.
     readers = (places.agg(F.sum("length")).first()[0] or 0) // BYTES_PER_READER + spark.sparkContext.defaultParallelism
     places = places.drop("record_id").repartitionByRange(readers, "bundle", "frame")
@@ -111,6 +111,18 @@ def read_archive(spark: SparkSession, folder: str, record_ids: DataFrame | None
     return places.sortWithinPartitions("bundle", "frame", "offset").mapInArrow(read, from_arrow_schema(RECORDS))
 
 
+def read_pages(spark: SparkSession, folder: str, record_ids: DataFrame | None = None) -> DataFrame:
+    """As ``read_archive``, but a revisit has the ``payload`` of its response, whether or not that was asked for.
+
+    The records are read twice, so that only the revisited payloads are stored and joined, each of them once.
+    """
+    records, is_revisit = read_archive(spark, folder, record_ids), F.col("record_type") == "revisit"
+    revisits = stash(records.where(is_revisit).drop("payload"))
+    responses = read_archive(spark, folder, revisits.select(F.col("refers_to_record").alias("record_id")))
+    payloads = responses.dropDuplicates(["record_id"]).select(F.col("record_id").alias("refers_to_record"), "payload")
+    return records.where(~is_revisit).unionByName(attach(revisits, measure(payloads), ["refers_to_record"]))
+
+
 def _uuid_of(name: Column) -> Column:
     """A name-based UUID, of version 8 in RFC 9562."""
     return F.regexp_replace(F.sha2(name, 256), "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "urn:uuid:$1-$2-8$3-8$4-$5")

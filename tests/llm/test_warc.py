@@ -4,9 +4,10 @@ from datetime import datetime, timezone
 
 import pytest
 import zstandard
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PythonException
 
-from kerbstone.llm.warc import Layout, read_archive, read_index, write_archive
+from kerbstone.llm.warc import Layout, read_archive, read_index, read_pages, write_archive
 from tests.llm.support import prose, rows_of, table, with_clashing_columns
 
 SCHEMA = "page_id long, url string, html string"
@@ -76,6 +77,37 @@ def test_revisits_null_ids_and_repeated_rows(spark, tmp_path, route, request):
     assert revisits == {(original.record_id, original.payload_digest, None): 3}
 
 
+@pytest.mark.parametrize("route", ["spark", "nothing_is_small"])
+def test_revisits_read_back_with_the_payload_of_their_response(spark, tmp_path, route, request):
+    request.getfixturevalue(route)
+    common, rare = "é" * 50, prose(1, 100)
+    rows = [(None, common), (1, common), (1, common), (2, rare), (3, rare), (3, rare), (4, None), (5, prose(5, 100))]
+    rows += [(number, common) for number in range(10, 40)]
+    folder = str(tmp_path)
+    write_archive(table(spark, [(number, None, html) for number, html in rows], SCHEMA), folder, layout=SMALL)
+    expected = Counter((number, (html or "").encode()) for number, html in rows)
+    assert rows_of(read_pages(spark, folder), "page_id", "payload") == expected
+    chosen = read_pages(spark, folder, read_archive(spark, folder).where("page_id = 3"))
+    assert rows_of(chosen, "page_id", "record_type", "payload") == {(3, "revisit", rare.encode()): 2}
+
+
+def test_a_task_that_dies_after_some_bundles_loses_and_repeats_nothing(spark, tmp_path):
+    class FailingInTheThirdBundle:
+        frame_bytes, level = SMALL.frame_bytes, SMALL.level
+
+        @property
+        def bundle_bytes(self):
+            if TaskContext.get().attemptNumber() == 0 and len(list(tmp_path.glob("bundles/*"))) == 3:
+                raise OSError("A failure made up for the test")
+            return SMALL.bundle_bytes
+
+    write_archive(table(spark, PAGES[:60], SCHEMA).coalesce(1), str(tmp_path), layout=FailingInTheThirdBundle())
+    indexed = {bundle for (bundle,) in rows_of(read_index(spark, str(tmp_path)), "bundle")}
+    assert len({bundle.name for bundle in tmp_path.glob("bundles/*")} - indexed) == 3
+    expected = {(number, html.encode()): 1 for number, _, html in PAGES[:60]}
+    assert rows_of(read_archive(spark, str(tmp_path)), "page_id", "payload") == expected
+
+
 def test_the_bundle_of_a_failed_attempt_is_ignored_and_an_archive_is_never_overwritten(spark, tmp_path):
     pages = table(spark, PAGES[:3], SCHEMA)
     write_archive(pages, str(tmp_path))
@@ -88,3 +120,4 @@ def test_the_bundle_of_a_failed_attempt_is_ignored_and_an_archive_is_never_overw
 def test_an_empty_table(spark, tmp_path):
     write_archive(table(spark, [], SCHEMA), str(tmp_path))
     assert read_archive(spark, str(tmp_path)).collect() == []
+    assert read_pages(spark, str(tmp_path)).collect() == []
