@@ -3,12 +3,8 @@
 The ``keep_*`` functions take a stream of reports from any source, and return their table once they have caught up.
 """
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kerbstone.functions.columns import fingerprint
 from kerbstone.functions.dates import parse_day, utc_day, week_start
@@ -110,26 +106,23 @@ def keep_monthly_counts(feed: DataFrame, output_dir: str) -> DataFrame:
         totals = entries.groupBy("accident_month", SEVERITY).sum().toDF(*entries.columns)
         write_batch(totals.where("accidents > 0"), table, number)
 
-    for_each_batch(_moves(reports), "append", add_to_totals, output_dir)
+    for_each_batch(_moves(reports), "update", add_to_totals, output_dir)
     return read_last_batch(spark, table, MONTHLY_SCHEMA)
 
 
 def _moves(reports: DataFrame) -> DataFrame:
     """Plus one for an accident's newest report, and minus one for the report that it supersedes.
 
-    A streaming aggregate cannot retract a row, so the report that was counted is kept as the accident's state.
+    A streaming aggregate cannot retract a row, so an accident's state holds its reports with the time of their
+    batch, which a replay keeps. The one that has been counted is then the newest of those from other batches.
     """
-
-    def supersede(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest = max(tuple(row[1:]) for chunk in chunks for row in chunk.to_numpy().tolist())
-        counted = state.getOption
-        if counted is None or newest > counted:
-            state.update(newest)
-            signed = [(1, newest), (-1, counted)] if counted else [(1, newest)]
-            moves = [(month, severity, sign, sign * casualties) for sign, (*_, month, severity, casualties) in signed]
-            yield pd.DataFrame(moves, columns=["accident_month", SEVERITY, "accidents", "casualties"])
-
-    by_accident = thinned(reports, [KEY], greatest=REPORT_ORDER).groupBy(KEY)
-    return by_accident.applyInPandasWithState(
-        supersede, MONTHLY_SCHEMA, reports.drop(KEY).schema, "append", GroupStateTimeout.NoTimeout
+    batch_time = F.current_timestamp()
+    entry = F.struct(F.struct(*reports.drop(KEY).columns).alias("report"), batch_time.alias("batch_time"))
+    entries = thinned(reports, [KEY], greatest=REPORT_ORDER).select(KEY, entry.alias("entry"))
+    changed = entries.groupBy(KEY).agg(F.collect_list("entry").alias("seen"))
+    earlier = F.filter("seen", lambda seen: seen["batch_time"] != batch_time)
+    both = changed.select(F.array_max("seen.report").alias("newest"), F.array_max(earlier["report"]).alias("counted"))
+    signed = both.selectExpr("stack(2, 1L, newest, -1L, counted) as (sign, report)")
+    return signed.where("report is not null").selectExpr(
+        "report.accident_month", f"report.{SEVERITY}", "sign as accidents", "sign * report.casualties as casualties"
     )

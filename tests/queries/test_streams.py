@@ -5,7 +5,7 @@ import pytest
 from kerbstone.streaming import feed, monitors, preparation, sinks
 from tests.queries.statements import STATEMENTS
 from tests.support import made_up
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, physical_plan
 from tests.support.settings import changed_settings
 
 STREAMS = [getattr(module, name) for module in (monitors, preparation) for name in module.__all__]
@@ -70,3 +70,17 @@ def test_a_backlog_is_taken_in_several_batches(spark, awkward, tmp_path):
     stored = sinks.append_rows(feed.first_sightings(stream, ["report_id"]), str(tmp_path))
     assert_matches_sql(stored, awkward, "select distinct report_id from accident_feed")
     assert (tmp_path / "progress" / "commits" / "1").exists()
+
+
+def test_monthly_counts_call_no_python_per_accident(spark, awkward, tmp_path, monkeypatch):
+    def watched(moves, *arguments):
+        plans.append(physical_plan(moves))
+        sinks.for_each_batch(moves, *arguments)
+
+    plans = []
+    monkeypatch.setattr(monitors, "for_each_batch", watched)
+    file_by_file = feed.read_feed(spark, f"{awkward}/accident_feed.parquet", max_batch_bytes=1)
+    counts = monitors.keep_monthly_counts(file_by_file, str(tmp_path))
+    assert_matches_sql(counts, awkward, STATEMENTS[monitors.stream_monthly_severity])
+    (plan,) = plans
+    assert "StateStoreSave" in plan and "InPandas" not in plan
