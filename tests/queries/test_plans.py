@@ -8,6 +8,7 @@ from kerbstone.operators.duplicates import Probe
 from kerbstone.plans import cleaning, decoding, double_entries, encoding, exploration, imputation, missing_data, stages
 from kerbstone.sources.files import csv_writer
 from kerbstone.sources.tables import read_table
+from tests.support.codegen import COMPILED_BYTES, longest_method
 from tests.support.compare import physical_plan
 from tests.support.scans import scans_of
 
@@ -50,6 +51,13 @@ def test_cleaning_scans_the_accidents_a_few_times_and_mostly_narrowly(spark, sam
     assert sum(columns.count(":") > 4 for columns in scans) == 3
 
 
+def test_encoding_cleaned_rows_hashes_each_once_in_methods_that_the_jvm_compiles(spark, awkward):
+    cleaned = cleaning.clean(read_table(spark, awkward, "accidents")).rows
+    features = encoding.Encoder.fit(cleaned).apply(cleaned)
+    assert physical_plan(cleaned.select("accident_index")).count("xxhash64(longitude") == 1
+    assert longest_method(features) <= COMPILED_BYTES
+
+
 def test_enrichment_parses_its_csv_once(spark, sample, tmp_path):
     csv_writer(read_table(spark, sample, "encoded_accidents"))(features := f"{tmp_path}/features")
     areas = [f"{sample}/{country}_deprivation.parquet" for country in ("england", "wales")]
