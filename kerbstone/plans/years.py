@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import constant, quoted
+from kerbstone.functions.columns import any_of, constant
 from kerbstone.functions.dates import DAY_FIRST
 from kerbstone.functions.numbers import total, total_if
 from kerbstone.operators.execution import compile_separately, measure, spread
 from kerbstone.operators.joins import attach
 from kerbstone.operators.label_codes import decode_labels, encode_labels
+from kerbstone.operators.one_hot import labels_set, level_number
 from kerbstone.operators.scratch import Scratch
 from kerbstone.operators.upsert import replace_by_key
 from kerbstone.plans.cleaning import clean, read_for_cleaning
@@ -47,11 +48,12 @@ def encode_like_earlier_year(
     levels = sorted(read_indicator_levels(spark, levels_path).collect())
     with Scratch(spark) as scratch:
         coded = scratch.table(_with_saved_codes(cleaned, read_lookup(spark, lookup_path), levels, date_layout))
-        indicators = [_is_level(level).cast("int").alias(level.indicator_name) for level in _indicators(levels)]
-        unseen = coded.select(KEY, "unseen").where(F.size("unseen") > 0)
+        numbers = coded.select(*plain_features(), *[f"_level_{name}" for name in BASELINES])
+        indicators = [_indicator(level, levels) for level in _indicators(levels)]
+        unseen = _unseen_values(coded)
         counts = unseen.select(F.inline("unseen")).groupBy("column_name", "raw_value").count()
         outputs = {
-            "features": csv_writer(coded.select(*plain_features(), *indicators)),
+            "features": csv_writer(compile_separately(numbers).select(*plain_features(), *indicators)),
             "unseen": parquet_writer(unseen),
             "unseen_values": parquet_writer(counts.withColumnRenamed("count", "accidents")),
         }
@@ -95,14 +97,17 @@ def encode_new_year(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     def names_set(lighting: bool) -> Column:
         names = [level.indicator_name for level in indicators if (level.column_name == LIGHTING) == lighting]
-        return F.concat_ws("|", *[F.when(F.col(quoted(name)) == 1, name) for name in names])
+        return labels_set(names, names)
 
     unseen = read_parquet(spark, f"{output_dir}/unseen").select(KEY, F.col("unseen.column_name").alias("_unseen"))
     unseen_lighting = F.when(F.array_contains("_unseen", LIGHTING), "unseen")
-    return attach(read_features(spark, f"{output_dir}/features"), measure(unseen), [KEY]).select(
+    named = read_features(spark, f"{output_dir}/features").select(
+        *plain_features(), names_set(lighting=False).alias("indicators"), names_set(lighting=True).alias("_lighting")
+    )
+    return attach(named, measure(unseen), [KEY]).select(
         *plain_features(),
-        names_set(lighting=False).alias("indicators"),
-        F.coalesce(unseen_lighting, F.nullif(names_set(lighting=True), F.lit(""))).alias("light_indicator"),
+        "indicators",
+        F.coalesce(unseen_lighting, F.nullif("_lighting", F.lit(""))).alias("light_indicator"),
         F.concat_ws("|", F.array_remove("_unseen", LIGHTING)).alias("unseen_columns"),
     )
 
@@ -123,27 +128,43 @@ def _encode_data_folder(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _with_saved_codes(cleaned: DataFrame, lookup: DataFrame, levels: list[Row], date_layout: str) -> DataFrame:
-    """The plain features, the categories that become indicators, and the ``unseen`` values in order of column."""
-    labels = {f"_label_{name}": F.col(_RAW_NAMES.get(name, name)).cast("string") for name in CODED_COLUMNS}
-    labelled = compile_separately(cleaned).withColumns(labels).withColumnsRenamed(RENAMED_WHEN_CODED)
-    coded = compile_separately(encode_labels(labelled, lookup, CODED_COLUMNS))
-
-    values = {_RAW_NAMES.get(name, name): F.when(F.isnull(name), F.col(f"_label_{name}")) for name in CODED_COLUMNS}
-    for name in BASELINES:
-        saved = [level.raw_value for level in levels if level.column_name == name]
-        values[name] = F.when(~F.col(name).isin(saved), F.col(name))
+    """The plain features, each category's ``_level_`` number, and each column's ``_unseen_`` value, if it has one.
+
+    Texts are costly to carry along, so the categories become numbers before the joins to the lookup.
+    """
+    numbers = {f"_level_{name}": level_number(name, _saved_values(levels, name)) for name in BASELINES}
+    new_levels = {f"_unseen_{name}": F.when(F.col(f"_level_{name}") == 0, F.col(name)) for name in BASELINES}
+    derived = compile_separately(cleaned).withColumns({**road_numbers(), **calendar_columns(date_layout), **numbers})
+    derived = derived.withColumns(new_levels).withColumnsRenamed(RENAMED_WHEN_CODED)
+    numbered = compile_separately(derived.select(*plain_features(), *numbers, *new_levels))
+
+    labels = {f"_label_{name}": F.col(name).cast("string") for name in CODED_COLUMNS}
+    coded = encode_labels(numbered.withColumns(labels), lookup, CODED_COLUMNS)
+    new_labels = {f"_unseen_{name}": F.when(F.isnull(name), F.col(f"_label_{name}")) for name in CODED_COLUMNS}
+    return coded.withColumns(new_labels).drop(*labels)
+
+
+def _unseen_values(coded: DataFrame) -> DataFrame:
+    """The accidents that have ``unseen`` values, with those in order of column."""
+    values = {_RAW_NAMES.get(name, name): F.col(f"_unseen_{name}") for name in (*CODED_COLUMNS, *BASELINES)}
     entries = [F.struct(F.lit(name).alias("column_name"), values[name].alias("raw_value")) for name in sorted(values)]
     unseen = F.filter(F.array(*entries), lambda entry: entry["raw_value"].isNotNull())
-    derived = coded.withColumns({**road_numbers(), **calendar_columns(date_layout), "unseen": unseen})
-    return derived.select(*plain_features(), *BASELINES, "unseen")
+    return coded.where(any_of(value.isNotNull() for value in values.values())).select(KEY, unseen.alias("unseen"))
 
 
 def _indicators(levels: list[Row]) -> list[Row]:
     return [level for level in levels if level.is_baseline != 1]
 
 
-def _is_level(level: Row) -> Column:
-    return F.col(level.column_name).eqNullSafe(level.raw_value) if level.column_name in BASELINES else F.lit(False)
+def _saved_values(levels: list[Row], column: str) -> list[str]:
+    return [level.raw_value for level in levels if level.column_name == column]
+
+
+def _indicator(level: Row, levels: list[Row]) -> Column:
+    if level.column_name not in BASELINES:
+        return F.lit(0).alias(level.indicator_name)
+    number = None if level.raw_value is None else _saved_values(levels, level.column_name).index(level.raw_value) + 1
+    return F.col(f"_level_{level.column_name}").eqNullSafe(number).cast("int").alias(level.indicator_name)
 
 
 def _year() -> Column:

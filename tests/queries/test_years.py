@@ -8,7 +8,9 @@ from kerbstone.plans import cleaning, stage_runs, years
 from kerbstone.sources.files import read_parquet
 from kerbstone.sources.tables import read_features
 from kerbstone.vocabulary import BASELINES, CASUALTIES, CODED_COLUMNS, KEY, SEVERITY
+from tests.support import made_up
 from tests.support.brute_force import LIGHTING
+from tests.support.codegen import COMPILED_BYTES, longest_method
 from tests.support.compare import assert_same_rows, rows_of, table_rows
 
 DISTRICT = "local_authority_ons_district"
@@ -40,6 +42,21 @@ def test_a_new_year_takes_the_saved_codes_and_levels(spark, run, data_dir):
     assert {row[:2]: row.accidents for row in spark.read.parquet(f"{output_dir}/unseen_values").collect()} == all_unseen
 
 
+def test_a_wide_new_year_is_read_back_in_methods_that_the_jvm_compiles(spark, tmp_path):
+    levels = [
+        {"indicator_name": f"{column}_{value}", "column_name": column, "raw_value": value, "is_baseline": 0}
+        for column in BASELINES
+        for value in "abcde"
+    ]
+    accident = made_up.accident(1, **{**dict.fromkeys(BASELINES, "b"), "road_type": "z"})
+    data_dir = made_up.write_tables(tmp_path, accidents=[accident], indicator_levels=levels)
+    encoded = years.encode_new_year(spark, data_dir)
+    (row,) = encoded.collect()
+    assert row.indicators == "|".join(sorted(f"{name}_b" for name in BASELINES if name not in (LIGHTING, "road_type")))
+    assert row.light_indicator == f"{LIGHTING}_b" and "road_type" in row.unseen_columns.split("|")
+    assert longest_method(encoded) <= COMPILED_BYTES
+
+
 def test_districts_are_compared_year_on_year(run, data_dir):
     labels = {(row["column_name"], row["code"]): row["raw_value"] for row in table_rows(data_dir, "code_lookup")}
     both = table_rows(data_dir, "encoded_accidents") + rows_of(run(years.encode_new_year).frame)
