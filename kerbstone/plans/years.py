@@ -11,7 +11,6 @@ from kerbstone.operators.joins import attach
 from kerbstone.operators.label_codes import decode_labels, encode_labels
 from kerbstone.operators.one_hot import labels_set, level_number
 from kerbstone.operators.scratch import Scratch
-from kerbstone.operators.upsert import replace_by_key
 from kerbstone.plans.cleaning import clean, read_for_cleaning
 from kerbstone.plans.dashboard import DISTRICT
 from kerbstone.plans.encoding import calendar_columns, plain_features, road_numbers
@@ -68,7 +67,7 @@ def append_year(earlier: DataFrame, features: DataFrame, table_dir: str) -> Part
     spark, part = features.sparkSession, _year_part()
     table = PartedTable.open(spark, table_dir)
     table = table or PartedTable(spark, table_dir, earlier.schema).replace_parts(earlier, part)
-    return table.replace_parts(replace_by_key(table.read(parts_among(features, part)), features, KEY), part)
+    return table.replace_keys(features, part, KEY)
 
 
 def districts_year_on_year(features: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -5,16 +5,25 @@ in this version or an earlier one. ``read_parquet`` reads such a table like any
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kerbstone.operators.execution import measure
+from kerbstone.operators.joins import without_keys
+from kerbstone.session import default_settings
 from kerbstone.sources.paths import matching_paths, read_text, write_text
 from kerbstone.sources.versions import UNMARKED, current_version, mark_complete, publish
 
 MANIFEST = "_parts.json"
+WRITE_SETTINGS = {
+    # A task sorts its rows by part only once it has met this many parts.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # The JVM only interprets a longer method, so Spark had better not fuse steps on very wide rows into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 @dataclass(frozen=True)
@@ -45,12 +54,29 @@ class PartedTable:
 
         The table takes on their columns; in the other parts, a new column reads as null.
         """
+        return self._publish(rows.schema, lambda version: _write_parts(rows, part, version))
 
+    def replace_keys(self, records: DataFrame, part: Column, key: str) -> "PartedTable":
+        """Publish a version with ``records`` added, or put in place of the rows of their ``part`` with their ``key``.
+
+        Columns are matched by name. The records are read once: their parts and keys are taken from what was written.
+        """
+        records = self.read([]).unionByName(records, allowMissingColumns=True)
+
+        def write(version: str) -> dict[str, str]:
+            written = _write_parts(records, part, version)
+            if shared := written.keys() & self.folders.keys():
+                added = PartedTable(self.spark, self.path, records.schema, folders=written).read(shared)
+                kept = without_keys(self.read(shared), measure(added.select(key)), key)
+                _write_parts(added.limit(0).unionByName(kept, allowMissingColumns=True), part, version)
+            return written
+
+        return self._publish(records.schema, write)
+
+    def _publish(self, schema: StructType, write_parts: Callable[[str], dict[str, str]]) -> "PartedTable":
         def write(version: str) -> None:
-            rows.withColumn("part", part).write.options(**UNMARKED).partitionBy("part").parquet(version)
-            written = [folder.split("/")[-2:] for folder in matching_paths(self.spark, f"{version}/part=*")]
-            folders = self.folders | {name.removeprefix("part="): f"{parent}/{name}" for parent, name in written}
-            manifest = {"schema": rows.schema.jsonValue(), "properties": self.properties, "folders": folders}
+            folders = self.folders | write_parts(version)
+            manifest = {"schema": schema.jsonValue(), "properties": self.properties, "folders": folders}
             write_text(self.spark, f"{version}/{MANIFEST}", json.dumps(manifest))
             mark_complete(self.spark, version)
 
@@ -60,3 +86,11 @@ class PartedTable:
 
 def parts_among(rows: DataFrame, part: Column) -> list[str]:
     return [name for (name,) in rows.select(part.cast("string")).distinct().collect()]
+
+
+def _write_parts(rows: DataFrame, part: Column, version: str) -> dict[str, str]:
+    """Add ``rows`` to an unfinished version, and return the folder of each part that it then has."""
+    with default_settings(rows.sparkSession, WRITE_SETTINGS):
+        rows.withColumn("part", part).write.options(**UNMARKED).partitionBy("part").parquet(version, mode="append")
+    written = [folder.split("/")[-2:] for folder in matching_paths(rows.sparkSession, f"{version}/part=*")]
+    return {name.removeprefix("part="): f"{parent}/{name}" for parent, name in written}
