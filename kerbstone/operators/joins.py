Stop rereading a whole year for its unseen values in encode_new_year

Symptom: encode_new_year read its coded rows three times, and parsed its CSV twice once the unseen values were too many to broadcast.
Evidence: On 1.5 million accidents, both reports on unseen values scanned 1,477,605 rows to use 215,412. The join back to the features looked for hot keys in an ID column.
Fix: Partition the working table by whether a row has an unseen value, and let attach skip its scan for hot keys when it joins on an ID.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2278 -> 2280 s, shuffle 2.26 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 10.22 -> 6.65 GB, longest task 58 -> 66 s, peak JVM execution memory of a task 254 -> 287 MB; at 6 GB of input CPU 10219 -> 7684 s, shuffle 13.56 -> 12.35 GB, spill 0.00 -> 0.00 GB, read 61.28 -> 39.87 GB, longest task 93 -> 83 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 2304 -> 2488 s, shuffle 2.26 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 10.22 -> 6.64 GB, longest task 55 -> 68 s, peak JVM execution memory of a task 254 -> 287 MB.

@@ -17,13 +17,17 @@ HEAVY_KEYS = 10_000
 STREAM_SALTS = 16
 
 
-def attach(facts: DataFrame, table: Measured, on: Sequence[str], how: str = "left") -> DataFrame:
+def attach(facts: DataFrame, table: Measured, on: Sequence[str], how: str = "left", hot_keys: bool = True) -> DataFrame:
     """Join ``table`` to ``facts``: by broadcast if it is small, else by a shuffle that splits hot keys.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Finding the hot keys takes another scan of
+    ``facts``, so turn ``hot_keys`` off when joining on their ID. The result is the same either way.
     """
     if table.is_small:
         return facts.join(table.hinted, list(on), how)
+    if not hot_keys:
+        # Spark's estimate of the size may be far below the measured one, and must not bring back the broadcast.
+        return facts.join(table.frame.hint("merge"), list(on), how)
     return _salted_join(facts, table.frame, list(on), how)
 
 

@@ -15,9 +15,10 @@ from kerbstone.plans.cleaning import clean, read_for_cleaning
 from kerbstone.plans.dashboard import DISTRICT
 from kerbstone.plans.encoding import calendar_columns, plain_features, road_numbers
 from kerbstone.plans.imputation import LIGHTING
+from kerbstone.session import default_settings
 from kerbstone.sources.exports import export
 from kerbstone.sources.files import csv_writer, parquet_writer, read_parquet
-from kerbstone.sources.parts import PartedTable, parts_among
+from kerbstone.sources.parts import WRITE_SETTINGS, PartedTable, parts_among
 from kerbstone.sources.tables import read_features, read_indicator_levels, read_lookup, read_table, table_path
 from kerbstone.vocabulary import BASELINES, CASUALTIES, CODED_COLUMNS, KEY, RENAMED_WHEN_CODED, SEED, SEVERITY
 from kerbstone.workspace import new_folder
@@ -46,7 +47,8 @@ def encode_like_earlier_year(
     cleaned = spread(clean(accidents, seed).rows, [KEY], scan=accidents)
     levels = sorted(read_indicator_levels(spark, levels_path).collect())
     with Scratch(spark) as scratch:
-        coded = scratch.table(_with_saved_codes(cleaned, read_lookup(spark, lookup_path), levels, date_layout))
+        coded = _with_saved_codes(cleaned, read_lookup(spark, lookup_path), levels, date_layout)
+        coded = _store_unseen_apart(coded, scratch)
         numbers = coded.select(*plain_features(), *[f"_level_{name}" for name in BASELINES])
         indicators = [_indicator(level, levels) for level in _indicators(levels)]
         unseen = _unseen_values(coded)
@@ -103,7 +105,7 @@ def encode_new_year(spark: SparkSession, data_dir: str, output_dir: str | None =
     named = read_features(spark, f"{output_dir}/features").select(
         *plain_features(), names_set(lighting=False).alias("indicators"), names_set(lighting=True).alias("_lighting")
     )
-    return attach(named, measure(unseen), [KEY]).select(
+    return attach(named, measure(unseen), [KEY], hot_keys=False).select(
         *plain_features(),
         "indicators",
         F.coalesce(unseen_lighting, F.nullif("_lighting", F.lit(""))).alias("light_indicator"),
@@ -143,12 +145,19 @@ def _with_saved_codes(cleaned: DataFrame, lookup: DataFrame, levels: list[Row],
     return coded.withColumns(new_labels).drop(*labels)
 
 
+def _store_unseen_apart(coded: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store the rows partitioned by ``has_unseen``, so that the reports on unseen values read no other accident."""
+    has_unseen = any_of(F.isnotnull(f"_unseen_{name}") for name in (*CODED_COLUMNS, *BASELINES))
+    with default_settings(coded.sparkSession, WRITE_SETTINGS):
+        return scratch.table(coded.withColumn("has_unseen", has_unseen), "has_unseen")
+
+
 def _unseen_values(coded: DataFrame) -> DataFrame:
     """The accidents that have ``unseen`` values, with those in order of column."""
     values = {_RAW_NAMES.get(name, name): F.col(f"_unseen_{name}") for name in (*CODED_COLUMNS, *BASELINES)}
     entries = [F.struct(F.lit(name).alias("column_name"), values[name].alias("raw_value")) for name in sorted(values)]
     unseen = F.filter(F.array(*entries), lambda entry: entry["raw_value"].isNotNull())
-    return coded.where(any_of(value.isNotNull() for value in values.values())).select(KEY, unseen.alias("unseen"))
+    return coded.where("has_unseen").select(KEY, unseen.alias("unseen"))
 
 
 def _indicators(levels: list[Row]) -> list[Row]:

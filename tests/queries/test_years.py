@@ -12,7 +12,7 @@ from tests.support import made_up
 from tests.support.brute_force import LIGHTING
 from tests.support.codegen import COMPILED_BYTES, longest_method
 from tests.support.compare import assert_same_rows, rows_of, table_rows
-from tests.support.scans import scans_of
+from tests.support.scans import rows_read, scans_of
 
 DISTRICT = "local_authority_ons_district"
 
@@ -58,6 +58,41 @@ def test_a_wide_new_year_is_read_back_in_methods_that_the_jvm_compiles(spark, tm
     assert longest_method(encoded) <= COMPILED_BYTES
 
 
+def knowing_only_plain_values(folder, accidents):
+    """A data folder whose lookup and levels know exactly the values of a plain made-up accident."""
+    plain = made_up.accident(0)
+    raw = {name: "urban_or_rural_area" if name == "is_urban" else name for name in CODED_COLUMNS}
+    codes = [{"column_name": name, "raw_value": str(plain[raw[name]]), "code": 1} for name in raw]
+    levels = [
+        {"indicator_name": f"{name}_plain", "column_name": name, "raw_value": plain[name], "is_baseline": 0}
+        for name in BASELINES
+    ]
+    return made_up.write_tables(folder, accidents=accidents, code_lookup=codes, indicator_levels=levels)
+
+
+def test_a_large_new_year_reads_its_coded_rows_and_its_csv_once(spark, tmp_path, nothing_is_small):
+    # Made up for the test: an unseen value under a plain, a repeated and a null key, and a null that is not unseen.
+    rows = [made_up.accident(number, location_easting_osgr=float(number)) for number in range(20)]
+    rows[1] |= {"road_type": "Towpath"}
+    rows[2] |= {"road_type": "Towpath", KEY: rows[3][KEY]}
+    rows[4] |= {"road_type": "", KEY: None}
+    rows[5] |= {"junction_detail": None}
+    data_dir, output_dir = knowing_only_plain_values(tmp_path, rows), f"{tmp_path}/output"
+    encoded, csv_scans = [], []
+
+    def encode():
+        encoded.extend(years.encode_new_year(spark, data_dir, output_dir).collect())
+
+    coded_rows = rows_read(spark, "/scratch-", lambda: csv_scans.extend(scans_of(spark, "output/features", encode)))
+    unseen = {rows[1][KEY]: "road_type", rows[3][KEY]: "road_type"}
+    assert Counter((row[KEY], row.unseen_columns) for row in encoded) == Counter(
+        (row[KEY], unseen.get(row[KEY], "")) for row in rows
+    )
+    counts = spark.read.parquet(f"{output_dir}/unseen_values").collect()
+    assert sorted(counts) == [("road_type", "", 1), ("road_type", "Towpath", 2)]
+    assert (coded_rows, len(csv_scans)) == ([3, 3, 20], 1)
+
+
 def test_districts_are_compared_year_on_year(run, data_dir):
     labels = {(row["column_name"], row["code"]): row["raw_value"] for row in table_rows(data_dir, "code_lookup")}
     both = table_rows(data_dir, "encoded_accidents") + rows_of(run(years.encode_new_year).frame)

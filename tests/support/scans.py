@@ -22,6 +22,26 @@ def scans_of(spark: SparkSession, path: str, action: Callable[[], object]) -> li
     return [columns for plan in plans for location, columns in _executed_scans(plan) if path in location]
 
 
+def rows_read(spark: SparkSession, path: str, action: Callable[[], object]) -> list[int]:
+    """The rows that each scan of ``path`` reads while ``action`` runs, in ascending order."""
+    store, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    began = spark._jvm.System.currentTimeMillis()
+    with changed_settings(spark, WHOLE_PLANS):
+        action()
+    events.waitUntilEmpty()
+    counts = []
+    for one in as_java(store.executionsList()):
+        if one.submissionTime() < began or path not in one.physicalPlanDescription():
+            continue
+        values = {pair._1(): pair._2() for pair in as_java(store.executionMetrics(one.executionId()).toList())}
+        for node in as_java(store.planGraph(one.executionId()).allNodes()):
+            if node.name().startswith("Scan") and path in node.desc():
+                (rows,) = (metric for metric in as_java(node.metrics()) if metric.name() == "number of output rows")
+                counts.append(int(values.get(rows.accumulatorId(), "0").replace(",", "")))
+    return sorted(counts)
+
+
 def _executed_scans(plan: str) -> list[tuple[str, str]]:
     final_tree = plan.split("\n\n")[0].split("== Initial Plan ==")[0]
     details = re.findall(r"^(\(\d+\)) Scan (?:parquet|csv).*?Location: (.*?)$.*?ReadSchema: (.*?)$", plan, re.S | re.M)
