@@ -16,11 +16,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import constant
+from kerbstone.functions.columns import constant, first_match
 from kerbstone.functions.numbers import finite, is_finite
 from kerbstone.operators.reshape import to_cells
 
 SLOTS = 8192
+# Brackets are narrowed until no more than this share of the values is still to be told apart.
+BRACKETED_SHARE = 0.05
 QUARTILES = tuple(Fraction(step, 4) for step in (1, 2, 3))
 
 
@@ -39,6 +41,18 @@ class Extent:
     high: float
 
 
+@dataclass(frozen=True)
+class Interval:
+    """A range of a column that has ``below`` values under it and ``rows`` in it, among them the given ranks."""
+
+    column: str
+    low: float
+    high: float
+    below: int
+    rows: int
+    ranks: list[int]
+
+
 def extents(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, Extent]:
     """The extent of each column that has a finite value."""
     found = finite_cells(df, columns, weight).groupBy("position").agg(F.sum("rows"), F.min("value"), F.max("value"))
@@ -46,20 +60,20 @@ def extents(df: DataFrame, columns: Sequence[str], weight: str | None = None) ->
 
 
 def exact_quantiles(
-    df: DataFrame, spans: Mapping[str, Extent], fractions: Sequence[Fraction], weight: str | None = None
+    df: DataFrame,
+    spans: Mapping[str, Extent],
+    fractions: Sequence[Fraction],
+    weight: str | None = None,
+    brackets: list[Interval] | None = None,
 ) -> dict[str, list[float]]:
     """Per column of ``spans``, the value at place p(n-1) of the sorted values for each p, interpolated linearly.
 
-    Places are exact fractions, so a quantile that falls on a value is that very value.
+    Places are exact fractions, so a quantile that falls on a value is that very value. The search starts
+    from ``brackets``, if earlier scans have found any for these fractions.
     """
     places = {name: [fraction * (span.n - 1) for fraction in fractions] for name, span in spans.items()}
-    intervals = [_Interval(name, span.low, span.high, 0, _ranks_around(places[name])) for name, span in spans.items()]
-    found = {}
-    while intervals:
-        settled = [interval for interval in intervals if interval.low == interval.high]
-        found.update({(one.column, rank): one.low for one in settled for rank in one.ranks})
-        unsettled = [interval for interval in intervals if interval.low < interval.high]
-        intervals = _narrow(df, unsettled, weight) if unsettled else []
+    settled = _narrow_until(df, brackets or _whole_spans(spans, fractions), 0, weight)
+    found = {(one.column, rank): one.low for one in settled for rank in one.ranks}
 
     def interpolate(name: str, place: Fraction) -> float:
         below, above = Fraction(found[name, math.floor(place)]), Fraction(found[name, math.ceil(place)])
@@ -80,30 +94,62 @@ def merged_extents(groups: DataFrame, columns: Sequence[str]) -> dict[str, Exten
 
 
 def equal_frequency_edges(
-    df: DataFrame, columns: Sequence[str], bins: int, spans: Mapping[str, Extent] | None = None
+    df: DataFrame,
+    columns: Sequence[str],
+    bins: int,
+    spans: Mapping[str, Extent] | None = None,
+    weight: str | None = None,
+    brackets: list[Interval] | None = None,
 ) -> dict[str, list[float]]:
     """The ``bins + 1`` edges, minimum and maximum included, of each column that has a finite value."""
-    spans = extents(df, columns) if spans is None else spans
-    inner = exact_quantiles(df, spans, [Fraction(step, bins) for step in range(1, bins)])
+    spans = extents(df, columns, weight) if spans is None else spans
+    inner = exact_quantiles(df, spans, _inner_fractions(bins), weight, brackets)
     return {name: [span.low, *inner[name], span.high] for name, span in spans.items()}
 
 
-@dataclass(frozen=True)
-class _Interval:
-    """A range of a column's values that holds the given ranks and has ``below`` values under it."""
+def bracket_edges(df: DataFrame, spans: Mapping[str, Extent], bins: int) -> list[Interval]:
+    """Narrow intervals around the inner edges of ``equal_frequency_edges``. One scan usually finds them."""
+    rows_left = BRACKETED_SHARE * sum(span.n for span in spans.values())
+    return _narrow_until(df, _whole_spans(spans, _inner_fractions(bins)), rows_left, None)
 
-    column: str
-    low: float
-    high: float
-    below: int
-    ranks: list[int]
+
+def coarsened(name: str, brackets: Sequence[Interval]) -> Column:
+    """The column's finite values: exact within its ``brackets``, and one stand-in for each stretch outside them.
+
+    No value enters or crosses a bracket, so counts of these few values give the same edges and the same bins.
+    """
+    value, cases, above = F.col(name).cast("double"), [], None
+    for low, high in sorted((one.low, one.high) for one in brackets if one.column == name):
+        cases += [(value < low, math.nextafter(low, -math.inf)), (value <= high, value)]
+        above = math.nextafter(high, math.inf)
+    return F.when(is_finite(value), first_match(cases, above)).cast("double")
+
+
+def _inner_fractions(bins: int) -> list[Fraction]:
+    return [Fraction(step, bins) for step in range(1, bins)]
+
+
+def _whole_spans(spans: Mapping[str, Extent], fractions: Sequence[Fraction]) -> list[Interval]:
+    return [
+        Interval(name, span.low, span.high, 0, span.n, _ranks_around([share * (span.n - 1) for share in fractions]))
+        for name, span in spans.items()
+    ]
 
 
 def _ranks_around(places: Sequence[Fraction]) -> list[int]:
     return sorted({nearest(place) for place in places for nearest in (math.floor, math.ceil)})
 
 
-def _narrow(df: DataFrame, intervals: Sequence[_Interval], weight: str | None) -> list[_Interval]:
+def _narrow_until(df: DataFrame, intervals: list[Interval], rows_left: float, weight: str | None) -> list[Interval]:
+    """Narrow the intervals until those with several different values hold at most ``rows_left`` values in all."""
+    while True:
+        unsettled = [one for one in intervals if one.low < one.high]
+        if sum(one.rows for one in unsettled) <= rows_left:
+            return intervals
+        intervals = [one for one in intervals if one.low == one.high] + _narrow(df, unsettled, weight)
+
+
+def _narrow(df: DataFrame, intervals: Sequence[Interval], weight: str | None) -> list[Interval]:
     """Replace each interval by those of its slots that hold its ranks."""
     columns = list(dict.fromkeys(interval.column for interval in intervals))
     slots = (
@@ -121,11 +167,11 @@ def _narrow(df: DataFrame, intervals: Sequence[_Interval], weight: str | None) -
         outer = intervals[slot.number]
         below = outer.below + slot.through - slot.rows
         ranks = [rank for rank in outer.ranks if below <= rank < below + slot.rows]
-        narrowed.append(_Interval(outer.column, slot.low, slot.high, below, ranks))
+        narrowed.append(Interval(outer.column, slot.low, slot.high, below, slot.rows, ranks))
     return narrowed
 
 
-def _slot(intervals: Sequence[_Interval], columns: Sequence[str]) -> Column:
+def _slot(intervals: Sequence[Interval], columns: Sequence[str]) -> Column:
     """Each interval's own ascending run of SLOTS + 1 slot numbers; null outside all intervals."""
     branches: dict[str, list[str]] = {name: [] for name in columns}
     for number, interval in enumerate(intervals):

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.bins import bin_number
 from kerbstone.functions.columns import any_of
-from kerbstone.operators.frequencies import count_changes
+from kerbstone.operators.execution import checkpoint
+from kerbstone.operators.frequencies import count_changes, count_rows
 from kerbstone.operators.hot_deck import HotDeck, fit_hot_deck
 from kerbstone.operators.missing import known_value
 from kerbstone.operators.modes import GroupModes, ModeRule, fit_modes
-from kerbstone.operators.quantiles import Extent, equal_frequency_edges
+from kerbstone.operators.quantiles import Extent, bracket_edges, coarsened, equal_frequency_edges, extents
 from kerbstone.sources.files import parquet_writer, read_parquet
 from kerbstone.sources.tables import read_table
 from kerbstone.sources.versions import publish
@@ -62,8 +63,12 @@ class AreaGrid:
 
     @classmethod
     def fit(cls, accidents: DataFrame, spans: Mapping[str, Extent] | None = None) -> "AreaGrid":
-        edges = equal_frequency_edges(accidents, GRID_AXES, GRID_BINS, spans)
-        return cls(edges, fit_modes(_with_cell(accidents, edges), _BY_CELL))
+        """Once the deciles are roughly known, the counts of one scan give both the exact deciles and the modes."""
+        spans = extents(accidents, GRID_AXES) if spans is None else spans
+        brackets = bracket_edges(accidents, spans, GRID_BINS)
+        places = checkpoint(count_rows(accidents, *[coarsened(axis, brackets).alias(axis) for axis in GRID_AXES], AREA))
+        edges = equal_frequency_edges(places, GRID_AXES, GRID_BINS, spans, "rows", brackets)
+        return cls(edges, fit_modes(_with_cell(places, edges), _BY_CELL, "rows"))
 
     def fill(self, accidents: DataFrame, count_as: str | None = None) -> DataFrame:
         """Fill area codes. A district that reports none gets a neighbour's from the same cell."""

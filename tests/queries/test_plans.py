@@ -47,7 +47,7 @@ def test_only_suspected_double_entries_are_sorted_or_shuffled(spark, sample, rou
 
 def test_cleaning_scans_the_accidents_a_few_times_and_mostly_narrowly(spark, sample):
     scans = scans_of(spark, f"{sample}/accidents.parquet", lambda: cleaning.clean_accidents(spark, sample).collect())
-    assert 0 < len(scans) <= 7
+    assert 0 < len(scans) <= 6
     assert sum(columns.count(":") > 4 for columns in scans) == 3
 
 
